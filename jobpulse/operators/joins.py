@@ -1,0 +1,20 @@
+"""Join helpers: broadcasting only sides whose size has been checked."""
+
+from __future__ import annotations
+
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+
+# Rows above which a lookup side is left to the planner (sort-merge or an adaptive re-plan)
+# instead of being broadcast to every executor.
+MAX_BROADCAST_ROWS = 2_000_000
+
+
+def broadcast_if_small(side: DataFrame, max_rows: int = MAX_BROADCAST_ROWS) -> DataFrame:
+    """``side`` with a broadcast hint when it holds at most ``max_rows`` rows.
+
+    Lookup sides here are dimensions (states, the category vocabulary); counting them is a
+    cheap job, and it proves the bound instead of assuming it.
+    """
+    n = side.limit(max_rows + 1).count()
+    return F.broadcast(side) if n <= max_rows else side
