@@ -11,7 +11,7 @@ import datetime as dt
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from jobpulse.operators import admission, authors, clusters, learning, terms, trend
+from jobpulse.operators import admission, authors, clusters, learner, learning, terms, trend
 from jobpulse.plans.context import FeedData
 from jobpulse.sources import messages as msg
 from jobpulse.sources.vocabulary import export_vocabulary, vocabulary_terms as seed_terms
@@ -339,3 +339,41 @@ def message_points(parsed: DataFrame) -> DataFrame:
     return parsed.where(F.coalesce(has_point, F.lit(False))).select(
         "msg_offset", F.coalesce("post_id", F.lit("0")).alias("post_id"),
         F.get(coords, 0).alias("lat"), F.get(coords, 1).alias("lng"))
+
+
+# --- the learner over epochs ---------------------------------------------------------------
+
+def _timeline(d: FeedData, posts: DataFrame, job: str) -> DataFrame:
+    folder = learner.run_folder(d.spark, job, d.data_dir, learner.DEFAULT_ORIGIN,
+                                learner.EPOCH_SECONDS, learning.MIN_SUPPORT, learning.RATIO)
+    return learner.learn_timeline(d.spark, posts, d.vocab, folder)
+
+
+def vocabulary_learn(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The vocabulary grown epoch by epoch (20-second epochs) from admitted stored posts."""
+    d = FeedData(spark, data_dir)
+    timeline = _timeline(d, d.admitted_terms, "vocabulary_learn")
+    return learner.timeline_vocabulary(d.vocab, timeline)
+
+
+def vocabulary_changes(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The learner's log of promotions with the counters behind each decision."""
+    d = FeedData(spark, data_dir)
+    return learner.timeline_changes(_timeline(d, d.admitted_terms, "vocabulary_learn"))
+
+
+def message_posts(d: FeedData) -> DataFrame:
+    """Admissible posts of the raw topic with state and terms."""
+    return d.analysed(msg.admissible(msg.parse_messages(d.messages)))
+
+
+def state_ranking_with_learning(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per-state category ranking of the raw topic's posts, counted with the vocabulary as it
+    was when each post was written."""
+    d = FeedData(spark, data_dir)
+    posts = message_posts(d)
+    vocab = learner.timeline_vocabulary(d.vocab, _timeline(d, posts, "state_ranking_learning"))
+    occurrences = terms.explode_terms(posts, "event_time", "state")
+    counts = clusters.state_cluster_counts(clusters.term_clusters(occurrences, vocab))
+    grid = clusters.cluster_grid(clusters.seen_states(posts), vocab, counts)
+    return clusters.rank_clusters(grid).select("state", "cluster", "n", "rank")

@@ -40,3 +40,10 @@ def work_dir(spark: SparkSession) -> str:
         raise RuntimeError("set spark.checkpoint.dir to a shared folder before running "
                            "stateful or iterative jobs")
     return folder.rstrip("/")
+
+
+def committed(spark: SparkSession, path: str) -> bool:
+    """True when ``path`` holds a completed Spark write (its ``_SUCCESS`` marker exists)."""
+    hadoop = spark.sparkContext._jvm.org.apache.hadoop.fs
+    marker = hadoop.Path(path.rstrip("/") + "/_SUCCESS")
+    return marker.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).exists(marker)
