@@ -7,6 +7,13 @@ from pyspark.sql import functions as F
 
 from jobpulse.functions.timefmt import epoch_millis_or
 
+# Stored post layout, declared so that streams never infer it.
+POST_FEED_SCHEMA = (
+    "id bigint, id_str string, created_at string, timestamp_ms string, text string, "
+    "lang string, place struct<country_code: string, full_name: string>, "
+    "geo struct<coordinates: array<double>>, user struct<id: bigint, screen_name: string>, "
+    "received_at timestamp")
+
 POST_COLUMNS = ("id", "post_id", "event_time", "author", "text", "lang", "country_code",
                 "coordinates", "received_at")
 

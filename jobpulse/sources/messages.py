@@ -20,6 +20,9 @@ from jobpulse.functions.timefmt import epoch_millis_or
 _INTEGRAL = ("BIGINT", "INT", "SMALLINT", "TINYINT")
 _NUMBER_ARRAY = "^ARRAY<(BIGINT|INT|SMALLINT|TINYINT|DOUBLE|FLOAT|DECIMAL\\([0-9]+,[0-9]+\\)|VOID)>$"
 
+# Raw topic layout, declared so that streams never infer it.
+MESSAGE_SCHEMA = "msg_offset bigint, arrival_time timestamp, msg_key string, value string"
+
 PARSED_COLUMNS = ("msg_offset", "is_corrupt", "id", "post_id", "event_time", "author", "text",
                   "lang", "country_code", "coordinates")
 
