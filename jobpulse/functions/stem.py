@@ -50,7 +50,7 @@ STEP4 = ("al", "ance", "ence", "er", "ic", "able", "ible", "ant", "ement", "ment
 _VOWEL = "[aeiouy]"
 _REGION = "(?>gener|commun|arsen|[^aeiouy]*[aeiouy]+[^aeiouy])"
 _SHORT_SYLLABLE_END = "(^[aeiouy][^aeiouy]|[^aeiouy][aeiouy][^aeiouywxY])$"
-_DOUBLE_END = "(bb|dd|ff|gg|mm|nn|pp|rr|tt)$"
+_DOUBLES = ("bb", "dd", "ff", "gg", "mm", "nn", "pp", "rr", "tt")
 
 
 def _let(value: Column, body) -> Column:
@@ -58,8 +58,23 @@ def _let(value: Column, body) -> Column:
     return F.element_at(F.transform(F.array(value), body), 1)
 
 
-def _alternation(suffixes) -> str:
-    return "(" + "|".join(suffixes) + ")$"
+def _reversed_alternation(suffixes) -> str:
+    """Anchored pattern of the reversed suffixes, longest first, for the reversed word: the
+    first alternative that matches is then the longest suffix, found in one attempt."""
+    ordered = sorted(suffixes, key=lambda x: (-len(x), x))
+    return "^(" + "|".join(x[::-1] for x in ordered) + ")"
+
+
+def _ends_with_any(c: Column, endings) -> Column:
+    cond = F.lit(False)
+    for e in endings:
+        cond = cond | c.endswith(e)
+    return cond
+
+
+def _short_syllable_end(c: Column) -> Column:
+    """The word ends in a short syllable: checked on its last three characters only."""
+    return F.right(c, F.lit(3)).rlike(_SHORT_SYLLABLE_END)
 
 
 def _state(word: Column, p1: Column, p2: Column, keep: Column) -> Column:
@@ -73,12 +88,12 @@ def _suffix_step(state: Column, suffixes, rewrite) -> Column:
     ``rewrite(w, pre, suf, p1, p2)`` gets the word, the part before the suffix and the suffix
     (empty when none matched).
     """
-    pattern = _alternation(suffixes)
+    pattern = _reversed_alternation(suffixes)
 
     def bind_suffix(s: Column) -> Column:
         found = F.struct(s["w"].alias("w"), s["p1"].alias("p1"), s["p2"].alias("p2"),
                          s["keep"].alias("keep"),
-                         F.regexp_extract(s["w"], pattern, 1).alias("suf"))
+                         F.reverse(F.regexp_extract(F.reverse(s["w"]), pattern, 1)).alias("suf"))
 
         def apply(t: Column) -> Column:
             w, suf = t["w"], t["suf"]
@@ -108,9 +123,9 @@ def _step1a(w, pre, suf, p1, p2):
 
 
 def _step1b(w, pre, suf, p1, p2):
-    restored = (F.when(pre.rlike("(at|bl|iz)$"), F.concat(pre, F.lit("e")))
-                .when(pre.rlike(_DOUBLE_END), F.left(pre, F.length(pre) - 1))
-                .when((p1 >= F.length(pre)) & pre.rlike(_SHORT_SYLLABLE_END),
+    restored = (F.when(_ends_with_any(pre, ("at", "bl", "iz")), F.concat(pre, F.lit("e")))
+                .when(F.right(pre, F.lit(2)).isin(*_DOUBLES), F.left(pre, F.length(pre) - 1))
+                .when((p1 >= F.length(pre)) & _short_syllable_end(pre),
                       F.concat(pre, F.lit("e")))
                 .otherwise(pre))
     return (F.when(suf.isin("eed", "eedly"),
@@ -122,7 +137,7 @@ def _step1b(w, pre, suf, p1, p2):
 def _step2(w, pre, suf, p1, p2):
     allowed = ((suf != "") & (F.length(pre) >= p1)
                & ((suf != "ogi") | pre.endswith("l"))
-               & ((suf != "li") | pre.rlike("[cdeghkmnrt]$")))
+               & ((suf != "li") | F.right(pre, F.lit(1)).isin(*"cdeghkmnrt")))
     return F.when(allowed, F.concat(pre, _map_lookup(STEP2, suf))).otherwise(w)
 
 
@@ -134,13 +149,13 @@ def _step3(w, pre, suf, p1, p2):
 
 def _step4(w, pre, suf, p1, p2):
     allowed = ((suf != "") & (F.length(pre) >= p2)
-               & ((suf != "ion") | pre.rlike("[st]$")))
+               & ((suf != "ion") | _ends_with_any(pre, ("s", "t"))))
     return F.when(allowed, pre).otherwise(w)
 
 
 def _step5(w, pre, suf, p1, p2):
     drop_e = (suf == "e") & ((F.length(pre) >= p2)
-                             | ((F.length(pre) >= p1) & ~pre.rlike(_SHORT_SYLLABLE_END)))
+                             | ((F.length(pre) >= p1) & ~_short_syllable_end(pre)))
     drop_l = (suf == "l") & (F.length(pre) >= p2) & pre.endswith("l")
     return F.when(drop_e | drop_l, pre).otherwise(w)
 

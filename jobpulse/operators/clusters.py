@@ -25,6 +25,28 @@ def term_clusters(occurrences: DataFrame, vocab: DataFrame) -> DataFrame:
     return joined
 
 
+def state_cluster_summary(posts: DataFrame, vocab: DataFrame) -> DataFrame:
+    """(state, cluster, n) from posts with ``state`` and ``terms``, in one aggregation.
+
+    Rows with a cluster are the matched counts; every post also lands in its state's group
+    (through a null cluster when it matched nothing), so the seen states come from the same
+    aggregate.  Counts and seen states then share one shuffle instead of reading and stemming
+    the posts twice.
+    """
+    lookup = broadcast_if_small(vocab.select("term", "cluster").dropDuplicates(["term", "cluster"]))
+    occurrences = posts.select("state", F.explode_outer("terms").alias("term"))
+    matched = occurrences.join(lookup, "term", "left")
+    return matched.groupBy("state", "cluster").agg(F.count(F.lit(1)).alias("n"))
+
+
+def summary_counts(summary: DataFrame) -> DataFrame:
+    return summary.where(F.col("cluster").isNotNull())
+
+
+def summary_states(summary: DataFrame) -> DataFrame:
+    return summary.select("state").distinct()
+
+
 def state_cluster_counts(matched: DataFrame) -> DataFrame:
     """(state, cluster, n): matched occurrences per state and cluster; the null state is a group."""
     return matched.groupBy("state", "cluster").agg(F.count(F.lit(1)).alias("n"))

@@ -33,6 +33,7 @@ from pyspark.sql import functions as F
 
 from jobpulse.operators.joins import broadcast_if_small
 from jobpulse.operators.learning import MIN_SUPPORT, RATIO
+from jobpulse.operators.terms import explode_values
 from jobpulse.session import committed, work_dir
 
 DEFAULT_ORIGIN = dt.datetime(2025, 3, 10, tzinfo=dt.timezone.utc)
@@ -61,8 +62,9 @@ def learning_inputs(posts: DataFrame, seed: DataFrame, origin: dt.datetime = DEF
                     support: int = MIN_SUPPORT) -> tuple[DataFrame, DataFrame]:
     """(dn, w): per-epoch support of promotable candidates and their co-occurrence with every
     term that is or may become known.  ``posts`` need ``event_time`` and ``terms``."""
+    term, present = explode_values(F.array_distinct("terms"), "t")
     per_post = posts.select(epoch_of(F.col("event_time"), origin, seconds).alias("e"),
-                            F.explode(F.array_distinct("terms")).alias("t"), "terms")
+                            term, "terms").where(present)
     per_post = per_post.withColumn("nt", F.size(F.filter("terms", lambda x: x == F.col("t"))))
     seed_terms = broadcast_if_small(seed.select(F.col("term").alias("t")).distinct())
     novel = per_post.join(seed_terms, "t", "left_anti")

@@ -15,6 +15,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from jobpulse.operators.joins import broadcast_if_small
+from jobpulse.operators.terms import explode_values
 
 MIN_SUPPORT = 100
 RATIO = 0.2
@@ -37,8 +38,8 @@ def candidate_counts(novel: DataFrame) -> DataFrame:
 def novel_with_context(posts: DataFrame, vocab: DataFrame, *keep: str) -> DataFrame:
     """One row per distinct unknown term of a post: ``t``, its occurrences ``nt`` in the post and
     the post's whole ``terms`` list."""
-    distinct_terms = posts.select(*keep, F.explode(F.array_distinct("terms")).alias("term"),
-                                  "terms")
+    term, present = explode_values(F.array_distinct("terms"), "term")
+    distinct_terms = posts.select(*keep, term, "terms").where(present)
     novel = distinct_terms.join(known_terms(vocab), "term", "left_anti")
     return novel.select(*keep, F.col("term").alias("t"),
                         F.size(F.filter("terms", lambda x: x == F.col("term"))).alias("nt"),
@@ -59,6 +60,33 @@ def candidate_cooccurrence(posts: DataFrame, vocab: DataFrame) -> DataFrame:
             .agg(F.sum("nt").cast("bigint").alias("co")))
 
 
+def candidate_summary(posts: DataFrame, vocab: DataFrame) -> DataFrame:
+    """(t, cluster, n, co) in one aggregation over posts with ``terms``: rows with a null
+    cluster carry each unknown term's support n, the others its co-occurrence co.
+
+    Each distinct unknown term of a post is paired with a marker (for its own count) and with
+    the post's known occurrences; support and co-occurrence then share one shuffle.
+    """
+    lookup = broadcast_if_small(vocab.select(F.col("term").alias("u"), "cluster").distinct())
+    novel = novel_with_context(posts, vocab)
+    paired = novel.select("t", "nt", F.explode(F.concat(F.array(F.lit(None).cast("string")),
+                                                        F.col("terms"))).alias("u"))
+    matched = paired.join(lookup, "u", "left")
+    return matched.groupBy("t", "cluster").agg(
+        F.sum(F.when(F.col("u").isNull(), F.col("nt"))).cast("bigint").alias("n"),
+        F.sum(F.when(F.col("cluster").isNotNull(), F.col("nt"))).cast("bigint").alias("co"))
+
+
+def summary_counts(summary: DataFrame) -> DataFrame:
+    return (summary.where(F.col("cluster").isNull() & F.col("n").isNotNull())
+            .select(F.col("t").alias("term"), "n"))
+
+
+def summary_cooccurrence(summary: DataFrame) -> DataFrame:
+    return (summary.where(F.col("cluster").isNotNull())
+            .select(F.col("t").alias("term"), "cluster", "co"))
+
+
 def decide(n, total, best_co, support: int = MIN_SUPPORT, ratio: float = RATIO):
     """The action for counters (columns): hold, new or merge.  Ratios compare exactly in
     integers: total / n < ratio  <=>  total * q < n * p  for ratio = p / q."""

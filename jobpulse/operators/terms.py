@@ -52,8 +52,20 @@ def with_terms(posts: DataFrame, codes: Iterable[str],
 
 
 def explode_terms(posts: DataFrame, *keep: str) -> DataFrame:
-    """One row per term occurrence: ``keep`` columns, ``pos`` (0-based) and ``term``."""
-    return posts.select(*keep, F.posexplode("terms").alias("pos", "term"))
+    """One row per term occurrence: ``keep`` columns, ``pos`` (0-based) and ``term``.
+
+    The outer explode plus a null filter is deliberate: a plain explode makes the optimizer
+    add a ``size(terms) > 0`` filter below it, which would compute every post's terms (and
+    stems) a second time.
+    """
+    return (posts.select(*keep, F.posexplode_outer("terms").alias("pos", "term"))
+            .where(F.col("term").isNotNull()))
+
+
+def explode_values(values, name: str):
+    """(select column, filter) pair exploding ``values`` without the optimizer's inferred
+    pre-filter, which would evaluate ``values`` twice; see :func:`explode_terms`."""
+    return F.explode_outer(values).alias(name), F.col(name).isNotNull()
 
 
 def term_dictionary(posts_with_tags: DataFrame) -> DataFrame:
@@ -62,13 +74,14 @@ def term_dictionary(posts_with_tags: DataFrame) -> DataFrame:
     Tags are counted first (partial aggregation keeps the shuffle to distinct tags per task),
     then each distinct tag is stemmed once.
     """
-    counts = (posts_with_tags.select(F.explode("tags").alias("tag"))
+    tag, present = explode_values(F.col("tags"), "tag")
+    counts = (posts_with_tags.select(tag).where(present)
               .groupBy("tag").agg(F.count(F.lit(1)).alias("n")))
     return counts.select("tag", stem(F.col("tag")).alias("term"), "n")
 
 
 def term_contexts(posts_with_terms: DataFrame, *keep: str, skip: str = "job") -> DataFrame:
     """One row per term occurrence other than ``skip``, beside the post's whole term list."""
-    return (posts_with_terms.select(*keep, F.explode("terms").alias("term"),
-                                    F.col("terms").alias("context"))
-            .where(F.col("term") != skip))
+    term, present = explode_values(F.col("terms"), "term")
+    return (posts_with_terms.select(*keep, term, F.col("terms").alias("context"))
+            .where(present & (F.col("term") != skip)))

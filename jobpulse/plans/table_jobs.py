@@ -106,9 +106,12 @@ def term_clusters(spark: SparkSession, data_dir: str) -> DataFrame:
             .select("id", "received_at", "pos", "term", "cluster"))
 
 
+def _summary(d: FeedData) -> DataFrame:
+    return clusters.state_cluster_summary(d.admitted_terms, d.vocab)
+
+
 def _counts(d: FeedData) -> DataFrame:
-    matched = clusters.term_clusters(_occurrences(d), d.vocab.drop("valid_from"))
-    return clusters.state_cluster_counts(matched)
+    return clusters.summary_counts(_summary(d))
 
 
 def state_cluster_counts(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -117,7 +120,9 @@ def state_cluster_counts(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def _grid(d: FeedData) -> DataFrame:
-    return clusters.cluster_grid(clusters.seen_states(d.admitted_terms), d.vocab, _counts(d))
+    summary = _summary(d)
+    return clusters.cluster_grid(clusters.summary_states(summary), d.vocab,
+                                 clusters.summary_counts(summary))
 
 
 def state_cluster_grid(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -268,12 +273,16 @@ def novel_terms(spark: SparkSession, data_dir: str) -> DataFrame:
             .select("id", "received_at", "pos", "term"))
 
 
+def _candidate_summary(d: FeedData) -> DataFrame:
+    return learning.candidate_summary(d.admitted_terms, d.vocab)
+
+
 def _candidate_counts(d: FeedData) -> DataFrame:
-    return learning.candidate_counts(learning.novel_terms(_occurrences(d), d.vocab))
+    return learning.summary_counts(_candidate_summary(d))
 
 
 def _cooccurrence(d: FeedData) -> DataFrame:
-    return learning.candidate_cooccurrence(d.admitted_terms, d.vocab)
+    return learning.summary_cooccurrence(_candidate_summary(d))
 
 
 def candidate_counts(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -287,7 +296,9 @@ def candidate_cooccurrence(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def _decisions(d: FeedData) -> DataFrame:
-    return learning.candidate_decisions(_candidate_counts(d), _cooccurrence(d))
+    summary = _candidate_summary(d)
+    return learning.candidate_decisions(learning.summary_counts(summary),
+                                        learning.summary_cooccurrence(summary))
 
 
 def candidate_decisions(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -304,7 +315,10 @@ def vocabulary_apply(spark: SparkSession, data_dir: str) -> DataFrame:
 def candidate_prune(spark: SparkSession, data_dir: str) -> DataFrame:
     """The candidate pool carried forward after one epoch over the whole input."""
     d = FeedData(spark, data_dir)
-    return learning.candidate_prune(_decisions(d), _cooccurrence(d))
+    summary = _candidate_summary(d)
+    decisions = learning.candidate_decisions(learning.summary_counts(summary),
+                                             learning.summary_cooccurrence(summary))
+    return learning.candidate_prune(decisions, learning.summary_cooccurrence(summary))
 
 
 # --- raw message topic ---------------------------------------------------------------------
