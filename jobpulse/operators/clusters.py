@@ -124,3 +124,35 @@ def state_window_terms(posts: DataFrame, seconds: int = 5) -> DataFrame:
     return (per_term.withColumn("_total", total)
             .where(F.col("term").isNotNull() | (F.col("_total") == 0))
             .select(bucket_time(F.col("b"), seconds).alias("window_start"), "state", "term", "n"))
+
+
+def state_ranking_snapshots(posts: DataFrame, vocab: DataFrame, seconds: int = 5) -> DataFrame:
+    """(snapshot_end, state, cluster, n, rank): the cumulative ranking as a dashboard showed it
+    at the end of every active window, over the posts with event time before that end.
+
+    Per-window increments are aggregated first.  Window ends are paired with the states already
+    seen through a range join against each state's first window (one row per state, a bounded
+    dimension, broadcast), every category is added, and running sums per (state, category)
+    over windows fill in the counts.  The output has one row per (active window, seen state,
+    category), which is what the replay must show.
+    """
+    lookup = broadcast_if_small(vocab.select("term", "cluster").dropDuplicates(["term", "cluster"]))
+    occurrences = posts.select(bucket_index(F.col("event_time"), seconds).alias("b"), "state",
+                               F.explode_outer("terms").alias("term"))
+    increments = (occurrences.join(lookup, "term", "left")
+                  .groupBy("b", "state", "cluster").agg(F.count(F.lit(1)).alias("n")))
+    active = increments.select("b").distinct()
+    first_seen = increments.groupBy("state").agg(F.min("b").alias("first_b"))
+    ticks = (active.join(F.broadcast(first_seen), F.col("b") >= F.col("first_b"))
+             .select("b", "state", F.explode(cluster_names(vocab)).alias("cluster"),
+                     F.lit(0).cast("bigint").alias("n"), F.lit(True).alias("tick")))
+    events = increments.where(F.col("cluster").isNotNull()).select(
+        "b", "state", "cluster", "n", F.lit(False).alias("tick"))
+    running = (Window.partitionBy("state", "cluster").orderBy("b", "tick")
+               .rowsBetween(Window.unboundedPreceding, Window.currentRow))
+    filled = (ticks.unionByName(events).withColumn("total", F.sum("n").over(running))
+              .where(F.col("tick")))
+    order = Window.partitionBy("b", "state").orderBy(F.desc("total"), F.asc("cluster"))
+    return filled.select(bucket_time(F.col("b") + 1, seconds).alias("snapshot_end"), "state",
+                         "cluster", F.col("total").cast("bigint").alias("n"),
+                         F.row_number().over(order).alias("rank"))

@@ -155,6 +155,12 @@ def ranking_messages(spark: SparkSession, data_dir: str) -> DataFrame:
     return clusters.ranking_messages(_ranking(FeedData(spark, data_dir)))
 
 
+def state_ranking_snapshots(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The cumulative per-state ranking as of the end of every active 5-second window."""
+    d = FeedData(spark, data_dir)
+    return clusters.state_ranking_snapshots(d.admitted_terms, d.vocab)
+
+
 def state_window_terms(spark: SparkSession, data_dir: str) -> DataFrame:
     """Hashtag terms pooled per state and 5-second window."""
     return clusters.state_window_terms(FeedData(spark, data_dir).admitted_terms)

@@ -143,3 +143,23 @@ def test_seed_vocabulary_is_kept(spark, case):
     grown = {(r.cluster, r.term): r.valid_from for r in tj.vocabulary_apply(spark, folder).collect()}
     assert vocab <= set(grown)
     assert all(grown[p].replace(tzinfo=None) == dt.datetime(1970, 1, 1) for p in vocab)
+
+
+def test_ranking_snapshots(spark):
+    folder = data_dir("sf0.001")
+    snaps = tj.state_ranking_snapshots(spark, folder)
+    ends = [r.snapshot_end for r in snaps.select("snapshot_end").distinct().collect()]
+    ends = sorted(ends)
+    posts = tj.FeedData(spark, folder).admitted_terms
+    from pyspark.sql import functions as F
+    from jobpulse.operators import clusters
+    vocab = tj.FeedData(spark, folder).vocab
+    got = {(r.snapshot_end, r.state, r.cluster): (r.n, r.rank) for r in snaps.collect()}
+    for end in [ends[0], ends[len(ends) // 2], ends[-1]]:
+        before = posts.where(F.col("event_time") < F.lit(end))
+        summary = clusters.state_cluster_summary(before, vocab)
+        grid = clusters.cluster_grid(clusters.summary_states(summary), vocab,
+                                     clusters.summary_counts(summary))
+        want = {(end, r.state, r.cluster): (r.n, r.rank)
+                for r in clusters.rank_clusters(grid).collect()}
+        assert {k: v for k, v in got.items() if k[0] == end} == want
