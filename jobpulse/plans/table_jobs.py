@@ -13,6 +13,7 @@ from pyspark.sql import functions as F
 
 from jobpulse.operators import admission, authors, clusters, learner, learning, terms, trend
 from jobpulse.plans.context import FeedData
+from jobpulse.session import input_fingerprint
 from jobpulse.sources import messages as msg
 from jobpulse.sources.vocabulary import export_vocabulary, vocabulary_terms as seed_terms
 
@@ -364,7 +365,9 @@ def message_points(parsed: DataFrame) -> DataFrame:
 # --- the learner over epochs ---------------------------------------------------------------
 
 def _timeline(d: FeedData, posts: DataFrame, job: str) -> DataFrame:
-    folder = learner.run_folder(d.spark, job, d.data_dir, learner.DEFAULT_ORIGIN,
+    sources = (input_fingerprint(d.spark, d.feed), input_fingerprint(d.spark, d.messages),
+               input_fingerprint(d.spark, d.seed), input_fingerprint(d.spark, d.table("us_states")))
+    folder = learner.run_folder(d.spark, job, sources, learner.DEFAULT_ORIGIN,
                                 learner.EPOCH_SECONDS, learning.MIN_SUPPORT, learning.RATIO)
     return learner.learn_timeline(d.spark, posts, d.vocab, folder)
 

@@ -47,3 +47,16 @@ def committed(spark: SparkSession, path: str) -> bool:
     hadoop = spark.sparkContext._jvm.org.apache.hadoop.fs
     marker = hadoop.Path(path.rstrip("/") + "/_SUCCESS")
     return marker.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).exists(marker)
+
+
+def input_fingerprint(spark: SparkSession, df) -> tuple:
+    """(path, size, modification time) of every file a file-based DataFrame reads, so that a
+    stored result keyed by it is not reused after the input changed."""
+    hadoop = spark.sparkContext._jvm.org.apache.hadoop.fs
+    conf = spark.sparkContext._jsc.hadoopConfiguration()
+    out = []
+    for name in sorted(df.inputFiles()):
+        path = hadoop.Path(name)
+        status = path.getFileSystem(conf).getFileStatus(path)
+        out.append((name, status.getLen(), status.getModificationTime()))
+    return tuple(out)
