@@ -6,7 +6,7 @@ JVM on every executor, needs no Python worker and can be applied per occurrence
 shuffle or a join against a stem table.
 
 Each step binds its input once with :func:`_let` (a one-element ``transform``); without that,
-Catalyst would inline the growing word expression into every reference and the plan would grow
+Catalyst would inline the growing word expression into every use of it and the plan would grow
 exponentially with the number of steps.  Binding through a lambda also makes ``stem`` usable
 inside other higher-order functions, e.g. ``F.transform(tags, stem)``.
 """

@@ -8,7 +8,7 @@ from collections import Counter
 import pyarrow.parquet as pq
 import pytest
 
-import porter2_reference
+import porter2_plain
 from conftest import data_dir
 from jobpulse.plans import table_jobs as tj
 
@@ -36,7 +36,7 @@ def python_posts(folder):
                     t = re.sub(r"[^A-Za-z0-9_]", "", tok).lower()
                     if t:
                         tags.append(t)
-        terms = [s for s in (porter2_reference.stem(t) for t in tags) if s not in ("job", "hire")]
+        terms = [s for s in (porter2_plain.stem(t) for t in tags) if s not in ("job", "hire")]
         place = r["place"] or {}
         admitted = (place.get("country_code") == "US" and r["lang"] == "en"
                     and text is not None and WORD.search(text) is not None)
@@ -59,7 +59,7 @@ def test_terms_and_dictionary(spark, case):
     assert got == want
     tags = Counter(t for p in posts for t in p["tags"])
     got = {r.tag: (r.term, r.n) for r in tj.term_dictionary(spark, folder).collect()}
-    assert got == {t: (porter2_reference.stem(t), n) for t, n in tags.items()}
+    assert got == {t: (porter2_plain.stem(t), n) for t, n in tags.items()}
 
 
 def _ranking(posts, vocab):

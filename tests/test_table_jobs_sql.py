@@ -3,7 +3,7 @@
 import pytest
 
 from conftest import data_dir, duck, duck_rows, multiset, spark_rows
-from jobpulse.plans import reference_sql as sql
+from jobpulse.plans import expected_sql as sql
 from jobpulse.plans import table_jobs as tj
 
 CASES = {

@@ -5,7 +5,7 @@ import random
 import pytest
 from pyspark.sql import functions as F
 
-import porter2_reference
+import porter2_plain
 from jobpulse.functions.stem import stem
 from jobpulse.functions.text import clean_text, hashtags, mentions_keyword, state_of
 
@@ -81,7 +81,7 @@ def test_stem_matches_plain_python(spark):
     words |= {"".join(rng.choice(letters) for _ in range(rng.randint(1, 10))) for _ in range(1500)}
     df = spark.createDataFrame([(w,) for w in sorted(words)], "w string")
     got = dict(df.select("w", stem(F.col("w"))).collect())
-    assert {w: got[w] for w in words} == {w: porter2_reference.stem(w) for w in words}
+    assert {w: got[w] for w in words} == {w: porter2_plain.stem(w) for w in words}
 
 
 def test_stem_null(spark):
