@@ -169,6 +169,8 @@ def learn_timeline(spark: SparkSession, posts: DataFrame, seed: DataFrame, state
         done += 1
     timeline = (spark.read.parquet(f"{state_dir}/pass={done}") if done
                 else spark.createDataFrame([], TIMELINE_SCHEMA))
+    if done >= 2 and _same(timeline, spark.read.parquet(f"{state_dir}/pass={done - 1}")):
+        return timeline
     for k in range(done + 1, max_passes + 1):
         found = _promotions(dn, w, seed_pairs, timeline, support, ratio)
         found.write.mode("overwrite").parquet(f"{state_dir}/pass={k}")
