@@ -8,8 +8,6 @@ import pytest
 sys.path.insert(0, os.path.dirname(os.path.dirname(os.path.abspath(__file__))))
 sys.path.insert(0, os.path.dirname(os.path.abspath(__file__)))
 
-from jobpulse.session import build_session  # noqa: E402
-
 EPOCH = dt.datetime(1970, 1, 1)
 
 
@@ -23,6 +21,8 @@ def data_dir(name: str) -> str:
 
 @pytest.fixture(scope="session")
 def spark():
+    from jobpulse.session import build_session
+
     session = build_session("local[4]", "jobpulse-tests",
                             {"spark.sql.shuffle.partitions": "8",
                              "spark.driver.memory": "6g"})
