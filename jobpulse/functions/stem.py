@@ -47,9 +47,7 @@ STEP3 = {
 STEP4 = ("al", "ance", "ence", "er", "ic", "able", "ible", "ant", "ement", "ment", "ent", "ism",
          "ate", "iti", "ous", "ive", "ize", "ion")
 
-_VOWEL = "[aeiouy]"
 _REGION = "(?>gener|commun|arsen|[^aeiouy]*[aeiouy]+[^aeiouy])"
-_SHORT_SYLLABLE_END = "(^[aeiouy][^aeiouy]|[^aeiouy][aeiouy][^aeiouywxY])$"
 _DOUBLES = ("bb", "dd", "ff", "gg", "mm", "nn", "pp", "rr", "tt")
 
 
@@ -58,11 +56,14 @@ def _let(value: Column, body) -> Column:
     return F.element_at(F.transform(F.array(value), body), 1)
 
 
-def _reversed_alternation(suffixes) -> str:
-    """Anchored pattern of the reversed suffixes, longest first, for the reversed word: the
-    first alternative that matches is then the longest suffix, found in one attempt."""
+def _longest_suffix(w: Column, suffixes) -> Column:
+    """The longest of ``suffixes`` that ends ``w``, or "": a CASE over ``endswith`` tests,
+    longest first.  ``endswith`` works on Spark's UTF-8 bytes directly, unlike a regex."""
     ordered = sorted(suffixes, key=lambda x: (-len(x), x))
-    return "^(" + "|".join(x[::-1] for x in ordered) + ")"
+    found = F.when(w.endswith(ordered[0]), F.lit(ordered[0]))
+    for suffix in ordered[1:]:
+        found = found.when(w.endswith(suffix), F.lit(suffix))
+    return found.otherwise(F.lit(""))
 
 
 def _ends_with_any(c: Column, endings) -> Column:
@@ -72,9 +73,24 @@ def _ends_with_any(c: Column, endings) -> Column:
     return cond
 
 
+def _has_vowel(c: Column) -> Column:
+    return F.length(F.translate(c, "aeiouy", "")) < F.length(c)
+
+
+def _char(c: Column, from_end: int) -> Column:
+    """The character ``from_end`` places before the end (1 = last); "" when out of range."""
+    return F.substr(c, F.length(c) - (from_end - 1), F.lit(1))
+
+
 def _short_syllable_end(c: Column) -> Column:
-    """The word ends in a short syllable: checked on its last three characters only."""
-    return F.right(c, F.lit(3)).rlike(_SHORT_SYLLABLE_END)
+    """The word ends in a short syllable: vowel then non-vowel as the whole word, or
+    non-vowel, vowel, then a non-vowel other than w, x or Y."""
+    vowels = list("aeiouy")
+    n = F.length(c)
+    two = (n == 2) & _char(c, 2).isin(vowels) & ~_char(c, 1).isin(vowels)
+    three = ((n >= 3) & ~_char(c, 3).isin(vowels) & _char(c, 2).isin(vowels)
+             & ~_char(c, 1).isin(vowels + ["w", "x", "Y"]))
+    return two | three
 
 
 def _state(word: Column, p1: Column, p2: Column, keep: Column) -> Column:
@@ -84,16 +100,14 @@ def _state(word: Column, p1: Column, p2: Column, keep: Column) -> Column:
 def _suffix_step(state: Column, suffixes, rewrite) -> Column:
     """Find the longest of ``suffixes`` ending the word and let ``rewrite`` decide the new word.
 
-    A regex anchored at the end finds its leftmost match first, which is the longest suffix.
     ``rewrite(w, pre, suf, p1, p2)`` gets the word, the part before the suffix and the suffix
     (empty when none matched).
     """
-    pattern = _reversed_alternation(suffixes)
 
     def bind_suffix(s: Column) -> Column:
         found = F.struct(s["w"].alias("w"), s["p1"].alias("p1"), s["p2"].alias("p2"),
                          s["keep"].alias("keep"),
-                         F.reverse(F.regexp_extract(F.reverse(s["w"]), pattern, 1)).alias("suf"))
+                         _longest_suffix(s["w"], suffixes).alias("suf"))
 
         def apply(t: Column) -> Column:
             w, suf = t["w"], t["suf"]
@@ -113,12 +127,16 @@ def _map_lookup(mapping: dict, key: Column) -> Column:
     return F.element_at(F.create_map(*pairs), key)
 
 
+def _step0(w, pre, suf, p1, p2):
+    return pre
+
+
 def _step1a(w, pre, suf, p1, p2):
     return (F.when(suf == "sses", F.concat(pre, F.lit("ss")))
             .when(suf.isin("ied", "ies"),
                   F.when(F.length(w) > 4, F.concat(pre, F.lit("i")))
                   .otherwise(F.concat(pre, F.lit("ie"))))
-            .when((suf == "s") & F.left(w, F.length(w) - 2).rlike(_VOWEL), pre)
+            .when((suf == "s") & _has_vowel(F.left(w, F.length(w) - 2)), pre)
             .otherwise(w))
 
 
@@ -130,7 +148,7 @@ def _step1b(w, pre, suf, p1, p2):
                 .otherwise(pre))
     return (F.when(suf.isin("eed", "eedly"),
                    F.when(F.length(pre) >= p1, F.concat(pre, F.lit("ee"))).otherwise(w))
-            .when(suf.isin("ed", "edly", "ing", "ingly") & pre.rlike(_VOWEL), restored)
+            .when(suf.isin("ed", "edly", "ing", "ingly") & _has_vowel(pre), restored)
             .otherwise(w))
 
 
@@ -163,7 +181,9 @@ def _step5(w, pre, suf, p1, p2):
 def _step1c(state: Column) -> Column:
     def apply(s: Column) -> Column:
         w = s["w"]
-        new = F.when(~s["keep"] & w.rlike(".[^aeiouy][yY]$"),
+        ends_y = ((F.length(w) >= 3) & _char(w, 1).isin("y", "Y")
+                  & ~_char(w, 2).isin(*"aeiouy"))
+        new = F.when(~s["keep"] & ends_y,
                      F.concat(F.left(w, F.length(w) - 1), F.lit("i"))).otherwise(w)
         return _state(new, s["p1"], s["p2"], s["keep"])
 
@@ -196,10 +216,12 @@ def stem(word: Column) -> Column:
     """
 
     def full(w: Column) -> Column:
-        marked = F.regexp_replace(F.regexp_replace(F.regexp_replace(w, "^'", ""), "^y", "Y"),
-                                  "([aeiouy])y", "$1Y")
-        marked = F.regexp_replace(marked, "('s'|'s|')$", "")
+        # The regex passes only run on the few words holding an apostrophe or a y.
+        unquoted = F.when(w.startswith("'"), F.substr(w, F.lit(2))).otherwise(w)
+        marked = F.when(w.contains("y"), F.regexp_replace(F.regexp_replace(unquoted, "^y", "Y"),
+                                                          "([aeiouy])y", "$1Y")).otherwise(unquoted)
         state = _regions(marked)
+        state = _suffix_step(state, ("'s'", "'s", "'"), _step0)
         state = _suffix_step(state, ("sses", "ied", "ies", "us", "ss", "s"), _step1a)
         state = _freeze_invariants(state)
         state = _suffix_step(state, ("eedly", "eed", "ingly", "edly", "ing", "ed"), _step1b)

@@ -39,6 +39,45 @@ def state_cluster_summary(posts: DataFrame, vocab: DataFrame) -> DataFrame:
     return matched.groupBy("state", "cluster").agg(F.count(F.lit(1)).alias("n"))
 
 
+def state_cluster_found(posts: DataFrame, vocab: DataFrame,
+                        stop_terms=("job", "hire")) -> DataFrame:
+    """(state, found): for every state seen among posts with ``state`` and ``tags``, the list of
+    (cluster, n) matched occurrence counts, at most one entry per cluster plus one null entry.
+
+    Occurrences are counted per (state, tag) first, with partial aggregation, and only the
+    distinct tags of that aggregate are stemmed.  Joins stay left joins and the counts are
+    folded into a per-state list, so no filter on the stem can be pushed below the distinct
+    tags, and every post keeps its state in the result (through a null cluster when it matched
+    nothing).
+    """
+    from jobpulse.operators.terms import tag_stems
+    per_tag = (posts.select("state", F.explode_outer("tags").alias("tag"))
+               .groupBy("state", "tag").agg(F.count(F.lit(1)).alias("c")))
+    stems = tag_stems(per_tag.where(F.col("tag").isNotNull()))
+    keyed = per_tag.join(stems, "tag", "left").select(
+        "state", "c", F.when(~F.col("term").isin(list(stop_terms)), F.col("term")).alias("term"))
+    lookup = broadcast_if_small(vocab.select("term", "cluster").dropDuplicates(["term", "cluster"]))
+    per_cluster = (keyed.join(lookup, "term", "left")
+                   .groupBy("state", "cluster").agg(F.sum("c").cast("bigint").alias("n")))
+    return per_cluster.groupBy("state").agg(F.collect_list(F.struct("cluster", "n")).alias("found"))
+
+
+def found_counts(found: DataFrame) -> DataFrame:
+    """(state, cluster, n) with n > 0 from :func:`state_cluster_found`."""
+    return (found.select("state", F.explode("found").alias("x"))
+            .where(F.col("x.cluster").isNotNull())
+            .select("state", F.col("x.cluster").alias("cluster"), F.col("x.n").alias("n")))
+
+
+def found_grid(found: DataFrame, vocab: DataFrame) -> DataFrame:
+    """(state, cluster, n) for every seen state and every cluster, zero-filled."""
+    per_cluster = found.select("state", "found",
+                               F.explode(cluster_names(vocab)).alias("cluster"))
+    n = F.aggregate(F.filter("found", lambda x: x["cluster"] == F.col("cluster")),
+                    F.lit(0).cast("bigint"), lambda acc, x: acc + x["n"])
+    return per_cluster.select("state", "cluster", n.alias("n"))
+
+
 def summary_counts(summary: DataFrame) -> DataFrame:
     return summary.where(F.col("cluster").isNotNull())
 

@@ -13,6 +13,7 @@ from pyspark.sql import functions as F
 
 from jobpulse.functions.stem import stem
 from jobpulse.functions.text import clean_text, hashtags, state_of, strip_locations, strip_urls
+from jobpulse.operators.joins import broadcast_if_small
 
 STOP_TERMS = ("job", "hire")
 
@@ -68,6 +69,58 @@ def explode_values(values, name: str):
     return F.explode_outer(values).alias(name), F.col(name).isNotNull()
 
 
+# Upper bound on the tags that stem to a stop term or to a vocabulary term; such tag sets are
+# brought to the driver to filter tag arrays, so their size is checked.
+MAX_TAG_SET = 1_000_000
+
+
+def tag_stems(tags: DataFrame) -> DataFrame:
+    """(tag, term) for the distinct values of column ``tag``: each distinct tag stemmed once.
+
+    Hashtags follow a steep frequency curve, so the distinct tags are a tiny fraction of the
+    occurrences; stemming them instead of every occurrence removes almost all stemming work.
+    """
+    return tags.select("tag").distinct().select("tag", stem(F.col("tag")).alias("term"))
+
+
+def tags_of(posts_with_tags: DataFrame) -> DataFrame:
+    """Column ``tag``: one row per hashtag occurrence."""
+    tag, present = explode_values(F.col("tags"), "tag")
+    return posts_with_tags.select(tag).where(present)
+
+
+def tags_stemming_to(dictionary: DataFrame, terms) -> list[str]:
+    """The distinct tags whose stem is one of ``terms`` (a list), collected with a size check."""
+    rows = (dictionary.where(F.col("term").isin(list(terms))).select("tag")
+            .limit(MAX_TAG_SET + 1).collect())
+    if len(rows) > MAX_TAG_SET:
+        raise ValueError("too many tags stem to the given terms to filter arrays with them")
+    return sorted(r.tag for r in rows)
+
+
+def without_tags(tags, excluded: list[str]):
+    """``tags`` without the ``excluded`` values (a hash-set test per element)."""
+    if not excluded:
+        return tags
+    return F.filter(tags, lambda t: ~t.isin(excluded))
+
+
+def stemmed_occurrences(posts_with_tags: DataFrame, dictionary: DataFrame,
+                        stop_terms: Iterable[str] = STOP_TERMS, *keep: str) -> DataFrame:
+    """One row per term occurrence: ``keep`` columns, ``pos`` among the post's remaining terms,
+    ``tag`` and its stem ``term``.
+
+    Stop terms are dropped at the array level through the few tags that stem to them, so
+    positions are right without regrouping; stems come from a join with the distinct-tag
+    dictionary, broadcast when its size allows.
+    """
+    stops = tags_stemming_to(dictionary, stop_terms)
+    kept = posts_with_tags.withColumn("_kept", without_tags(F.col("tags"), stops))
+    occurrences = (kept.select(*keep, F.posexplode_outer("_kept").alias("pos", "tag"))
+                   .where(F.col("tag").isNotNull()))
+    return occurrences.join(broadcast_if_small(dictionary), "tag")
+
+
 def term_dictionary(posts_with_tags: DataFrame) -> DataFrame:
     """(tag, term, n): each distinct hashtag, its stem and its number of occurrences.
 

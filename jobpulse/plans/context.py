@@ -65,6 +65,11 @@ class FeedData:
         """Posts with ``state`` and ``terms``."""
         return with_terms(with_state(posts, self.codes), self.codes)
 
+    @cached_property
+    def admitted_tagged(self) -> DataFrame:
+        """Admitted posts with ``state`` and ``tags``."""
+        return with_tags(with_state(self.admitted, self.codes), self.codes)
+
     @cached_property
     def admitted_terms(self) -> DataFrame:
         return self.analysed(self.admitted)

@@ -107,12 +107,12 @@ def term_clusters(spark: SparkSession, data_dir: str) -> DataFrame:
             .select("id", "received_at", "pos", "term", "cluster"))
 
 
-def _summary(d: FeedData) -> DataFrame:
-    return clusters.state_cluster_summary(d.admitted_terms, d.vocab)
+def _found(d: FeedData) -> DataFrame:
+    return clusters.state_cluster_found(d.admitted_tagged, d.vocab)
 
 
 def _counts(d: FeedData) -> DataFrame:
-    return clusters.summary_counts(_summary(d))
+    return clusters.found_counts(_found(d))
 
 
 def state_cluster_counts(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -121,9 +121,7 @@ def state_cluster_counts(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def _grid(d: FeedData) -> DataFrame:
-    summary = _summary(d)
-    return clusters.cluster_grid(clusters.summary_states(summary), d.vocab,
-                                 clusters.summary_counts(summary))
+    return clusters.found_grid(_found(d), d.vocab)
 
 
 def state_cluster_grid(spark: SparkSession, data_dir: str) -> DataFrame:
