@@ -15,7 +15,8 @@ WORD = "A-Za-z0-9_"
 NON_WORD_RUN = "[^A-Za-z0-9_]+"
 # Runs of Unicode whitespace, no-break space included, plus the ASCII separator controls that
 # str.split() also treats as space.
-WHITESPACE_RUN = "[\\p{IsWhite_Space}\\x{1C}-\\x{1F}]+"
+WHITESPACE = "\\p{IsWhite_Space}\\x{1C}-\\x{1F}"
+WHITESPACE_RUN = f"[{WHITESPACE}]+"
 URL = "http[^ ]*"
 
 
@@ -41,8 +42,11 @@ def location_pattern(codes: Iterable[str]) -> str:
 
 
 def strip_locations(text: Column, codes: Iterable[str]) -> Column:
-    """Delete ``Word, ST`` locations: a word, a comma, one space and a state code."""
-    return F.regexp_replace(text, location_pattern(codes), "")
+    """Delete ``Word, ST`` locations: a word, a comma, one space and a state code.
+
+    The regex only runs on texts holding ", " at all."""
+    return F.when(text.contains(", "), F.regexp_replace(text, location_pattern(codes), "")
+                  ).otherwise(text)
 
 
 def clean_text(text: Column, codes: Iterable[str]) -> Column:
@@ -51,17 +55,33 @@ def clean_text(text: Column, codes: Iterable[str]) -> Column:
 
 
 def hashtags(clean: Column) -> Column:
-    """Hashtags of cleaned text, in order with repeats: tokens starting with ``#``, reduced to
-    ASCII word characters and lower-cased; empty results are dropped.  Null gives []."""
-    tokens = F.split(clean, WHITESPACE_RUN)
-    tagged = F.filter(tokens, lambda t: t.startswith("#"))
-    cleaned = F.transform(tagged, lambda t: F.lower(F.regexp_replace(t, f"[^{WORD}]", "")))
-    tags = F.filter(cleaned, lambda t: t != "")
+    """Hashtags of cleaned text, in order with repeats: whitespace-separated tokens starting
+    with ``#``, reduced to ASCII word characters and lower-cased; empty results are dropped.
+    Null gives [].
+
+    Written without lambdas so that it compiles to generated code: the tokens are extracted by
+    one regex, joined by spaces, cleaned in one pass and split again.
+    """
+    tokens = F.regexp_extract_all(clean, F.lit(f"(?<![^{WHITESPACE}])#[^{WHITESPACE}]*"),
+                                  F.lit(0))
+    cleaned = F.lower(F.regexp_replace(F.array_join(tokens, " "), f"[^{WORD} ]", ""))
+    tags = F.array_remove(F.split(cleaned, " "), "")
     return F.coalesce(tags, F.array().cast("array<string>"))
 
 
 def state_of(text: Column, codes: Iterable[str]) -> Column:
-    """The last token of ``text`` (split at non-word runs) that is one of ``codes``, or null."""
-    code_list = list(codes)
-    matches = F.filter(F.split(text, NON_WORD_RUN), lambda t: t.isin(code_list))
-    return F.try_element_at(matches, F.lit(-1))
+    """The last token of ``text`` (split at non-word runs) that is one of ``codes``, or null.
+
+    Codes are two capital letters, so the tokens of exactly two capitals are found first (one
+    cheap regex), and the last of them that is a code is taken: intersecting the reversed list
+    with the codes keeps the order of the reversed list.
+    """
+    code_list = sorted(codes)
+    if any(len(c) != 2 or not c.isascii() or not c.isupper() or not c.isalpha()
+           for c in code_list):
+        alts = "|".join(code_list)
+        pattern = f"(?<![{WORD}])(?:{alts})(?![{WORD}])"
+        return F.try_element_at(F.regexp_extract_all(text, F.lit(pattern), F.lit(0)), F.lit(-1))
+    pairs = F.regexp_extract_all(text, F.lit(f"(?<![{WORD}])[A-Z][A-Z](?![{WORD}])"), F.lit(0))
+    known = F.array(*[F.lit(c) for c in code_list])
+    return F.try_element_at(F.array_intersect(F.reverse(pairs), known), F.lit(1))

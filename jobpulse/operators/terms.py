@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 
 from jobpulse.functions.stem import stem
 from jobpulse.functions.text import clean_text, hashtags, state_of, strip_locations, strip_urls
-from jobpulse.operators.joins import broadcast_if_small
+from jobpulse.operators.joins import MAX_BROADCAST_ROWS
 
 STOP_TERMS = ("job", "hire")
 
@@ -79,8 +79,12 @@ def tag_stems(tags: DataFrame) -> DataFrame:
 
     Hashtags follow a steep frequency curve, so the distinct tags are a tiny fraction of the
     occurrences; stemming them instead of every occurrence removes almost all stemming work.
+    ``term`` is declared non-null: otherwise an inner join on it would make the optimizer infer
+    ``term IS NOT NULL`` and push that test, and with it the stemming, below the distinct.
+    Callers keep other filters on ``term`` out of plans over the dictionary for the same reason.
     """
-    return tags.select("tag").distinct().select("tag", stem(F.col("tag")).alias("term"))
+    return tags.select("tag").distinct().select(
+        "tag", F.coalesce(stem(F.col("tag")), F.lit("")).alias("term"))
 
 
 def tags_of(posts_with_tags: DataFrame) -> DataFrame:
@@ -89,13 +93,17 @@ def tags_of(posts_with_tags: DataFrame) -> DataFrame:
     return posts_with_tags.select(tag).where(present)
 
 
-def tags_stemming_to(dictionary: DataFrame, terms) -> list[str]:
-    """The distinct tags whose stem is one of ``terms`` (a list), collected with a size check."""
-    rows = (dictionary.where(F.col("term").isin(list(terms))).select("tag")
-            .limit(MAX_TAG_SET + 1).collect())
-    if len(rows) > MAX_TAG_SET:
+def dictionary_facts(dictionary: DataFrame, terms) -> tuple[int, list[str]]:
+    """(number of distinct tags, the tags whose stem is one of ``terms``) in one small job.
+
+    Written as an aggregate rather than a filter, so the stem test runs once per distinct tag.
+    """
+    wanted = F.when(F.col("term").isin(list(terms)), F.col("tag"))
+    row = dictionary.agg(F.count(F.lit(1)).alias("n"),
+                         F.slice(F.collect_set(wanted), 1, MAX_TAG_SET + 1).alias("tags")).first()
+    if len(row.tags) > MAX_TAG_SET:
         raise ValueError("too many tags stem to the given terms to filter arrays with them")
-    return sorted(r.tag for r in rows)
+    return row.n, sorted(row.tags)
 
 
 def without_tags(tags, excluded: list[str]):
@@ -114,11 +122,12 @@ def stemmed_occurrences(posts_with_tags: DataFrame, dictionary: DataFrame,
     positions are right without regrouping; stems come from a join with the distinct-tag
     dictionary, broadcast when its size allows.
     """
-    stops = tags_stemming_to(dictionary, stop_terms)
+    size, stops = dictionary_facts(dictionary, stop_terms)
     kept = posts_with_tags.withColumn("_kept", without_tags(F.col("tags"), stops))
     occurrences = (kept.select(*keep, F.posexplode_outer("_kept").alias("pos", "tag"))
                    .where(F.col("tag").isNotNull()))
-    return occurrences.join(broadcast_if_small(dictionary), "tag")
+    lookup = F.broadcast(dictionary) if size <= MAX_BROADCAST_ROWS else dictionary
+    return occurrences.join(lookup, "tag")
 
 
 def term_dictionary(posts_with_tags: DataFrame) -> DataFrame:

@@ -9,7 +9,8 @@ from functools import cached_property
 from pyspark.sql import DataFrame, SparkSession
 
 from jobpulse.operators.admission import admitted_posts
-from jobpulse.operators.terms import with_state, with_tags, with_terms
+from jobpulse.operators.terms import (STOP_TERMS, stemmed_occurrences, tag_stems, tags_of,
+                                     with_state, with_tags, with_terms)
 from jobpulse.sources import tables
 from jobpulse.sources.feed import flatten_posts
 from jobpulse.sources.vocabulary import load_vocabulary
@@ -65,6 +66,21 @@ class FeedData:
         """Posts with ``state`` and ``terms``."""
         return with_terms(with_state(posts, self.codes), self.codes)
 
+    @cached_property
+    def tagged_posts(self) -> DataFrame:
+        """All stored posts with ``tags``."""
+        return with_tags(self.posts, self.codes)
+
+    @cached_property
+    def admitted_dictionary(self) -> DataFrame:
+        """(tag, term) for the distinct tags of admitted posts."""
+        return tag_stems(tags_of(self.admitted_tagged))
+
+    def admitted_occurrences(self, *keep: str) -> DataFrame:
+        """Stemmed term occurrences of admitted posts, stop terms dropped."""
+        return stemmed_occurrences(self.admitted_tagged, self.admitted_dictionary, STOP_TERMS,
+                                   *keep)
+
     @cached_property
     def admitted_tagged(self) -> DataFrame:
         """Admitted posts with ``state`` and ``tags``."""

@@ -79,13 +79,16 @@ def post_hashtags(spark: SparkSession, data_dir: str) -> DataFrame:
 def term_dictionary(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every distinct hashtag of the feed with its stem and number of occurrences."""
     d = FeedData(spark, data_dir)
-    return terms.term_dictionary(d.tagged(d.posts))
+    return terms.term_dictionary(d.tagged_posts)
 
 
 def post_terms(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each post's ordered stemmed terms, stop terms dropped, one row per term."""
     d = FeedData(spark, data_dir)
-    return terms.explode_terms(terms.with_terms(d.posts, d.codes), "id", "received_at")
+    dictionary = terms.tag_stems(terms.tags_of(d.tagged_posts))
+    return (terms.stemmed_occurrences(d.tagged_posts, dictionary, terms.STOP_TERMS, "id",
+                                      "received_at")
+            .select("id", "received_at", "pos", "term"))
 
 
 def term_contexts(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -97,7 +100,7 @@ def term_contexts(spark: SparkSession, data_dir: str) -> DataFrame:
 # --- categories per state ------------------------------------------------------------------
 
 def _occurrences(d: FeedData) -> DataFrame:
-    return terms.explode_terms(d.admitted_terms, "id", "received_at", "event_time", "state")
+    return d.admitted_occurrences("id", "received_at", "event_time", "state")
 
 
 def term_clusters(spark: SparkSession, data_dir: str) -> DataFrame:
