@@ -77,6 +77,58 @@ def candidate_summary(posts: DataFrame, vocab: DataFrame) -> DataFrame:
         F.sum(F.when(F.col("cluster").isNotNull(), F.col("nt"))).cast("bigint").alias("co"))
 
 
+def known_tag_list(dictionary: DataFrame, vocab: DataFrame, stop_terms) -> list[str]:
+    """Tags whose stem is a vocabulary term or a stop term (a small, size-checked list)."""
+    from jobpulse.operators.terms import MAX_TAG_SET, dictionary_facts
+    rows = vocab.select("term").distinct().limit(MAX_TAG_SET + 1).collect()
+    if len(rows) > MAX_TAG_SET:
+        raise ValueError("vocabulary too large to filter tag arrays with")
+    _, tags = dictionary_facts(dictionary, [r.term for r in rows] + list(stop_terms))
+    return tags
+
+
+def candidate_summary_by_tag(posts: DataFrame, vocab: DataFrame, dictionary: DataFrame,
+                             stop_terms=("job", "hire")) -> DataFrame:
+    """The same (t, cluster, n, co) summary from posts with ``tags``, stemming only distinct tags.
+
+    Per post, each distinct tag that is not known (by the few tags stemming to a vocabulary or
+    stop term) is paired with a marker and with every tag occurrence of the post.  Pairs are
+    summed per (tag, tag) first, and only then mapped to stems and clusters: support and
+    co-occurrence are sums of products, so summing per tag pair and then per stem gives the
+    same totals.  Filters only touch aggregated values, so none reaches the stem dictionary.
+    """
+    known = known_tag_list(dictionary, vocab, stop_terms)
+    known_arr = F.array(*[F.lit(t) for t in known]).cast("array<string>")
+    per_post = (posts.select("tags", F.explode_outer(F.array_except(F.col("tags"), known_arr))
+                             .alias("a"))
+                .where(F.col("a").isNotNull())
+                .withColumn("na", F.size("tags") - F.size(F.array_remove("tags", F.col("a")))))
+    # Each distinct unknown tag meets the post's distinct known tags, weighted by both counts;
+    # a null partner carries the tag's own count.
+    partners = F.concat(F.array(F.lit(None).cast("string")),
+                        F.array_intersect(F.col("tags"), known_arr))
+    paired = per_post.select("a", "na", "tags", F.explode(partners).alias("b"))
+    weight = F.when(F.col("b").isNull(), F.col("na")).otherwise(
+        F.col("na") * (F.size("tags") - F.size(F.array_remove("tags", F.col("b")))))
+    pairs = paired.groupBy("a", "b").agg(F.sum(weight).cast("bigint").alias("w"))
+    stems = F.broadcast(dictionary) if dictionary_size_ok(dictionary) else dictionary
+    named = (pairs.join(stems.select(F.col("tag").alias("a"), F.col("term").alias("t")), "a")
+             .join(stems.select(F.col("tag").alias("b"), F.col("term").alias("u")), "b", "left"))
+    lookup = broadcast_if_small(vocab.select(F.col("term").alias("u"), "cluster").distinct())
+    matched = named.join(lookup, "u", "left")
+    stops = list(stop_terms)
+    return (matched.groupBy("t", "cluster").agg(
+                F.sum(F.when(F.col("b").isNull(), F.col("w"))).cast("bigint").alias("n"),
+                F.sum(F.when(F.col("cluster").isNotNull(), F.col("w"))).cast("bigint").alias("co"),
+                F.max(~F.col("t").isin(stops)).alias("_keep"))
+            .where(F.col("_keep")).drop("_keep"))
+
+
+def dictionary_size_ok(dictionary: DataFrame) -> bool:
+    from jobpulse.operators.joins import MAX_BROADCAST_ROWS
+    return dictionary.limit(MAX_BROADCAST_ROWS + 1).count() <= MAX_BROADCAST_ROWS
+
+
 def summary_counts(summary: DataFrame) -> DataFrame:
     return (summary.where(F.col("cluster").isNull() & F.col("n").isNotNull())
             .select(F.col("t").alias("term"), "n"))

@@ -11,6 +11,7 @@ from pyspark.sql import DataFrame, SparkSession
 from jobpulse.operators.admission import admitted_posts
 from jobpulse.operators.terms import (STOP_TERMS, stemmed_occurrences, tag_stems, tags_of,
                                      with_state, with_tags, with_terms)
+from jobpulse.session import materialize
 from jobpulse.sources import tables
 from jobpulse.sources.feed import flatten_posts
 from jobpulse.sources.vocabulary import load_vocabulary
@@ -73,8 +74,8 @@ class FeedData:
 
     @cached_property
     def admitted_dictionary(self) -> DataFrame:
-        """(tag, term) for the distinct tags of admitted posts."""
-        return tag_stems(tags_of(self.admitted_tagged))
+        """(tag, term) for the distinct tags of admitted posts, computed once."""
+        return materialize(self.spark, tag_stems(tags_of(self.admitted_tagged)))
 
     def admitted_occurrences(self, *keep: str) -> DataFrame:
         """Stemmed term occurrences of admitted posts, stop terms dropped."""

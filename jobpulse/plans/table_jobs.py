@@ -282,7 +282,7 @@ def novel_terms(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def _candidate_summary(d: FeedData) -> DataFrame:
-    return learning.candidate_summary(d.admitted_terms, d.vocab)
+    return learning.candidate_summary_by_tag(d.admitted_tagged, d.vocab, d.admitted_dictionary)
 
 
 def _candidate_counts(d: FeedData) -> DataFrame:

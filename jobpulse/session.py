@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import uuid
+
 from pyspark.sql import SparkSession
 
 # Settings the jobs rely on: UTC event time, adaptive execution (runtime partition coalescing
@@ -60,3 +62,21 @@ def input_fingerprint(spark: SparkSession, df) -> tuple:
         status = path.getFileSystem(conf).getFileStatus(path)
         out.append((name, status.getLen(), status.getModificationTime()))
     return tuple(out)
+
+
+def materialize(spark: SparkSession, df):
+    """``df`` written once as Parquet under the session's work folder and read back, when a
+    work folder is set.
+
+    Used for small intermediate tables (such as the distinct-tag stem dictionary) that several
+    branches of a job read: they are computed in one pass, and the optimizer cannot push filters
+    from those branches into them.  Without a work folder the plan is returned unchanged and is
+    recomputed where it is used.  Each call writes a new folder under ``<work>/materialized``.
+    """
+    try:
+        root = work_dir(spark)
+    except RuntimeError:
+        return df
+    path = f"{root}/materialized/{uuid.uuid4().hex}"
+    df.write.parquet(path)
+    return spark.read.parquet(path)
