@@ -82,6 +82,63 @@ def learning_inputs(posts: DataFrame, seed: DataFrame, origin: dt.datetime = DEF
     return dn, w
 
 
+def learning_inputs_by_tag(posts: DataFrame, dictionary: DataFrame, seed: DataFrame,
+                           origin: dt.datetime = DEFAULT_ORIGIN, seconds: int = EPOCH_SECONDS,
+                           support: int = MIN_SUPPORT,
+                           stop_terms=("job", "hire")) -> tuple[DataFrame, DataFrame]:
+    """The same (dn, w) tables from posts with ``event_time`` and ``tags``, and the (tag, term)
+    stem dictionary of those tags: occurrences are summed per tag (pair) and epoch first and
+    mapped to stems afterwards, so only distinct tags are ever stemmed.
+
+    Tags are only paired when the first one stems to a promotable candidate, which keeps long
+    posts from producing all pairs of their tags.
+    """
+    stops = list(stop_terms)
+    stems = F.broadcast(dictionary) if _fits(dictionary) else dictionary
+    per_post = (posts.select(epoch_of(F.col("event_time"), origin, seconds).alias("e"), "tags",
+                             F.explode_outer(F.array_distinct("tags")).alias("a"))
+                .where(F.col("a").isNotNull())
+                .withColumn("na", F.size("tags") - F.size(F.array_remove("tags", F.col("a")))))
+    seed_terms = broadcast_if_small(seed.select(F.col("term").alias("t")).distinct())
+    per_tag = (per_post.groupBy("a", "e").agg(F.sum("na").cast("bigint").alias("dn"))
+               .join(stems.select(F.col("tag").alias("a"), F.col("term").alias("t")), "a"))
+    # Candidates: stems outside the seed and the stop terms; only those with enough support
+    # can ever be promoted.
+    novel = (per_tag.join(seed_terms, "t", "left_anti")
+             .withColumn("_stop", F.col("t").isin(stops)))
+    support_by_term = (novel.groupBy("t").agg(F.sum("dn").alias("support"),
+                                               F.max("_stop").alias("_stop"))
+                       .where((F.col("support") > support) & ~F.col("_stop")).select("t"))
+    promotable = broadcast_if_small(support_by_term)
+    dn = (novel.join(promotable, "t").groupBy("t", "e")
+          .agg(F.sum("dn").cast("bigint").alias("dn")))
+    candidate_tags = broadcast_if_small(
+        stems.select(F.col("tag").alias("a"), F.col("term").alias("t")).join(promotable, "t")
+        .select("a"))
+    knowable_terms = (seed.select(F.col("term").alias("u"))
+                      .unionByName(promotable.select(F.col("t").alias("u"))).distinct())
+    knowable_tags = broadcast_if_small(
+        stems.select(F.col("tag").alias("b"), F.col("term").alias("u")).join(knowable_terms, "u")
+        .select("b"))
+    pairs = (per_post.join(candidate_tags, "a")
+             .select("e", "a", "na", "tags", F.explode(F.array_distinct("tags")).alias("b"))
+             .where(F.col("b") != F.col("a"))
+             .join(knowable_tags, "b")
+             .withColumn("w", F.col("na") * (F.size("tags")
+                                             - F.size(F.array_remove("tags", F.col("b")))))
+             .groupBy("a", "b", "e").agg(F.sum("w").cast("bigint").alias("w")))
+    w = (pairs.join(stems.select(F.col("tag").alias("a"), F.col("term").alias("t")), "a")
+         .join(stems.select(F.col("tag").alias("b"), F.col("term").alias("u")), "b")
+         .where(F.col("t") != F.col("u"))
+         .groupBy("t", "u", "e").agg(F.sum("w").cast("bigint").alias("w")))
+    return dn, w
+
+
+def _fits(dictionary: DataFrame) -> bool:
+    from jobpulse.operators.joins import MAX_BROADCAST_ROWS
+    return dictionary.limit(MAX_BROADCAST_ROWS + 1).count() <= MAX_BROADCAST_ROWS
+
+
 def _first_promotion(support: int, ratio: float):
     frac = Fraction(str(ratio)).limit_denominator(10 ** 9)
     p, q = frac.numerator, frac.denominator
@@ -147,17 +204,22 @@ def _same(a: DataFrame, b: DataFrame) -> bool:
 def learn_timeline(spark: SparkSession, posts: DataFrame, seed: DataFrame, state_dir: str,
                    origin: dt.datetime = DEFAULT_ORIGIN, seconds: int = EPOCH_SECONDS,
                    support: int = MIN_SUPPORT, ratio: float = RATIO,
-                   max_passes: int = 10_000) -> DataFrame:
+                   max_passes: int = 10_000, dictionary: DataFrame | None = None) -> DataFrame:
     """Promotions (term, epoch, action, cluster, n, total, best_co) of the epoch-by-epoch
-    learner, one row per promoted term.  ``seed`` is (cluster, term).  Passes are stored under
-    ``state_dir``; a rerun with the same folder resumes from the last stored pass."""
+    learner, one row per promoted term.  ``seed`` is (cluster, term).  ``posts`` carry
+    ``event_time`` and either ``terms`` or, with the (tag, term) ``dictionary``, ``tags``.
+    Passes are stored under ``state_dir``; a rerun with the same folder resumes from the last
+    stored pass."""
     inputs = f"{state_dir}/inputs"
 
     def exists(path: str) -> bool:
         return committed(spark, path)
 
     if not (exists(f"{inputs}/dn") and exists(f"{inputs}/w")):
-        dn, w = learning_inputs(posts, seed, origin, seconds, support)
+        if dictionary is None:
+            dn, w = learning_inputs(posts, seed, origin, seconds, support)
+        else:
+            dn, w = learning_inputs_by_tag(posts, dictionary, seed, origin, seconds, support)
         dn.write.mode("overwrite").parquet(f"{inputs}/dn")
         w.write.mode("overwrite").parquet(f"{inputs}/w")
     dn = spark.read.parquet(f"{inputs}/dn")
@@ -202,3 +264,29 @@ def run_folder(spark: SparkSession, job: str, *key) -> str:
     """A folder under the session's work folder, named by the job and its inputs."""
     digest = hashlib.sha1(repr(key).encode()).hexdigest()[:16]
     return f"{work_dir(spark)}/{job}/{digest}"
+
+
+def state_counts_with_learning(posts: DataFrame, dictionary: DataFrame, timeline: DataFrame,
+                               seed: DataFrame, origin: dt.datetime = DEFAULT_ORIGIN,
+                               seconds: int = EPOCH_SECONDS,
+                               stop_terms=("job", "hire")) -> DataFrame:
+    """(state, cluster, n) counting each occurrence with the vocabulary valid when it was
+    written, plus a null-cluster row for every seen state.
+
+    Learned pairs become valid at an epoch end, so occurrences are first counted per (state,
+    tag, epoch); a pair learned in epoch E counts for occurrences of later epochs.  Posts carry
+    ``state``, ``tags`` and ``event_time``.
+    """
+    per_tag = (posts.select("state", epoch_of(F.col("event_time"), origin, seconds).alias("e"),
+                            F.explode_outer("tags").alias("tag"))
+               .groupBy("state", "tag", "e").agg(F.count(F.lit(1)).alias("c")))
+    stems = F.broadcast(dictionary) if _fits(dictionary) else dictionary
+    keyed = per_tag.join(stems, "tag", "left").select(
+        "state", "e", "c", F.when(~F.col("term").isin(list(stop_terms)), F.col("term"))
+        .alias("term"))
+    members = broadcast_if_small(
+        seed.select("term", "cluster", F.lit(_ALWAYS).cast("bigint").alias("since"))
+        .unionByName(timeline.select("term", "cluster", F.col("epoch").alias("since"))))
+    matched = keyed.join(members, (keyed.term == members.term) & (members.since < keyed.e),
+                         "left").select("state", "cluster", "c")
+    return matched.groupBy("state", "cluster").agg(F.sum("c").cast("bigint").alias("n"))

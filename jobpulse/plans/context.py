@@ -63,6 +63,10 @@ class FeedData:
     def tagged(self, posts: DataFrame) -> DataFrame:
         return with_tags(posts, self.codes)
 
+    def with_state_and_tags(self, posts: DataFrame) -> DataFrame:
+        """Posts with ``state`` and ``tags``."""
+        return with_tags(with_state(posts, self.codes), self.codes)
+
     def analysed(self, posts: DataFrame) -> DataFrame:
         """Posts with ``state`` and ``terms``."""
         return with_terms(with_state(posts, self.codes), self.codes)
@@ -85,7 +89,7 @@ class FeedData:
     @cached_property
     def admitted_tagged(self) -> DataFrame:
         """Admitted posts with ``state`` and ``tags``."""
-        return with_tags(with_state(self.admitted, self.codes), self.codes)
+        return self.with_state_and_tags(self.admitted)
 
     @cached_property
     def admitted_terms(self) -> DataFrame:

@@ -58,15 +58,15 @@ def job_map_points_stream(spark: SparkSession, data_dir: str) -> DataFrame:
     return spark.read.parquet(f"{folder}/points").select("msg_offset", "post_id", "lat", "lng")
 
 
-def _analysed_posts(d: FeedData):
+def _tagged_posts(d: FeedData):
     def prepare(batch: DataFrame) -> DataFrame:
-        return d.analysed(admission.admitted_posts(flatten_posts(batch)))
+        return d.with_state_and_tags(admission.admitted_posts(flatten_posts(batch)))
     return prepare
 
 
-def _analysed_messages(d: FeedData):
+def _tagged_messages(d: FeedData):
     def prepare(batch: DataFrame) -> DataFrame:
-        return d.analysed(msg.admissible(msg.parse_messages(batch)))
+        return d.with_state_and_tags(msg.admissible(msg.parse_messages(batch)))
     return prepare
 
 
@@ -74,7 +74,7 @@ def _run_state_ranking(spark: SparkSession, data_dir: str, job: str, from_messag
     d = FeedData(spark, data_dir)
     folder = _folder(spark, job, data_dir)
     stream = _message_stream(spark, data_dir) if from_messages else _post_stream(spark, data_dir)
-    prepare = _analysed_messages(d) if from_messages else _analysed_posts(d)
+    prepare = _tagged_messages(d) if from_messages else _tagged_posts(d)
     q = jobs.start_state_ranking(stream, prepare, d.vocab, folder, f"{folder}/checkpoint",
                                  trigger=AVAILABLE_NOW)
     q.awaitTermination()

@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 
 from jobpulse.operators import admission, authors, clusters, learner, learning, terms, trend
 from jobpulse.plans.context import FeedData
-from jobpulse.session import input_fingerprint
+from jobpulse.session import input_fingerprint, materialize
 from jobpulse.sources import messages as msg
 from jobpulse.sources.vocabulary import export_vocabulary, vocabulary_terms as seed_terms
 
@@ -365,30 +365,32 @@ def message_points(parsed: DataFrame) -> DataFrame:
 
 # --- the learner over epochs ---------------------------------------------------------------
 
-def _timeline(d: FeedData, posts: DataFrame, job: str) -> DataFrame:
+def _timeline(d: FeedData, posts: DataFrame, job: str,
+              dictionary: DataFrame | None = None) -> DataFrame:
     sources = (input_fingerprint(d.spark, d.feed), input_fingerprint(d.spark, d.messages),
                input_fingerprint(d.spark, d.seed), input_fingerprint(d.spark, d.table("us_states")))
     folder = learner.run_folder(d.spark, job, sources, learner.DEFAULT_ORIGIN,
                                 learner.EPOCH_SECONDS, learning.MIN_SUPPORT, learning.RATIO)
-    return learner.learn_timeline(d.spark, posts, d.vocab, folder)
+    return learner.learn_timeline(d.spark, posts, d.vocab, folder, dictionary=dictionary)
 
 
 def vocabulary_learn(spark: SparkSession, data_dir: str) -> DataFrame:
     """The vocabulary grown epoch by epoch (20-second epochs) from admitted stored posts."""
     d = FeedData(spark, data_dir)
-    timeline = _timeline(d, d.admitted_terms, "vocabulary_learn")
+    timeline = _timeline(d, d.admitted_tagged, "vocabulary_learn", d.admitted_dictionary)
     return learner.timeline_vocabulary(d.vocab, timeline)
 
 
 def vocabulary_changes(spark: SparkSession, data_dir: str) -> DataFrame:
     """The learner's log of promotions with the counters behind each decision."""
     d = FeedData(spark, data_dir)
-    return learner.timeline_changes(_timeline(d, d.admitted_terms, "vocabulary_learn"))
+    return learner.timeline_changes(_timeline(d, d.admitted_tagged, "vocabulary_learn",
+                                              d.admitted_dictionary))
 
 
 def message_posts(d: FeedData) -> DataFrame:
-    """Admissible posts of the raw topic with state and terms."""
-    return d.analysed(msg.admissible(msg.parse_messages(d.messages)))
+    """Admissible posts of the raw topic with state and tags."""
+    return d.with_state_and_tags(msg.admissible(msg.parse_messages(d.messages)))
 
 
 def state_ranking_with_learning(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -396,8 +398,11 @@ def state_ranking_with_learning(spark: SparkSession, data_dir: str) -> DataFrame
     was when each post was written."""
     d = FeedData(spark, data_dir)
     posts = message_posts(d)
-    vocab = learner.timeline_vocabulary(d.vocab, _timeline(d, posts, "state_ranking_learning"))
-    occurrences = terms.explode_terms(posts, "event_time", "state")
-    counts = clusters.state_cluster_counts(clusters.term_clusters(occurrences, vocab))
-    grid = clusters.cluster_grid(clusters.seen_states(posts), vocab, counts)
-    return clusters.rank_clusters(grid).select("state", "cluster", "n", "rank")
+    dictionary = materialize(spark, terms.tag_stems(terms.tags_of(posts)))
+    timeline = _timeline(d, posts, "state_ranking_learning", dictionary)
+    per_cluster = learner.state_counts_with_learning(posts, dictionary, timeline, d.vocab)
+    found = per_cluster.groupBy("state").agg(
+        F.collect_list(F.struct("cluster", "n")).alias("found"))
+    vocab = learner.timeline_vocabulary(d.vocab, timeline)
+    return clusters.rank_clusters(clusters.found_grid(found, vocab)).select(
+        "state", "cluster", "n", "rank")

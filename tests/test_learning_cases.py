@@ -99,3 +99,42 @@ def test_many_epochs_match_simulation(spark, scratch):
     got = {r.term: (r.epoch, r.action, r.cluster) for r in timeline.collect()}
     assert got == simulate(posts, vocab, origin, 20)
     assert got
+
+
+def test_tag_inputs_equal_term_inputs(spark):
+    from conftest import data_dir
+    from jobpulse.plans.context import FeedData
+    from jobpulse.operators import terms
+
+    d = FeedData(spark, data_dir("sf0.01"))
+    origin = learner.DEFAULT_ORIGIN
+    # A low support makes many candidates, so the check covers more than the busiest terms.
+    dn_t, w_t = learner.learning_inputs(d.admitted_terms, d.vocab, origin, 3600, support=5)
+    dictionary = terms.tag_stems(terms.tags_of(d.admitted_tagged))
+    dn_g, w_g = learner.learning_inputs_by_tag(d.admitted_tagged, dictionary, d.vocab, origin,
+                                               3600, support=5)
+    assert sorted(dn_t.collect()) == sorted(dn_g.collect())
+    assert sorted(w_t.collect()) == sorted(w_g.collect())
+    assert dn_t.count() > 0 and w_t.count() > 0
+
+
+def test_learning_ranking_by_tag_equals_by_term(spark, scratch):
+    from conftest import data_dir
+    from jobpulse.operators import clusters, terms
+    from jobpulse.plans import table_jobs as tj
+    from jobpulse.plans.context import FeedData
+    from jobpulse.sources import messages as msg
+
+    folder = data_dir("sf0.01")
+    got = {(r.state, r.cluster): (r.n, r.rank)
+           for r in tj.state_ranking_with_learning(spark, folder).collect()}
+    d = FeedData(spark, folder)
+    posts = d.analysed(msg.admissible(msg.parse_messages(d.messages)))
+    timeline = learner.learn_timeline(spark, posts, d.vocab, scratch)
+    vocab = learner.timeline_vocabulary(d.vocab, timeline)
+    occ = terms.explode_terms(posts, "event_time", "state")
+    counts = clusters.state_cluster_counts(clusters.term_clusters(occ, vocab))
+    grid = clusters.cluster_grid(clusters.seen_states(posts), vocab, counts)
+    want = {(r.state, r.cluster): (r.n, r.rank) for r in clusters.rank_clusters(grid).collect()}
+    assert timeline.count() > 0
+    assert got == want

@@ -43,7 +43,7 @@ def test_state_ranking_and_trend_stream_equal_table(spark, scratch):
     glob = f"{land}/part-*/*.parquet"
 
     def analysed(batch):
-        return d.analysed(admission.admitted_posts(flatten_posts(batch)))
+        return d.with_state_and_tags(admission.admitted_posts(flatten_posts(batch)))
 
     def admitted(batch):
         return admission.admitted_posts(flatten_posts(batch))
@@ -128,7 +128,7 @@ def test_message_relay_and_board_equal_tables(spark, scratch):
     assert multiset(spark_rows(points)) == multiset(spark_rows(tj.job_map_points(spark, d.data_dir)))
 
     def analysed(batch):
-        return d.analysed(msg.admissible(msg.parse_messages(batch)))
+        return d.with_state_and_tags(msg.admissible(msg.parse_messages(batch)))
 
     folder = os.path.join(scratch, "board")
     jobs.start_state_ranking(message_file_stream(spark, glob, max_files=1), analysed, d.vocab,
