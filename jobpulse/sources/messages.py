@@ -73,9 +73,12 @@ def parse_messages(messages: DataFrame, extra: Iterable[str] = ()) -> DataFrame:
     ``event_time`` is ``timestamp_ms`` as epoch milliseconds when usable, else the arrival time.
     """
     ok, obj = message_is_object(F.col("value"))
+    # The parse sits in a one-row generator: filters on parsed fields (admission) can then not
+    # be pushed below it, which would copy the whole parse into the filter once per field.
+    parsed = F.inline(F.array(F.struct(ok.alias("_ok"), obj.alias("_obj"))))
     staged = messages.select("msg_offset", "arrival_time", *[c for c in extra
                                                              if c not in ("msg_offset", "arrival_time")],
-                             F.col("value").alias("_raw"), ok.alias("_ok"), obj.alias("_obj"))
+                             parsed)
     o = F.col("_obj")
 
     def keep(c: Column) -> Column:
