@@ -163,3 +163,40 @@ def test_windowed_counts_drop_late_rows(spark, scratch):
                                trigger=ONCE).awaitTermination()
     got = sorted((r.bucket_start.second, r.n) for r in spark.read.parquet(out).collect())
     assert got == [(0, 2), (5, 1), (30, 1)]
+
+
+def test_author_leaderboard_matches_plain_ranking(spark, scratch):
+    from collections import Counter
+    d = FeedData(spark, data_dir("sf0.001"))
+    land = os.path.join(scratch, "landing")
+    land_in_slices(spark, f"{d.data_dir}/feed_messages.parquet", land, "msg_offset", 3)
+    glob = f"{land}/part-*/*.parquet"
+
+    def admissible(batch):
+        return msg.admissible(msg.parse_messages(batch))
+
+    folder = os.path.join(scratch, "authors")
+    jobs.start_author_leaderboard(message_file_stream(spark, glob, max_files=1), admissible,
+                                  folder, os.path.join(scratch, "ck"),
+                                  trigger=ONCE).awaitTermination()
+    got = {(r.window_end, r.label, r.rank): (r.author, r.n, r.message)
+           for r in jobs.author_leaderboard_result(spark, folder).collect()}
+    posts = [(r.event_time, r.author) for r in admissible(d.messages).collect() if r.author]
+    step = dt.timedelta(seconds=5)
+    epoch = dt.datetime(1970, 1, 1)
+
+    def bucket_end(t):
+        return epoch + step * ((t - epoch) // step + 1)
+
+    want = {}
+    ends = {bucket_end(t) + step * j for t, _ in posts for j in range(12)}
+    for w in ends:
+        for label, length in (("batch", 5), ("minute", 60)):
+            counts = Counter(a for t, a in posts
+                             if w - dt.timedelta(seconds=length) <= t < w)
+            ranked = sorted(counts.items(), key=lambda x: (-x[1], x[0]))[:5]
+            title = ("Author counts this batch:" if label == "batch"
+                     else "Author counts (One minute rolling):")
+            for rank, (a, n) in enumerate(ranked, 1):
+                want[(w, label, rank)] = (a, n, f"{title}\tValue {a}\tCount {n}")
+    assert got == want
