@@ -200,3 +200,19 @@ def test_author_leaderboard_matches_plain_ranking(spark, scratch):
             for rank, (a, n) in enumerate(ranked, 1):
                 want[(w, label, rank)] = (a, n, f"{title}\tValue {a}\tCount {n}")
     assert got == want
+
+
+def test_daily_counts_replay_and_days(spark, scratch):
+    from jobpulse.streaming.sinks import DailyCounts
+    table = DailyCounts(spark, os.path.join(scratch, "daily"), "bucket_start", ["bucket_start"],
+                        jobs.BUCKET_COUNTS_SCHEMA)
+    day1 = dt.datetime(2025, 3, 10, 23, 59, 55)
+    day2 = dt.datetime(2025, 3, 11, 0, 0, 5)
+    inc = spark.createDataFrame([(day1, 2), (day2, 3)], jobs.BUCKET_COUNTS_SCHEMA)
+    late = spark.createDataFrame([(day1, 1)], jobs.BUCKET_COUNTS_SCHEMA)
+    table.add(0, inc)
+    table.add(1, late)
+    table.add(1, late)
+    assert table.days() == ["2025-03-10", "2025-03-11"]
+    assert sorted((r.bucket_start, r.n) for r in table.read().collect()) == [(day1, 3), (day2, 3)]
+    assert [(r.bucket_start, r.n) for r in table.read("2025-03-11").collect()] == [(day2, 3)]
