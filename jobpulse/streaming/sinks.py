@@ -146,3 +146,15 @@ class DailyCounts:
         if not paths:
             return self.spark.createDataFrame([], self.schema)
         return self.spark.read.schema(self.schema).parquet(*paths)
+
+
+def write_to_kafka(df: DataFrame, servers: str, topic: str, key: str = "msg_offset",
+                   value: str = "value") -> None:
+    """Write a batch's rows to a Kafka topic (the message value unchanged, keyed by ``key``).
+
+    Needs the Spark Kafka connector.  Called from ``foreachBatch``, it is at-least-once: a
+    replayed batch writes its rows again.
+    """
+    (df.select(F.col(key).cast("string").alias("key"), F.col(value).alias("value"))
+     .write.format("kafka").option("kafka.bootstrap.servers", servers)
+     .option("topic", topic).save())
