@@ -224,13 +224,32 @@ def learn_timeline(spark: SparkSession, posts: DataFrame, seed: DataFrame, state
         w.write.mode("overwrite").parquet(f"{inputs}/w")
     dn = spark.read.parquet(f"{inputs}/dn")
     w = spark.read.parquet(f"{inputs}/w")
+    return solve_timeline(spark, dn, w, seed, state_dir, support=support, ratio=ratio,
+                          max_passes=max_passes)
+
+
+def solve_timeline(spark: SparkSession, dn: DataFrame, w: DataFrame, seed: DataFrame,
+                   state_dir: str, initial: DataFrame | None = None,
+                   support: int = MIN_SUPPORT, ratio: float = RATIO,
+                   max_passes: int = 10_000) -> DataFrame:
+    """The promotion timeline for epoch-level inputs ``dn`` (t, e, dn) and ``w`` (t, u, e, w),
+    found as the fixpoint of :func:`_promotions`, starting from ``initial`` (a timeline that
+    is already right for earlier epochs) or from no promotions.  Passes are stored under
+    ``state_dir/pass=k`` and a rerun resumes from the last stored pass."""
     seed_pairs = seed.select("cluster", "term").distinct()
 
+    def exists(path: str) -> bool:
+        return committed(spark, path)
+
     done = 0
     while exists(f"{state_dir}/pass={done + 1}"):
         done += 1
-    timeline = (spark.read.parquet(f"{state_dir}/pass={done}") if done
-                else spark.createDataFrame([], TIMELINE_SCHEMA))
+    if done:
+        timeline = spark.read.parquet(f"{state_dir}/pass={done}")
+    elif initial is not None:
+        timeline = initial
+    else:
+        timeline = spark.createDataFrame([], TIMELINE_SCHEMA)
     if done >= 2 and _same(timeline, spark.read.parquet(f"{state_dir}/pass={done - 1}")):
         return timeline
     for k in range(done + 1, max_passes + 1):

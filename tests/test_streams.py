@@ -216,3 +216,28 @@ def test_daily_counts_replay_and_days(spark, scratch):
     assert table.days() == ["2025-03-10", "2025-03-11"]
     assert sorted((r.bucket_start, r.n) for r in table.read().collect()) == [(day1, 3), (day2, 3)]
     assert [(r.bucket_start, r.n) for r in table.read("2025-03-11").collect()] == [(day2, 3)]
+
+
+def test_learning_stream_equals_table(spark, scratch):
+    from jobpulse.operators import learner
+    from jobpulse.streaming import learning as stream_learning
+    d = FeedData(spark, data_dir("sf0.01"))
+    land = os.path.join(scratch, "landing")
+    land_in_slices(spark, f"{d.data_dir}/post_feed.parquet", land, "received_at", 3)
+    glob = f"{land}/part-*/*.parquet"
+
+    def tagged(batch):
+        return d.with_state_and_tags(admission.admitted_posts(flatten_posts(batch)))
+
+    folder = os.path.join(scratch, "learn")
+    q = stream_learning.start_vocabulary_learning(
+        post_feed_stream(spark, glob, max_files=1), tagged, d.vocab, folder,
+        os.path.join(scratch, "ck"), lateness_seconds=26 * 3600, trigger=ONCE)
+    q.awaitTermination()
+    mid = stream_learning.learned_timeline(spark, folder).count()
+    final = stream_learning.close_all_epochs(spark, folder, d.vocab)
+    want = learner.learn_timeline(spark, d.admitted_tagged, d.vocab,
+                                  os.path.join(scratch, "table"),
+                                  dictionary=d.admitted_dictionary)
+    assert multiset(spark_rows(final)) == multiset(spark_rows(want))
+    assert 0 < mid <= final.count()
