@@ -65,6 +65,8 @@ def test_state_ranking_and_trend_stream_equal_table(spark, scratch):
     got = spark_rows(jobs.trend_result(spark, tfolder))
     want = spark_rows(tj.trend_posterior(spark, d.data_dir))
     assert multiset(got) == multiset(want)
+    got = spark_rows(jobs.trailing_result(spark, tfolder))
+    assert multiset(got) == multiset(spark_rows(tj.trailing_counts(spark, d.data_dir)))
     logged = spark.read.json(os.path.join(scratch, "log"))
     assert logged.select("batch_id").distinct().count() == 4
     # No bucket is announced twice.
@@ -165,6 +167,22 @@ def test_windowed_counts_drop_late_rows(spark, scratch):
     assert got == [(0, 2), (5, 1), (30, 1)]
 
 
+def test_rolling_authors_stream_equals_table(spark, scratch):
+    d = FeedData(spark, data_dir("sf0.001"))
+    land = os.path.join(scratch, "landing")
+    land_in_slices(spark, f"{d.data_dir}/post_feed.parquet", land, "received_at", 3)
+    folder = os.path.join(scratch, "authors")
+
+    def admitted(batch):
+        return admission.admitted_posts(flatten_posts(batch))
+
+    jobs.start_author_leaderboard(post_feed_stream(spark, f"{land}/part-*/*.parquet",
+                                                   max_files=1), admitted, folder,
+                                  os.path.join(scratch, "ck"), trigger=ONCE).awaitTermination()
+    got = spark_rows(jobs.rolling_authors_result(spark, folder))
+    assert multiset(got) == multiset(spark_rows(tj.rolling_author_counts(spark, d.data_dir)))
+
+
 def test_author_leaderboard_matches_plain_ranking(spark, scratch):
     from collections import Counter
     d = FeedData(spark, data_dir("sf0.001"))
