@@ -85,7 +85,7 @@ def term_dictionary(spark: SparkSession, data_dir: str) -> DataFrame:
 def post_terms(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each post's ordered stemmed terms, stop terms dropped, one row per term."""
     d = FeedData(spark, data_dir)
-    dictionary = terms.tag_stems(terms.tags_of(d.tagged_posts))
+    dictionary = materialize(spark, terms.tag_stems(terms.tags_of(d.tagged_posts)))
     return (terms.stemmed_occurrences(d.tagged_posts, dictionary, terms.STOP_TERMS, "id",
                                       "received_at")
             .select("id", "received_at", "pos", "term"))
