@@ -60,23 +60,6 @@ def candidate_cooccurrence(posts: DataFrame, vocab: DataFrame) -> DataFrame:
             .agg(F.sum("nt").cast("bigint").alias("co")))
 
 
-def candidate_summary(posts: DataFrame, vocab: DataFrame) -> DataFrame:
-    """(t, cluster, n, co) in one aggregation over posts with ``terms``: rows with a null
-    cluster carry each unknown term's support n, the others its co-occurrence co.
-
-    Each distinct unknown term of a post is paired with a marker (for its own count) and with
-    the post's known occurrences; support and co-occurrence then share one shuffle.
-    """
-    lookup = broadcast_if_small(vocab.select(F.col("term").alias("u"), "cluster").distinct())
-    novel = novel_with_context(posts, vocab)
-    paired = novel.select("t", "nt", F.explode(F.concat(F.array(F.lit(None).cast("string")),
-                                                        F.col("terms"))).alias("u"))
-    matched = paired.join(lookup, "u", "left")
-    return matched.groupBy("t", "cluster").agg(
-        F.sum(F.when(F.col("u").isNull(), F.col("nt"))).cast("bigint").alias("n"),
-        F.sum(F.when(F.col("cluster").isNotNull(), F.col("nt"))).cast("bigint").alias("co"))
-
-
 def known_tag_list(dictionary: DataFrame, vocab: DataFrame, stop_terms) -> list[str]:
     """Tags whose stem is a vocabulary term or a stop term (a small, size-checked list)."""
     from jobpulse.operators.terms import MAX_TAG_SET, dictionary_facts
