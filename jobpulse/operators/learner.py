@@ -34,7 +34,7 @@ from pyspark.sql import functions as F
 from jobpulse.operators.joins import broadcast_if_small
 from jobpulse.operators.learning import MIN_SUPPORT, RATIO
 from jobpulse.operators.terms import explode_values
-from jobpulse.session import committed, work_dir
+from jobpulse.session import committed, materialize, work_dir
 
 DEFAULT_ORIGIN = dt.datetime(2025, 3, 10, tzinfo=dt.timezone.utc)
 EPOCH_SECONDS = 20
@@ -94,32 +94,36 @@ def learning_inputs_by_tag(posts: DataFrame, dictionary: DataFrame, seed: DataFr
     posts from producing all pairs of their tags.
     """
     stops = list(stop_terms)
+    spark = posts.sparkSession
     stems = F.broadcast(dictionary) if _fits(dictionary) else dictionary
     per_post = (posts.select(epoch_of(F.col("event_time"), origin, seconds).alias("e"), "tags",
                              F.explode_outer(F.array_distinct("tags")).alias("a"))
                 .where(F.col("a").isNotNull())
                 .withColumn("na", F.size("tags") - F.size(F.array_remove("tags", F.col("a")))))
     seed_terms = broadcast_if_small(seed.select(F.col("term").alias("t")).distinct())
-    per_tag = (per_post.groupBy("a", "e").agg(F.sum("na").cast("bigint").alias("dn"))
-               .join(stems.select(F.col("tag").alias("a"), F.col("term").alias("t")), "a"))
-    # Candidates: stems outside the seed and the stop terms; only those with enough support
-    # can ever be promoted.
-    novel = (per_tag.join(seed_terms, "t", "left_anti")
-             .withColumn("_stop", F.col("t").isin(stops)))
-    support_by_term = (novel.groupBy("t").agg(F.sum("dn").alias("support"),
-                                               F.max("_stop").alias("_stop"))
-                       .where((F.col("support") > support) & ~F.col("_stop")).select("t"))
-    promotable = broadcast_if_small(support_by_term)
-    dn = (novel.join(promotable, "t").groupBy("t", "e")
-          .agg(F.sum("dn").cast("bigint").alias("dn")))
-    candidate_tags = broadcast_if_small(
-        stems.select(F.col("tag").alias("a"), F.col("term").alias("t")).join(promotable, "t")
-        .select("a"))
+    # First pass over the posts: support per (candidate stem, epoch), stored once; it is far
+    # smaller than the posts and every later step reads it.
+    novel = materialize(spark, (
+        per_post.groupBy("a", "e").agg(F.sum("na").cast("bigint").alias("dn"))
+        .join(stems.select(F.col("tag").alias("a"), F.col("term").alias("t")), "a")
+        .join(seed_terms, "t", "left_anti")
+        .withColumn("_stop", F.col("t").isin(stops))
+        .groupBy("t", "e").agg(F.sum("dn").cast("bigint").alias("dn"),
+                               F.max("_stop").alias("_stop"))))
+    promotable = materialize(spark, (
+        novel.groupBy("t").agg(F.sum("dn").alias("support"), F.max("_stop").alias("_stop"))
+        .where((F.col("support") > support) & ~F.col("_stop")).select("t")))
+    promotable = broadcast_if_small(promotable)
+    dn = novel.join(promotable, "t").select("t", "e", "dn")
+    candidate_tags = broadcast_if_small(materialize(spark, (
+        dictionary.select(F.col("tag").alias("a"), F.col("term").alias("t"))
+        .join(promotable, "t").select("a"))))
     knowable_terms = (seed.select(F.col("term").alias("u"))
                       .unionByName(promotable.select(F.col("t").alias("u"))).distinct())
-    knowable_tags = broadcast_if_small(
-        stems.select(F.col("tag").alias("b"), F.col("term").alias("u")).join(knowable_terms, "u")
-        .select("b"))
+    knowable_tags = broadcast_if_small(materialize(spark, (
+        dictionary.select(F.col("tag").alias("b"), F.col("term").alias("u"))
+        .join(knowable_terms, "u").select("b"))))
+    # Second pass over the posts: products of a candidate's and a knowable term's occurrences.
     pairs = (per_post.join(candidate_tags, "a")
              .select("e", "a", "na", "tags", F.explode(F.array_distinct("tags")).alias("b"))
              .where(F.col("b") != F.col("a"))
@@ -146,37 +150,42 @@ def _first_promotion(support: int, ratio: float):
     def scan(pdf: pd.DataFrame) -> pd.DataFrame:
         term = pdf["t"].iat[0]
         dn = pdf.groupby("e")["dn"].sum().sort_index()
-        epochs = dn.index
-        n = np.cumsum(dn.to_numpy(dtype=object))
+        epochs = dn.index.to_numpy()
+        n = np.cumsum(dn.to_numpy(dtype=np.int64))
         co_rows = pdf[pdf["c"].notna()]
         if len(co_rows):
-            co = (co_rows.pivot_table(index="e", columns="c", values="dco", aggfunc="sum",
-                                      fill_value=0)
-                  .reindex(epochs, fill_value=0))
+            co = (co_rows.groupby(["e", "c"])["dco"].sum().unstack(fill_value=0)
+                  .reindex(dn.index, fill_value=0))
+            # Columns by name descending: argmax takes the first maximum, i.e. ties go to the
+            # greatest name.
             names = sorted(co.columns, reverse=True)
-            cum = np.cumsum(co[names].to_numpy(dtype=object), axis=0)
+            cum = np.cumsum(co[names].to_numpy(dtype=np.int64), axis=0)
             total = cum.sum(axis=1)
-            pick = np.array([int(np.argmax(np.array(row, dtype=float))) for row in cum])
+            pick = cum.argmax(axis=1)
             best_co = cum[np.arange(len(epochs)), pick]
-            best = [names[i] for i in pick]
         else:
-            total = np.zeros(len(epochs), dtype=object)
-            best_co = np.zeros(len(epochs), dtype=object)
-            best = [None] * len(epochs)
-        for i in range(len(epochs)):
-            if n[i] <= support:
-                continue
-            if total[i] * q < n[i] * p:
-                action, cluster = "new", term
-            elif best_co[i] * q > n[i] * p:
-                action, cluster = "merge", best[i]
-            else:
-                continue
-            return pd.DataFrame([{"term": term, "epoch": int(epochs[i]), "action": action,
-                                  "cluster": cluster, "n": int(n[i]), "total": int(total[i]),
-                                  "best_co": int(best_co[i])}])
-        return pd.DataFrame(columns=["term", "epoch", "action", "cluster", "n", "total",
-                                     "best_co"])
+            names, pick = [], np.zeros(len(epochs), dtype=np.int64)
+            total = np.zeros(len(epochs), dtype=np.int64)
+            best_co = np.zeros(len(epochs), dtype=np.int64)
+        if max(int(total.max(initial=0)) * q, int(n.max(initial=0)) * p) < 2 ** 62:
+            held = n <= support
+            new = ~held & (total * q < n * p)
+            merge = ~held & ~new & (best_co * q > n * p)
+        else:
+            big_n, big_t, big_b = n.astype(object), total.astype(object), best_co.astype(object)
+            held = np.array([x <= support for x in big_n])
+            new = ~held & np.array([a * q < b * p for a, b in zip(big_t, big_n)])
+            merge = ~held & ~new & np.array([a * q > b * p for a, b in zip(big_b, big_n)])
+        hits = np.flatnonzero(new | merge)
+        if len(hits) == 0:
+            return pd.DataFrame(columns=["term", "epoch", "action", "cluster", "n", "total",
+                                         "best_co"])
+        i = int(hits[0])
+        action = "new" if new[i] else "merge"
+        cluster = term if action == "new" else names[int(pick[i])]
+        return pd.DataFrame([{"term": term, "epoch": int(epochs[i]), "action": action,
+                              "cluster": cluster, "n": int(n[i]), "total": int(total[i]),
+                              "best_co": int(best_co[i])}])
 
     return scan
 
@@ -198,7 +207,13 @@ def _promotions(dn: DataFrame, w: DataFrame, seed: DataFrame, timeline: DataFram
 
 
 def _same(a: DataFrame, b: DataFrame) -> bool:
-    return a.exceptAll(b).isEmpty() and b.exceptAll(a).isEmpty()
+    """Whether two timelines hold the same rows, in one job: every row must occur as often in
+    ``a`` as in ``b``."""
+    cols = [F.col(c) for c in a.columns]
+    marked = (a.select(F.lit(1).alias("_s"), *cols)
+              .unionByName(b.select(F.lit(-1).alias("_s"), *cols)))
+    return marked.groupBy(*a.columns).agg(F.sum("_s").alias("_d")).where(
+        F.col("_d") != 0).isEmpty()
 
 
 def learn_timeline(spark: SparkSession, posts: DataFrame, seed: DataFrame, state_dir: str,
@@ -252,13 +267,19 @@ def solve_timeline(spark: SparkSession, dn: DataFrame, w: DataFrame, seed: DataF
         timeline = spark.createDataFrame([], TIMELINE_SCHEMA)
     if done >= 2 and _same(timeline, spark.read.parquet(f"{state_dir}/pass={done - 1}")):
         return timeline
-    for k in range(done + 1, max_passes + 1):
-        found = _promotions(dn, w, seed_pairs, timeline, support, ratio)
-        found.write.mode("overwrite").parquet(f"{state_dir}/pass={k}")
-        found = spark.read.parquet(f"{state_dir}/pass={k}")
-        if _same(found, timeline):
-            return found
-        timeline = found
+    # The epoch tables are read by every pass; they are kept in memory while the passes run.
+    dn, w = dn.persist(), w.persist()
+    try:
+        for k in range(done + 1, max_passes + 1):
+            found = _promotions(dn, w, seed_pairs, timeline, support, ratio)
+            found.write.mode("overwrite").parquet(f"{state_dir}/pass={k}")
+            found = spark.read.parquet(f"{state_dir}/pass={k}")
+            if _same(found, timeline):
+                return found
+            timeline = found
+    finally:
+        dn.unpersist()
+        w.unpersist()
     raise RuntimeError("vocabulary timeline did not converge")
 
 
@@ -279,9 +300,16 @@ def timeline_changes(timeline: DataFrame, origin: dt.datetime = DEFAULT_ORIGIN,
                            "action", "cluster", "n", "total", "best_co")
 
 
+# Version of the layout of stored job state; part of every state folder's name, so state
+# written in another layout is never read back.
+STATE_LAYOUT = 3
+
+
 def run_folder(spark: SparkSession, job: str, *key) -> str:
-    """A folder under the session's work folder, named by the job and its inputs."""
-    digest = hashlib.sha1(repr(key).encode()).hexdigest()[:16]
+    """A folder under the session's work folder, named by the job, the state layout and the
+    job's inputs (callers pass input fingerprints and parameters), so that a rerun on the same
+    inputs resumes and any other run starts afresh."""
+    digest = hashlib.sha1(repr((STATE_LAYOUT,) + key).encode()).hexdigest()[:16]
     return f"{work_dir(spark)}/{job}/{digest}"
 
 

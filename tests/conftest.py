@@ -25,7 +25,8 @@ def spark():
 
     session = build_session("local[4]", "jobpulse-tests",
                             {"spark.sql.shuffle.partitions": "8",
-                             "spark.driver.memory": "6g"})
+                             "spark.driver.memory": "6g",
+                             "spark.checkpoint.dir": tempfile.mkdtemp(prefix="jobpulse-ckpt-")})
     session.sparkContext.setLogLevel("ERROR")
     if not session.sparkContext.getCheckpointDir():
         session.sparkContext.setCheckpointDir(tempfile.mkdtemp(prefix="jobpulse-ckpt-"))
