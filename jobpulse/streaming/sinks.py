@@ -129,10 +129,12 @@ class DailyCounts:
 
     def add(self, batch_id: int, increments: DataFrame) -> None:
         day = F.date_format(F.col(self.time_col), "yyyy-MM-dd")
+        increments = increments.persist()
         touched = [r.d for r in increments.select(day.alias("d")).distinct().collect()]
         for d in touched:
             add_counts(self._day_table(d), batch_id, increments.where(day == d), self.keys,
                        self.schema)
+        increments.unpersist()
 
     def read(self, since=None) -> DataFrame:
         """The current counts, optionally only of days on or after ``since`` (a date string)."""
