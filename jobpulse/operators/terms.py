@@ -69,9 +69,10 @@ def explode_values(values, name: str):
     return F.explode_outer(values).alias(name), F.col(name).isNotNull()
 
 
-# Upper bound on the tags that stem to a stop term or to a vocabulary term; such tag sets are
-# brought to the driver to filter tag arrays, so their size is checked.
-MAX_TAG_SET = 1_000_000
+# Upper bound on the tags that stem to a stop term or to a vocabulary term.  Such tag sets
+# (a few variants per stem) are brought to the driver and become literals that filter tag
+# arrays, so their size is checked.
+MAX_TAG_SET = 100_000
 
 
 def tag_stems(tags: DataFrame) -> DataFrame:
