@@ -6,7 +6,7 @@ import os
 from pyspark.sql import functions as F
 
 from conftest import data_dir, multiset, spark_rows
-from jobpulse.operators import admission, clusters, trend
+from jobpulse.operators import admission, clusters
 from jobpulse.plans import table_jobs as tj
 from jobpulse.plans.context import FeedData
 from jobpulse.sources import messages as msg
