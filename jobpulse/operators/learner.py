@@ -110,19 +110,19 @@ def learning_inputs_by_tag(posts: DataFrame, dictionary: DataFrame, seed: DataFr
         .withColumn("_stop", F.col("t").isin(stops))
         .groupBy("t", "e").agg(F.sum("dn").cast("bigint").alias("dn"),
                                F.max("_stop").alias("_stop"))))
-    promotable = materialize(spark, (
+    # The sets below derive from stored small tables, so they are cheap to recompute.
+    promotable = broadcast_if_small(
         novel.groupBy("t").agg(F.sum("dn").alias("support"), F.max("_stop").alias("_stop"))
-        .where((F.col("support") > support) & ~F.col("_stop")).select("t")))
-    promotable = broadcast_if_small(promotable)
+        .where((F.col("support") > support) & ~F.col("_stop")).select("t"))
     dn = novel.join(promotable, "t").select("t", "e", "dn")
-    candidate_tags = broadcast_if_small(materialize(spark, (
+    candidate_tags = broadcast_if_small(
         dictionary.select(F.col("tag").alias("a"), F.col("term").alias("t"))
-        .join(promotable, "t").select("a"))))
+        .join(promotable, "t").select("a"))
     knowable_terms = (seed.select(F.col("term").alias("u"))
                       .unionByName(promotable.select(F.col("t").alias("u"))).distinct())
-    knowable_tags = broadcast_if_small(materialize(spark, (
+    knowable_tags = broadcast_if_small(
         dictionary.select(F.col("tag").alias("b"), F.col("term").alias("u"))
-        .join(knowable_terms, "u").select("b"))))
+        .join(knowable_terms, "u").select("b"))
     # Second pass over the posts: products of a candidate's and a knowable term's occurrences.
     pairs = (per_post.join(candidate_tags, "a")
              .select("e", "a", "na", "tags", F.explode(F.array_distinct("tags")).alias("b"))
