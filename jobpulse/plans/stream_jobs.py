@@ -15,7 +15,7 @@ from jobpulse.operators import admission, learner
 from jobpulse.plans.context import FeedData
 from jobpulse.plans.table_jobs import message_points
 from jobpulse.sources import messages as msg
-from jobpulse.session import input_fingerprint
+from jobpulse.session import files_fingerprint
 from jobpulse.sources import tables
 from jobpulse.sources.feed import flatten_posts
 from jobpulse.streaming import jobs
@@ -28,7 +28,7 @@ def _folder(spark: SparkSession, job: str, data_dir: str) -> str:
     """State and checkpoint folder of a job over ``data_dir``: keyed by the landed files
     (paths, sizes, modification times) and the vocabulary tables, so that rerunning on the
     same files resumes and changed input starts afresh."""
-    files = tuple(input_fingerprint(spark, spark.read.parquet(landed_files(data_dir, t)))
+    files = tuple(files_fingerprint(spark, landed_files(data_dir, t))
                   for t in (tables.POST_FEED, tables.FEED_MESSAGES, tables.VOCAB_SEED,
                             tables.US_STATES))
     return learner.run_folder(spark, job, data_dir, files)

@@ -80,3 +80,13 @@ def materialize(spark: SparkSession, df):
     path = f"{root}/materialized/{uuid.uuid4().hex}"
     df.write.parquet(path)
     return spark.read.parquet(path)
+
+
+def files_fingerprint(spark: SparkSession, pattern: str) -> tuple:
+    """(path, size, modification time) of the files matching a glob ``pattern``, from one
+    file-system listing (no data or footers are read)."""
+    hadoop = spark.sparkContext._jvm.org.apache.hadoop.fs
+    path = hadoop.Path(pattern)
+    fs = path.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+    found = fs.globStatus(path) or []
+    return tuple(sorted((str(s.getPath()), s.getLen(), s.getModificationTime()) for s in found))
