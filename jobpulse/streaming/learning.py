@@ -27,6 +27,7 @@ from jobpulse.operators.learning import MIN_SUPPORT, RATIO
 from jobpulse.operators.terms import STOP_TERMS, tag_stems, tags_of
 from jobpulse.streaming.sinks import VersionedTable
 
+STATE_TAG_SCHEMA = "state string, tag string, e bigint, c bigint"
 DN_SCHEMA = "t string, e bigint, dn bigint"
 W_SCHEMA = "t string, u string, e bigint, w bigint"
 PROGRESS_SCHEMA = "max_micros bigint, closed bigint"
@@ -80,10 +81,14 @@ def start_vocabulary_learning(stream: DataFrame, prepare, seed: DataFrame, folde
                               checkpoint: str, origin: dt.datetime = DEFAULT_ORIGIN,
                               seconds: int = EPOCH_SECONDS, lateness_seconds: int = 3600,
                               support: int = MIN_SUPPORT, ratio: float = RATIO,
-                              trigger: dict | None = None) -> StreamingQuery:
+                              trigger: dict | None = None, count_states: bool = False,
+                              publisher=None) -> StreamingQuery:
     """Learn the vocabulary from a stream of posts; ``prepare`` gives ``event_time`` and
-    ``tags``; ``seed`` is (cluster, term[, valid_from]).  Vocabulary versions are written to
-    ``folder/vocabulary/v=<batch id>`` whenever epochs close."""
+    ``tags`` (and ``state`` with ``count_states``); ``seed`` is (cluster, term[, valid_from]).
+    Vocabulary versions are written to ``folder/vocabulary/v=<batch id>`` whenever epochs
+    close.  With ``count_states``, the posts of newly closed epochs are also counted per state
+    and category with the vocabulary valid when they were written, added to the stored
+    cumulative counts, and every seen state's ranking is published."""
     spark = stream.sparkSession
     progress = VersionedTable(spark, f"{folder}/progress")
     seed_pairs = seed.select("cluster", "term").distinct().persist()
@@ -99,6 +104,13 @@ def start_vocabulary_learning(stream: DataFrame, prepare, seed: DataFrame, folde
             dn, w = dn.where(F.col("e") > closed_before), w.where(F.col("e") > closed_before)
         dn.write.mode("overwrite").parquet(f"{folder}/staged/dn/batch_id={batch_id}")
         w.write.mode("overwrite").parquet(f"{folder}/staged/w/batch_id={batch_id}")
+        if count_states:
+            per_tag = (posts.select("state", epoch_of(F.col("event_time"), origin, seconds)
+                                    .alias("e"), F.explode_outer("tags").alias("tag"))
+                       .groupBy("state", "tag", "e").agg(F.count(F.lit(1)).alias("c")))
+            if closed_before is not None:
+                per_tag = per_tag.where(F.col("e") > closed_before)
+            per_tag.write.mode("overwrite").parquet(f"{folder}/staged/state/batch_id={batch_id}")
         seen = posts.agg(F.max(F.unix_micros("event_time")).alias("m")).first().m
         posts.unpersist()
         latest = max([x for x in (seen, before.max_micros if before else None) if x is not None],
@@ -112,6 +124,8 @@ def start_vocabulary_learning(stream: DataFrame, prepare, seed: DataFrame, folde
         if closed is not None and closed != closed_before:
             _close(spark, folder, seed, seed_pairs, closed, batch_id, origin, seconds, support,
                    ratio)
+            if count_states:
+                _count_closed(spark, folder, seed, closed_before, closed, batch_id, publisher)
         progress.write(spark.createDataFrame([(latest, closed)], PROGRESS_SCHEMA), batch_id)
 
     return (stream.writeStream.foreachBatch(handle).option("checkpointLocation", checkpoint)
@@ -129,9 +143,54 @@ def _close(spark, folder, seed, seed_pairs, closed, batch_id, origin, seconds, s
                        batch_id)
 
 
+def _count_closed(spark, folder, seed, closed_before, closed, batch_id, publisher=None):
+    """Add the per-state category counts of epochs (closed_before, closed] to the stored
+    cumulative counts, each occurrence with the vocabulary valid in its epoch."""
+    from jobpulse.operators import clusters
+    from jobpulse.streaming.jobs import RANKING_CHANNEL, STATE_COUNTS_SCHEMA
+    from jobpulse.streaming.sinks import add_counts, publish
+    staged = (spark.read.schema(STATE_TAG_SCHEMA + ", batch_id bigint")
+              .parquet(f"{folder}/staged/state")
+              .where((F.col("batch_id") <= batch_id) & (F.col("e") <= closed)))
+    if closed_before is not None:
+        staged = staged.where(F.col("e") > closed_before)
+    per_tag = staged.groupBy("state", "tag", "e").agg(F.sum("c").cast("bigint").alias("c"))
+    stems = F.broadcast(tag_stems(per_tag.where(F.col("tag").isNotNull())))
+    keyed = per_tag.join(stems, "tag", "left").select(
+        "state", "e", "c", F.when(~F.col("term").isin(list(STOP_TERMS)), F.col("term"))
+        .alias("term"))
+    timeline = learned_timeline(spark, folder)
+    members = broadcast_if_small(
+        seed.select("term", "cluster", F.lit(-(2 ** 62)).cast("bigint").alias("since"))
+        .unionByName(timeline.select("term", "cluster", F.col("epoch").alias("since"))))
+    matched = keyed.join(members, (keyed.term == members.term) & (members.since < keyed.e),
+                         "left").select("state", "cluster", "c")
+    per_cluster = matched.groupBy("state", "cluster").agg(F.sum("c").cast("bigint").alias("n"))
+    found = per_cluster.groupBy("state").agg(F.collect_list(F.struct("cluster", "n")).alias("found"))
+    vocab = timeline_vocabulary(_with_valid_from(seed), timeline)
+    increments = clusters.found_grid(found, vocab)
+    table = VersionedTable(spark, f"{folder}/state_counts")
+    merged = add_counts(table, batch_id, increments, ["state", "cluster"], STATE_COUNTS_SCHEMA)
+    publish(clusters.ranking_messages(clusters.rank_clusters(merged)), "message",
+            RANKING_CHANNEL, publisher, batch_id)
+
+
+def learned_state_ranking(spark: SparkSession, folder: str, seed: DataFrame) -> DataFrame:
+    """The per-state ranking over the stored cumulative counts of closed epochs, with every
+    category of the newest vocabulary."""
+    from jobpulse.operators import clusters
+    from jobpulse.streaming.jobs import STATE_COUNTS_SCHEMA
+    counts = VersionedTable(spark, f"{folder}/state_counts").read_latest(STATE_COUNTS_SCHEMA)
+    vocab = timeline_vocabulary(_with_valid_from(seed), learned_timeline(spark, folder))
+    found = counts.groupBy("state").agg(F.collect_list(F.struct("cluster", "n")).alias("found"))
+    return clusters.rank_clusters(clusters.found_grid(found, vocab)).select(
+        "state", "cluster", "n", "rank")
+
+
 def close_all_epochs(spark: SparkSession, folder: str, seed: DataFrame,
                      origin: dt.datetime = DEFAULT_ORIGIN, seconds: int = EPOCH_SECONDS,
-                     support: int = MIN_SUPPORT, ratio: float = RATIO) -> DataFrame:
+                     support: int = MIN_SUPPORT, ratio: float = RATIO,
+                     count_states: bool = False) -> DataFrame:
     """Close every staged epoch, as at the end of a replay or backfill, and return the final
     timeline.  It is stored as the version after the newest one, so the stream's state stays
     consistent if it resumes later."""
@@ -146,6 +205,8 @@ def close_all_epochs(spark: SparkSession, folder: str, seed: DataFrame,
         return learned_timeline(spark, folder)
     seed_pairs = seed.select("cluster", "term").distinct()
     _close(spark, folder, seed, seed_pairs, top, last + 1, origin, seconds, support, ratio)
+    if count_states:
+        _count_closed(spark, folder, seed, state.closed, top, last + 1)
     progress.write(spark.createDataFrame([(state.max_micros, top)], PROGRESS_SCHEMA), last + 1)
     return learned_timeline(spark, folder)
 

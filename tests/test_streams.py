@@ -259,3 +259,24 @@ def test_learning_stream_equals_table(spark, scratch):
                                   dictionary=d.admitted_dictionary)
     assert multiset(spark_rows(final)) == multiset(spark_rows(want))
     assert 0 < mid <= final.count()
+
+
+def test_learning_state_counts_stream_equals_table(spark, scratch):
+    from jobpulse.streaming import learning as stream_learning
+    d = FeedData(spark, data_dir("sf0.01"))
+    land = os.path.join(scratch, "landing")
+    land_in_slices(spark, f"{d.data_dir}/feed_messages.parquet", land, "msg_offset", 3)
+    glob = f"{land}/part-*/*.parquet"
+
+    def tagged(batch):
+        return d.with_state_and_tags(msg.admissible(msg.parse_messages(batch)))
+
+    folder = os.path.join(scratch, "learn")
+    stream_learning.start_vocabulary_learning(
+        message_file_stream(spark, glob, max_files=1), tagged, d.vocab, folder,
+        os.path.join(scratch, "ck"), lateness_seconds=26 * 3600, trigger=ONCE,
+        count_states=True).awaitTermination()
+    stream_learning.close_all_epochs(spark, folder, d.vocab, count_states=True)
+    got = stream_learning.learned_state_ranking(spark, folder, d.vocab)
+    want = tj.state_ranking_with_learning(spark, d.data_dir)
+    assert multiset(spark_rows(got)) == multiset(spark_rows(want))
