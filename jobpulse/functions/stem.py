@@ -2,8 +2,8 @@
 
 Hashtags are folded onto stems so that ``#Nursing``, ``#nurse`` and ``#Nurses`` meet the same
 category term.  The whole algorithm is written with built-in functions, so it runs inside the
-JVM on every executor, needs no Python worker and can be applied per occurrence without a
-shuffle or a join against a stem table.
+JVM on every executor and needs no Python worker.  It costs tens of microseconds per word, so
+jobs apply it to the distinct tags of their input and join the stems back.
 
 Each step binds its input once with :func:`_let` (a one-element ``transform``); without that,
 Catalyst would inline the growing word expression into every use of it and the plan would grow

@@ -1,7 +1,9 @@
 """From post text to states, hashtags and stemmed category terms.
 
-All steps are column expressions on the post row (arrays and regexes), so they run where the
-posts are, with no shuffle; stems are computed per occurrence by the JVM stemmer.
+States and hashtags are column expressions on the post row, so they run where the posts are,
+with no shuffle.  Stems are computed once per distinct tag (:func:`tag_stems`) and joined to
+occurrences or to aggregates; :func:`with_terms` stems every element of a post's tag array and
+is meant for small inputs and for outputs that hold whole stemmed term lists.
 """
 
 from __future__ import annotations
