@@ -145,6 +145,26 @@ def term_dictionary(posts_with_tags: DataFrame) -> DataFrame:
     return counts.select("tag", stem(F.col("tag")).alias("term"), "n")
 
 
+def stemmed_contexts(posts_with_tags: DataFrame, dictionary: DataFrame, *keep: str,
+                     stop_terms: Iterable[str] = STOP_TERMS, skip: str = "job") -> DataFrame:
+    """One row per term occurrence other than ``skip``, beside the post's whole term list,
+    stemming only through the distinct-tag ``dictionary``.
+
+    Occurrences get their stems from the dictionary join and are regrouped per post (a
+    row id assigned right after the scan) to rebuild each post's ordered term list; that one
+    shuffle of a post's occurrences costs far less than stemming every occurrence.
+    """
+    stemmed = stemmed_occurrences(
+        posts_with_tags.withColumn("_row", F.monotonically_increasing_id()), dictionary,
+        stop_terms, "_row", *keep)
+    ordered = F.array_sort(F.collect_list(F.struct("pos", "term")))
+    contexts = (stemmed.groupBy("_row", *keep).agg(ordered.alias("_ctx"))
+                .select(*keep, F.transform("_ctx", lambda x: x["term"]).alias("context")))
+    term, present = explode_values(F.col("context"), "term")
+    return (contexts.select(*keep, term, "context")
+            .where(present & (F.col("term") != skip)))
+
+
 def term_contexts(posts_with_terms: DataFrame, *keep: str, skip: str = "job") -> DataFrame:
     """One row per term occurrence other than ``skip``, beside the post's whole term list."""
     term, present = explode_values(F.col("terms"), "term")

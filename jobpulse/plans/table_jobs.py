@@ -94,7 +94,7 @@ def post_terms(spark: SparkSession, data_dir: str) -> DataFrame:
 def term_contexts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each term of an admitted post beside the post's whole term list."""
     d = FeedData(spark, data_dir)
-    return terms.term_contexts(terms.with_terms(d.admitted, d.codes), "id", "received_at")
+    return terms.stemmed_contexts(d.admitted_tagged, d.admitted_dictionary, "id", "received_at")
 
 
 # --- categories per state ------------------------------------------------------------------
