@@ -124,7 +124,8 @@ def result_log(spark: SparkSession, data_dir: str) -> DataFrame:
     """The trend job's published lines as logged, one folder per micro-batch."""
     stream_trend(spark, data_dir)
     folder = _folder(spark, "stream_trend", data_dir)
-    return spark.read.json(f"{folder}/log").select("batch_id", "bucket_start", "message")
+    logged = spark.read.schema("bucket_start timestamp, message string, batch_id bigint")
+    return logged.json(f"{folder}/log").select("batch_id", "bucket_start", "message")
 
 
 def posting_trend_board(spark: SparkSession, data_dir: str) -> DataFrame:
