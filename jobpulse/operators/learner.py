@@ -9,9 +9,10 @@ the previous epoch's vocabulary.  Here the whole history is processed at once:
    total support exceeds the threshold can ever be promoted, so only they are tracked; the
    rest never change the vocabulary.
 2. Given a promotion timeline (which term joins which cluster after which epoch), each
-   candidate's counters are cumulative sums over its epochs, and its first promotion epoch is
-   found by one ordered scan per term (``applyInPandas``, grouped by term; a group holds one
-   row per epoch and cluster in which the term occurs, independent of data volume).
+   candidate's counters are running sums over its epochs (window functions partitioned by
+   term; a partition holds one row per epoch and cluster in which the term occurs, independent
+   of data volume), and its first promotion epoch is the first at which the rule does not
+   hold it.
 3. The timeline found is fed back in until it no longer changes.  A decision at epoch e only
    depends on promotions before e, so the fixpoint is unique, equals the epoch-by-epoch
    result, and each pass fixes at least the earliest remaining disagreement.
@@ -24,15 +25,12 @@ from __future__ import annotations
 
 import datetime as dt
 import hashlib
-from fractions import Fraction
 
-import numpy as np
-import pandas as pd
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from jobpulse.operators.joins import broadcast_if_small
-from jobpulse.operators.learning import MIN_SUPPORT, RATIO
+from jobpulse.operators.learning import MIN_SUPPORT, RATIO, decide
 from jobpulse.operators.terms import explode_values
 from jobpulse.session import committed, materialize, work_dir
 
@@ -143,56 +141,16 @@ def _fits(dictionary: DataFrame) -> bool:
     return dictionary.limit(MAX_BROADCAST_ROWS + 1).count() <= MAX_BROADCAST_ROWS
 
 
-def _first_promotion(support: int, ratio: float):
-    frac = Fraction(str(ratio)).limit_denominator(10 ** 9)
-    p, q = frac.numerator, frac.denominator
-
-    def scan(pdf: pd.DataFrame) -> pd.DataFrame:
-        term = pdf["t"].iat[0]
-        dn = pdf.groupby("e")["dn"].sum().sort_index()
-        epochs = dn.index.to_numpy()
-        n = np.cumsum(dn.to_numpy(dtype=np.int64))
-        co_rows = pdf[pdf["c"].notna()]
-        if len(co_rows):
-            co = (co_rows.groupby(["e", "c"])["dco"].sum().unstack(fill_value=0)
-                  .reindex(dn.index, fill_value=0))
-            # Columns by name descending: argmax takes the first maximum, i.e. ties go to the
-            # greatest name.
-            names = sorted(co.columns, reverse=True)
-            cum = np.cumsum(co[names].to_numpy(dtype=np.int64), axis=0)
-            total = cum.sum(axis=1)
-            pick = cum.argmax(axis=1)
-            best_co = cum[np.arange(len(epochs)), pick]
-        else:
-            names, pick = [], np.zeros(len(epochs), dtype=np.int64)
-            total = np.zeros(len(epochs), dtype=np.int64)
-            best_co = np.zeros(len(epochs), dtype=np.int64)
-        if max(int(total.max(initial=0)) * q, int(n.max(initial=0)) * p) < 2 ** 62:
-            held = n <= support
-            new = ~held & (total * q < n * p)
-            merge = ~held & ~new & (best_co * q > n * p)
-        else:
-            big_n, big_t, big_b = n.astype(object), total.astype(object), best_co.astype(object)
-            held = np.array([x <= support for x in big_n])
-            new = ~held & np.array([a * q < b * p for a, b in zip(big_t, big_n)])
-            merge = ~held & ~new & np.array([a * q > b * p for a, b in zip(big_b, big_n)])
-        hits = np.flatnonzero(new | merge)
-        if len(hits) == 0:
-            return pd.DataFrame(columns=["term", "epoch", "action", "cluster", "n", "total",
-                                         "best_co"])
-        i = int(hits[0])
-        action = "new" if new[i] else "merge"
-        cluster = term if action == "new" else names[int(pick[i])]
-        return pd.DataFrame([{"term": term, "epoch": int(epochs[i]), "action": action,
-                              "cluster": cluster, "n": int(n[i]), "total": int(total[i]),
-                              "best_co": int(best_co[i])}])
-
-    return scan
-
-
 def _promotions(dn: DataFrame, w: DataFrame, seed: DataFrame, timeline: DataFrame,
                 support: int, ratio: float) -> DataFrame:
-    """Each candidate's first promotion, given who is known in which epoch (``timeline``)."""
+    """Each candidate's first promotion, given who is known in which epoch (``timeline``).
+
+    Running totals are window sums per term (support) and per (term, cluster)
+    (co-occurrence) over the epochs in which the term occurs; at each such epoch the rule is
+    applied to the totals so far, and the first epoch whose action is not hold wins.  Every
+    window is partitioned by term, so a group grows with the number of epochs, not with the
+    data.
+    """
     members = (seed.select(F.col("term").alias("u"), F.col("cluster").alias("c"),
                            F.lit(_ALWAYS).cast("bigint").alias("since"))
                .unionByName(timeline.select(F.col("term").alias("u"), F.col("cluster").alias("c"),
@@ -200,10 +158,32 @@ def _promotions(dn: DataFrame, w: DataFrame, seed: DataFrame, timeline: DataFram
     dco = (w.join(broadcast_if_small(members), "u")
            .where(F.col("since") < F.col("e"))
            .groupBy("t", "e", "c").agg(F.sum("w").cast("bigint").alias("dco")))
-    rows = (dn.select("t", "e", F.lit(None).cast("string").alias("c"), "dn",
-                      F.lit(0).cast("bigint").alias("dco"))
-            .unionByName(dco.select("t", "e", "c", F.lit(0).cast("bigint").alias("dn"), "dco")))
-    return rows.groupBy("t").applyInPandas(_first_promotion(support, ratio), TIMELINE_SCHEMA)
+    upto = Window.unboundedPreceding
+    by_term = Window.partitionBy("t").orderBy("e").rowsBetween(upto, Window.currentRow)
+    support_so_far = dn.select("t", "e", F.sum("dn").over(by_term).alias("n"))
+    # Every (term, epoch) with every cluster the term has met by then, so that a cluster's
+    # running co-occurrence is carried to the epochs in which it got no increment.
+    first_met = dco.groupBy("t", "c").agg(F.min("e").alias("since_e"))
+    grid = (support_so_far.join(first_met, "t")
+            .where(F.col("since_e") <= F.col("e"))
+            .join(dco, ["t", "e", "c"], "left"))
+    by_pair = Window.partitionBy("t", "c").orderBy("e").rowsBetween(upto, Window.currentRow)
+    running = grid.withColumn("co", F.sum(F.coalesce("dco", F.lit(0))).over(by_pair))
+    per_epoch = (running.groupBy("t", "e").agg(
+        F.sum("co").cast("bigint").alias("total"),
+        F.max(F.struct("co", "c")).alias("_best")))
+    scored = (support_so_far.join(per_epoch, ["t", "e"], "left")
+              .select("t", "e", "n", F.coalesce("total", F.lit(0)).cast("bigint").alias("total"),
+                      F.col("_best.c").alias("best"),
+                      F.coalesce(F.col("_best.co"), F.lit(0)).cast("bigint").alias("best_co")))
+    action = decide(F.col("n"), F.col("total"), F.col("best_co"), support, ratio)
+    decided = scored.withColumn("action", action).where(F.col("action") != "hold")
+    first = Window.partitionBy("t").orderBy("e")
+    return (decided.withColumn("_k", F.row_number().over(first)).where(F.col("_k") == 1)
+            .select(F.col("t").alias("term"), F.col("e").alias("epoch"), "action",
+                    F.when(F.col("action") == "new", F.col("t")).otherwise(F.col("best"))
+                    .alias("cluster"),
+                    F.col("n").cast("bigint").alias("n"), "total", "best_co"))
 
 
 def _same(a: DataFrame, b: DataFrame) -> bool:
