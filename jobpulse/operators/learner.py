@@ -145,11 +145,10 @@ def _promotions(dn: DataFrame, w: DataFrame, seed: DataFrame, timeline: DataFram
                 support: int, ratio: float) -> DataFrame:
     """Each candidate's first promotion, given who is known in which epoch (``timeline``).
 
-    Running totals are window sums per term (support) and per (term, cluster)
-    (co-occurrence) over the epochs in which the term occurs; at each such epoch the rule is
-    applied to the totals so far, and the first epoch whose action is not hold wins.  Every
-    window is partitioned by term, so a group grows with the number of epochs, not with the
-    data.
+    Running totals are window sums per (term, cluster) and per term over the epochs in which
+    the term occurs; at each such epoch the rule is applied to the totals so far, and the
+    first epoch whose action is not hold wins.  Every window is partitioned by term, so a
+    group grows with the number of epochs, not with the data.
     """
     members = (seed.select(F.col("term").alias("u"), F.col("cluster").alias("c"),
                            F.lit(_ALWAYS).cast("bigint").alias("since"))
@@ -159,21 +158,23 @@ def _promotions(dn: DataFrame, w: DataFrame, seed: DataFrame, timeline: DataFram
            .where(F.col("since") < F.col("e"))
            .groupBy("t", "e", "c").agg(F.sum("w").cast("bigint").alias("dco")))
     upto = Window.unboundedPreceding
-    by_term = Window.partitionBy("t").orderBy("e").rowsBetween(upto, Window.currentRow)
-    support_so_far = dn.select("t", "e", F.sum("dn").over(by_term).alias("n"))
-    # Every (term, epoch) with every cluster the term has met by then, so that a cluster's
-    # running co-occurrence is carried to the epochs in which it got no increment.
-    first_met = dco.groupBy("t", "c").agg(F.min("e").alias("since_e"))
-    grid = (support_so_far.join(first_met, "t")
-            .where(F.col("since_e") <= F.col("e"))
-            .join(dco, ["t", "e", "c"], "left"))
     by_pair = Window.partitionBy("t", "c").orderBy("e").rowsBetween(upto, Window.currentRow)
-    running = grid.withColumn("co", F.sum(F.coalesce("dco", F.lit(0))).over(by_pair))
-    per_epoch = (running.groupBy("t", "e").agg(
-        F.sum("co").cast("bigint").alias("total"),
-        F.max(F.struct("co", "c")).alias("_best")))
-    scored = (support_so_far.join(per_epoch, ["t", "e"], "left")
-              .select("t", "e", "n", F.coalesce("total", F.lit(0)).cast("bigint").alias("total"),
+    pair_rows = dco.select("t", "e", "c", F.lit(0).cast("bigint").alias("dn"), "dco",
+                           F.sum("dco").over(by_pair).alias("co"))
+    term_rows = dn.select("t", "e", F.lit(None).cast("string").alias("c"), "dn",
+                          F.lit(0).cast("bigint").alias("dco"),
+                          F.lit(None).cast("bigint").alias("co"))
+    # Running totals per term up to and including each epoch.  A cluster's running
+    # co-occurrence only grows, so the largest (co, cluster) seen so far is the best cluster
+    # now (ties: greatest name), and the total is the running sum of all increments.
+    by_term = Window.partitionBy("t").orderBy("e").rangeBetween(upto, Window.currentRow)
+    scored = (pair_rows.unionByName(term_rows)
+              .select("t", "e", "c",
+                      F.sum("dn").over(by_term).alias("n"),
+                      F.sum("dco").over(by_term).alias("total"),
+                      F.max(F.struct("co", "c")).over(by_term).alias("_best"))
+              .where(F.col("c").isNull())
+              .select("t", "e", "n", F.col("total").cast("bigint").alias("total"),
                       F.col("_best.c").alias("best"),
                       F.coalesce(F.col("_best.co"), F.lit(0)).cast("bigint").alias("best_co")))
     action = decide(F.col("n"), F.col("total"), F.col("best_co"), support, ratio)
