@@ -7,7 +7,7 @@ import uuid
 from pyspark.sql import SparkSession
 
 # Settings the jobs rely on: UTC event time, adaptive execution (runtime partition coalescing
-# and skew-join splitting) and Arrow for the few pandas hand-offs.
+# and skew-join splitting) and Arrow for Python hand-offs such as channel publishing.
 DEFAULT_CONF = {
     "spark.sql.session.timeZone": "UTC",
     "spark.sql.adaptive.enabled": "true",
