@@ -165,3 +165,22 @@ def windowed_counts_with_watermark(spark: SparkSession, data_dir: str) -> DataFr
                                    trigger=AVAILABLE_NOW)
     q.awaitTermination()
     return spark.read.parquet(f"{folder}/out")
+
+
+def vocabulary_learn_stream(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The vocabulary learned from the post stream: epochs close as the watermark passes them
+    (lateness of 26 hours, so no post of the feed is too late), and the remaining epochs are
+    closed once all landed files are read.  Ends with the same vocabulary as the table job."""
+    from jobpulse.streaming import learning as stream_learning
+    d = FeedData(spark, data_dir)
+    folder = _folder(spark, "vocabulary_learn_stream", data_dir)
+
+    def prepare(batch: DataFrame) -> DataFrame:
+        return d.with_state_and_tags(admission.admitted_posts(flatten_posts(batch)))
+
+    q = stream_learning.start_vocabulary_learning(
+        _post_stream(spark, data_dir), prepare, d.vocab, folder, f"{folder}/checkpoint",
+        lateness_seconds=26 * 3600, trigger=AVAILABLE_NOW)
+    q.awaitTermination()
+    timeline = stream_learning.close_all_epochs(spark, folder, d.vocab)
+    return learner.timeline_vocabulary(d.vocab, timeline)

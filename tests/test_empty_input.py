@@ -34,7 +34,8 @@ def empty_dir(spark, tmp_path_factory):
 
 # Jobs whose rows come from the dimension tables, so they keep rows without posts.
 FROM_DIMENSIONS = {"state_board", "state_trend_board", "vocabulary_load", "vocabulary_terms",
-                   "vocabulary_export", "vocabulary_apply", "vocabulary_learn"}
+                   "vocabulary_export", "vocabulary_apply", "vocabulary_learn",
+                   "vocabulary_learn_stream"}
 
 
 @pytest.mark.parametrize("name,job", _jobs(), ids=[n for n, _ in _jobs()])

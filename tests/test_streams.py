@@ -280,3 +280,10 @@ def test_learning_state_counts_stream_equals_table(spark, scratch):
     got = stream_learning.learned_state_ranking(spark, folder, d.vocab)
     want = tj.state_ranking_with_learning(spark, d.data_dir)
     assert multiset(spark_rows(got)) == multiset(spark_rows(want))
+
+
+def test_registered_stream_learner_equals_table(spark):
+    from jobpulse.plans import stream_jobs
+    folder = data_dir("sf0.01")
+    got = sorted(stream_jobs.vocabulary_learn_stream(spark, folder).collect())
+    assert got == sorted(tj.vocabulary_learn(spark, folder).collect())
