@@ -32,11 +32,10 @@ from jobpulse.session import materialize
 
 GRAM = 16
 SHALLOW = 32
-#: A span of windows: where it starts in its document, and how many windows it has.
-SPAN = [("start", "<u4"), ("windows", "<u2")]
-ENTRY = np.dtype([("anchor", "<u8"), ("whole", "<u8"), ("doc", "<u4"), *SPAN])
-PARTIAL = np.dtype([("anchor", "<u8"), *SPAN])
-SPAN = np.dtype(SPAN)
+#: Spans of windows: where they start in their document, and how many windows they have.
+WINDOWS = np.dtype([("anchor", "<u8"), ("start", "<u4"), ("windows", "<u2")])
+SPAN = np.dtype([("id", "<i8"), ("text", "<i8"), *WINDOWS.descr])
+ENTRY = np.dtype([("whole", "<u8"), ("doc", "<u4"), *WINDOWS.descr])
 
 
 def _sliding_min(values: np.ndarray, width: int) -> np.ndarray:
@@ -82,20 +81,53 @@ def _repeats(entries: np.ndarray, ids: np.ndarray) -> np.ndarray:
     return out
 
 
-def _by_document(ids, texts, doc, spans, kind: str) -> pa.RecordBatch:
-    """One row (id, text_hash, kind, spans) per document that has spans."""
-    order = np.argsort(doc, kind="stable")
-    doc, spans = doc[order], spans[order]
-    cuts = np.flatnonzero(np.diff(doc, prepend=-1))
-    raw = [s.tobytes() for s in np.split(spans, cuts[1:])] if len(doc) else []
+def _to_documents(ids: np.ndarray, texts: np.ndarray, doc: np.ndarray, spans: np.ndarray, partial: bool,
+                  parts: int) -> pa.RecordBatch:
+    """Spans packed into one row per part of the documents they belong to."""
+    part = (mixed(ids[doc].view(np.uint64)) % np.uint64(parts)).astype(np.int32)
+    order = np.argsort(part, kind="stable")
+    cuts = np.flatnonzero(np.diff(part[order], prepend=-1))
+    packed = np.zeros(len(doc), SPAN)
+    for name in spans.dtype.names:
+        packed[name] = spans[name]
+    packed["id"], packed["text"] = ids[doc], texts[doc]
     return pa.RecordBatch.from_arrays(
-        [pa.array(ids[doc[cuts]], pa.int64()), pa.array(texts[doc[cuts]], pa.int64()),
-         pa.array([kind] * len(cuts), pa.string()), pa.array(raw, pa.binary())],
-        ["id", "text_hash", "kind", "spans"])
+        [pa.array(part[order][cuts]), pa.array([partial] * len(cuts), pa.bool_()),
+         pa.array([x.tobytes() for x in np.split(packed[order], cuts[1:])] if len(doc) else [], pa.binary())],
+        ["part", "partial", "spans"])
+
+
+def _per_document(packed: DataFrame, parts: int) -> DataFrame:
+    """(id, text_hash, whole, partial): the spans of each document in one row."""
+    def gathered(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        kinds = {False: [np.zeros(0, SPAN)], True: [np.zeros(0, SPAN)]}
+        for batch in batches:
+            for partial, spans in zip(batch.column(1).to_pylist(), batch.column(2).to_pylist()):
+                kinds[partial].append(np.frombuffer(spans, SPAN))
+        n_whole = sum(map(len, kinds[False]))
+        spans = np.concatenate(kinds[False] + kinds[True])
+        if not len(spans):
+            return
+        order = np.lexsort((np.arange(len(spans)) >= n_whole, spans["text"], spans["id"]))
+        spans, partial = spans[order], (order >= n_whole)
+        new = (np.diff(spans["id"], prepend=0) != 0) | (np.diff(spans["text"], prepend=0) != 0)
+        new[0] = True
+        cuts = np.flatnonzero(new)
+        ends = np.append(cuts[1:], len(spans))
+        middle = ends - np.add.reduceat(partial.astype(np.int64), cuts)
+        raw = spans[["anchor", "start", "windows"]].astype(WINDOWS)
+        cut = lambda a, b: pa.array([raw[i:j].tobytes() for i, j in zip(a.tolist(), b.tolist())], pa.binary())
+        yield pa.RecordBatch.from_arrays(
+            [pa.array(spans["id"][cuts].copy()), pa.array(spans["text"][cuts].copy()),
+             cut(cuts, middle), cut(middle, ends)], ["id", "text_hash", "whole", "partial"])
+
+    return packed.repartitionById(parts, "part").mapInArrow(
+        gathered, "id long, text_hash long, whole binary, partial binary")
 
 
 def _find_spans(docs: DataFrame, length: int, parts: int) -> DataFrame:
-    """(id, text_hash, kind, spans): spans that repeat as a whole, and spans that may in part."""
+    """(id, text_hash, whole, partial): a document's spans that repeat as a whole, and those that may
+    repeat in part."""
     def dealt(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             ids, texts = (batch.column(i).to_numpy() for i in (0, 1))
@@ -126,7 +158,7 @@ def _find_spans(docs: DataFrame, length: int, parts: int) -> DataFrame:
             for _, settled, i, t, e in zip(*(c.to_pylist() for c in batch.columns)):
                 i, t, e = np.frombuffer(i, np.int64), np.frombuffer(t, np.int64), np.frombuffer(e, ENTRY)
                 if settled:
-                    yield _by_document(i, t, e["doc"], e[["start", "windows"]].astype(SPAN), "whole")
+                    yield _to_documents(i, t, e["doc"], e[["start", "windows"]], False, parts)
                     continue
                 e = e.copy()
                 e["doc"] += n
@@ -137,20 +169,19 @@ def _find_spans(docs: DataFrame, length: int, parts: int) -> DataFrame:
         ids, texts, entries = np.concatenate(ids), np.concatenate(texts), np.concatenate(entries)
         own = ids[entries["doc"]]
         whole = _repeats(entries, own)
-        yield _by_document(ids, texts, entries["doc"][whole],
-                           entries[whole][["start", "windows"]].astype(SPAN), "whole")
+        yield _to_documents(ids, texts, entries["doc"][whole], entries[whole][["start", "windows"]],
+                            False, parts)
         entries, own = entries[~whole], own[~whole]
         # What is left is a span's first document; other spans of its anchor may overlap with it.
         frame = pd.DataFrame({"anchor": entries["anchor"], "id": own})
         frame = frame[frame.duplicated("anchor", keep=False)]
         ends = frame.groupby("anchor", sort=False)["id"].transform
         partial = entries[frame.index[ends("min") < ends("max")]]
-        yield _by_document(ids, texts, partial["doc"],
-                           partial[["anchor", "start", "windows"]].astype(PARTIAL), "partial")
+        yield _to_documents(ids, texts, partial["doc"], partial[["anchor", "start", "windows"]], True, parts)
 
     blocks = docs.mapInArrow(dealt, "part int, settled boolean, ids binary, texts binary, entries binary")
-    return blocks.repartitionById(parts, "part").mapInArrow(
-        met, "id long, text_hash long, kind string, spans binary")
+    return _per_document(blocks.repartitionById(parts, "part").mapInArrow(
+        met, "part int, partial boolean, spans binary"), parts)
 
 
 def blind_trie(strings: list[bytes]) -> list[list[int]]:
@@ -227,8 +258,8 @@ def equal_suffixes(data: np.ndarray, starts: np.ndarray, length: int) -> np.ndar
     return label
 
 
-def _compare_parts(contexts: DataFrame, length: int) -> DataFrame:
-    """Windows of partly repeating spans that start in a smaller id too.
+def _compare_parts(contexts: DataFrame, length: int, parts: int) -> DataFrame:
+    """(id, text_hash, whole, partial): windows of partly repeating spans that start in a smaller id too.
 
     ``contexts`` is sorted by anchor within its partitions, so that whole anchors are compared
     while the rest of a partition is still unread.
@@ -258,25 +289,25 @@ def _compare_parts(contexts: DataFrame, length: int) -> DataFrame:
         least = np.full(len(window) + 1, np.iinfo(np.int64).max)
         np.minimum.at(least, same, ids[row])
         hit = np.flatnonzero(ids[row] > least[same])
-        spans = np.zeros(len(hit), SPAN)
+        spans = np.zeros(len(hit), WINDOWS)
         spans["start"] = start[row[hit]] + window[hit] - (offsets[:-1] - offsets[0])[row[hit]]
         spans["windows"] = 1
         joined = np.flatnonzero((np.diff(row[hit], prepend=-1) != 0)
                                 | (np.diff(spans["start"].astype(np.int64), prepend=-9) != 1))
         runs = spans[joined]
         runs["windows"] = np.diff(np.append(joined, len(hit)))
-        yield _by_document(ids, texts, row[hit[joined]], runs, "whole")
+        yield _to_documents(ids, texts, row[hit[joined]], runs, False, parts)
 
-    return contexts.mapInArrow(compared, "id long, text_hash long, kind string, spans binary")
+    return _per_document(contexts.mapInArrow(compared, "part int, partial boolean, spans binary"), parts)
 
 
 def _contexts(docs: DataFrame, partial: DataFrame, length: int) -> DataFrame:
     """(anchor, id, text_hash, start, context): the text of every partly repeating span."""
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            spans = [np.frombuffer(b"".join(s), PARTIAL) for s in batch.column(3).to_pylist()]
+            spans = [np.frombuffer(s, WINDOWS) for s in batch.column(3).to_pylist()]
             row = np.repeat(np.arange(len(spans)), [len(s) for s in spans])
-            flat = np.concatenate([np.zeros(0, PARTIAL), *spans])
+            flat = np.concatenate([np.zeros(0, WINDOWS), *spans])
             texts = [(t or "").encode() for t in batch.column(2).to_pylist()]
             context = [texts[r][a: a + n + length - 1]
                        for r, a, n in zip(row.tolist(), flat["start"].tolist(), flat["windows"].tolist())]
@@ -286,8 +317,7 @@ def _contexts(docs: DataFrame, partial: DataFrame, length: int) -> DataFrame:
                  pa.array(flat["start"].astype(np.int64)), pa.array(context, pa.binary())],
                 ["anchor", "id", "text_hash", "start", "context"])
 
-    lists = partial.groupBy("id", "text_hash").agg(F.collect_list("spans").alias("spans"))
-    return (docs.join(lists, ["id", "text_hash"]).select("id", "text_hash", "text", "spans")
+    return (docs.join(partial, ["id", "text_hash"]).select("id", "text_hash", "text", "partial")
             .mapInArrow(cut, "anchor long, id long, text_hash long, start long, context binary"))
 
 
@@ -310,9 +340,9 @@ def remove_repeats(spark: SparkSession, docs: DataFrame, length: int = 50, id_co
                            F.col("__text").alias("text")))
     parts = int(spark.conf.get("spark.sql.shuffle.partitions"))
     spans = materialize(spark, _find_spans(long_enough, length, parts))
-    contexts = _contexts(long_enough, spans.filter("kind = 'partial'"), length)
+    contexts = _contexts(long_enough, spans.filter("octet_length(partial) > 0"), length)
     more = materialize(spark, _compare_parts(
-        contexts.repartition("anchor").sortWithinPartitions("anchor"), length))
+        contexts.repartition("anchor").sortWithinPartitions("anchor"), length, parts))
     result = pa.struct([(n, pa.int64()) for n in ("n_bytes", "n_removed", "n_spans")] + [("kept", pa.binary())])
 
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -321,7 +351,7 @@ def remove_repeats(spark: SparkSession, docs: DataFrame, length: int = 50, id_co
             for text, found in zip(batch.column(-2).to_pylist(), batch.column(-1).to_pylist()):
                 data = np.frombuffer(text.encode(), np.uint8)
                 edge = np.zeros(len(data) + 1, np.int32)
-                spans = np.frombuffer(b"".join(found or []), SPAN)
+                spans = np.frombuffer(b"".join(found or []), WINDOWS)
                 np.add.at(edge, spans["start"], 1)
                 np.add.at(edge, spans["start"] + spans["windows"].astype(np.int64) + length - 1, -1)
                 gone = np.cumsum(edge[:-1]) > 0
@@ -330,9 +360,9 @@ def remove_repeats(spark: SparkSession, docs: DataFrame, length: int = 50, id_co
                              "kept": data[~gone].tobytes()})
             yield pa.RecordBatch.from_arrays([*batch.columns[:-2], pa.array(rows, result)], schema.names)
 
-    found = (spans.filter("kind = 'whole'").union(more)
+    found = (spans.union(more)
              .groupBy(F.col("id").alias("__id"), F.col("text_hash").alias("__hash"))
-             .agg(F.collect_list("spans").alias("__spans")))
+             .agg(F.collect_list("whole").alias("__spans")))
     schema = T.StructType([*docs.schema.fields, T.StructField(into, T.StructType.fromDDL(
         "n_bytes long, n_removed long, n_spans long, kept binary"))])
     return (keyed.join(found, ["__id", "__hash"], "left").select(*docs.columns, "__text", "__spans")
