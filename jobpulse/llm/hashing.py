@@ -14,7 +14,7 @@ import numpy as np
 import pyarrow as pa
 
 BASE = 0x9E3779B97F4A7C15
-SLICE_BYTES = 4 << 20
+SLICE_BYTES = 1 << 20
 
 
 def mixed(h: np.ndarray) -> np.ndarray:
@@ -33,7 +33,7 @@ LETTERS = np.array([b >= 128 or chr(b).isalpha() for b in range(256)])
 LETTERS_AND_DIGITS = np.array([b >= 128 or chr(b).isalnum() for b in range(256)])
 
 
-@lru_cache(maxsize=1)
+@lru_cache(maxsize=2)
 def _powers(size: int) -> tuple[np.ndarray, np.ndarray]:
     up = np.full(size, BASE, dtype=np.uint64)
     down = np.full(size, pow(BASE, -1, 1 << 64), dtype=np.uint64)
