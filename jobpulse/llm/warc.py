@@ -100,19 +100,12 @@ def _header(name: str) -> Column:
 
 def read_warc(spark: SparkSession, path: str, record_set: str) -> DataFrame:
     """(header, block) of every record of the WARC files in ``path``."""
-    opening = f"WARC/1.1\r\nRecord-Set: {record_set}"
-    value = F.col("value")
-    value = F.when(value.startswith(opening), F.substr(value, F.lit(len(opening) + 1))).otherwise(value)
     cut = F.instr("value", END)
-    length = F.regexp_extract("header", r"\r\nContent-Length: (\d+)", 1).cast("long")
-    # The last record of a file still has the line ends that close a record.
-    block = F.when(F.octet_length("block") > length,
-                   F.expr(f"left(block, char_length(block) - {len(END)})")).otherwise(F.col("block"))
-    return (spark.read.option("lineSep", END + opening).text(path)
-            .select(value.alias("value"))
+    size = F.char_length("value") - cut + 1 - 2 * len(END)  # the record's own line ends come last
+    return (spark.read.option("lineSep", f"WARC/1.1\r\nRecord-Set: {record_set}").text(path)
+            .filter("value <> ''")  # before the first record
             .select(F.substr("value", F.lit(1), cut - 1).alias("header"),
-                    F.substr("value", cut + len(END)).alias("block"))
-            .select("header", block.alias("block")))
+                    F.substr("value", cut + len(END), size).alias("block")))
 
 
 def read_archive(spark: SparkSession, folder: str, record_set: str) -> DataFrame:
