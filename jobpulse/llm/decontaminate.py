@@ -21,7 +21,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from jobpulse.llm.hashing import LETTERS_AND_DIGITS, HashSet, lower_latin, shingles, utf8_slices, words
+from jobpulse.llm.hashing import LETTERS_AND_DIGITS, HashSet, in_parts, lower_latin, shingles, utf8_slices, words
 
 WORDS = 5
 SIMILARITY = 0.8
@@ -148,7 +148,7 @@ def find_contamination(spark: SparkSession, docs: DataFrame, items: DataFrame,
     def searched(part: pd.DataFrame):
         def search(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             index = BenchmarkIndex(part["item_id"].tolist(), part["text"].tolist())
-            for batch in batches:
+            for batch in in_parts(batches):
                 rows = []
                 for first, data, offsets in utf8_slices(batch.column(1)):
                     hashes, row, *_ = words(lower_latin(data), offsets, word_bytes=LETTERS_AND_DIGITS)

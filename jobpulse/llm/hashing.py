@@ -15,6 +15,7 @@ import pyarrow as pa
 
 BASE = 0x9E3779B97F4A7C15
 SLICE_BYTES = 1 << 20
+PART_BYTES = 12 << 20
 
 
 def mixed(h: np.ndarray) -> np.ndarray:
@@ -52,6 +53,15 @@ def span_hashes(data: np.ndarray, starts: np.ndarray, ends: np.ndarray) -> np.nd
     return mixed((sums[ends] - sums[starts]) * down[starts] + (ends - starts).astype(np.uint64))
 
 
+def in_parts(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """The rows of Arrow batches in batches of about ``PART_BYTES``, which bounds what a worker holds
+    beside its input."""
+    for batch in batches:
+        rows = max(1, int(batch.num_rows * PART_BYTES / max(batch.nbytes, 1)))
+        for at in range(0, batch.num_rows, rows):
+            yield batch.slice(at, rows)
+
+
 def utf8_slices(texts: pa.Array) -> Iterator[tuple[int, np.ndarray, np.ndarray]]:
     """(first row, bytes, offsets) for runs of rows of about ``SLICE_BYTES``; null is empty."""
     texts = texts.cast(pa.large_string()).fill_null("")

@@ -31,7 +31,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from jobpulse.llm.chunk_table import ChunkTable, ragged
-from jobpulse.llm.hashing import utf8_slices
+from jobpulse.llm.hashing import in_parts, utf8_slices
 from jobpulse.session import materialize
 
 GROUPS = 24
@@ -169,7 +169,7 @@ def token_pieces(docs: DataFrame, tokenizer_file: str, capacity: int = 4096,
 
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         table = _token_table(tokenizer_file)
-        for batch in batches:
+        for batch in in_parts(batches):
             for first, data, offsets in utf8_slices(batch.column(1)):
                 row, start, length = table.look_up(data, offsets)
                 ids = table.values[ragged(start, length)].astype("<u4")

@@ -27,7 +27,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from jobpulse.llm.chunk_table import ragged
-from jobpulse.llm.hashing import mixed, span_hashes, utf8_slices
+from jobpulse.llm.hashing import in_parts, mixed, span_hashes, utf8_slices
 from jobpulse.session import materialize
 
 GRAM = 16
@@ -129,7 +129,7 @@ def _find_spans(docs: DataFrame, length: int, parts: int) -> DataFrame:
     """(id, text_hash, whole, partial): a document's spans that repeat as a whole, and those that may
     repeat in part."""
     def dealt(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
+        for batch in in_parts(batches):
             ids, texts = (batch.column(i).to_numpy() for i in (0, 1))
             found = []
             for first, data, offsets in utf8_slices(batch.column(2)):
@@ -304,7 +304,7 @@ def _compare_parts(contexts: DataFrame, length: int, parts: int) -> DataFrame:
 def _contexts(docs: DataFrame, partial: DataFrame, length: int) -> DataFrame:
     """(anchor, id, text_hash, start, context): the text of every partly repeating span."""
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
+        for batch in in_parts(batches):
             spans = [np.frombuffer(s, WINDOWS) for s in batch.column(3).to_pylist()]
             row = np.repeat(np.arange(len(spans)), [len(s) for s in spans])
             flat = np.concatenate([np.zeros(0, WINDOWS), *spans])
@@ -346,7 +346,7 @@ def remove_repeats(spark: SparkSession, docs: DataFrame, length: int = 50, id_co
     result = pa.struct([(n, pa.int64()) for n in ("n_bytes", "n_removed", "n_spans")] + [("kept", pa.binary())])
 
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
+        for batch in in_parts(batches):
             rows = []
             for text, found in zip(batch.column(-2).to_pylist(), batch.column(-1).to_pylist()):
                 data = np.frombuffer(text.encode(), np.uint8)

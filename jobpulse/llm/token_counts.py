@@ -18,7 +18,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 
 from jobpulse.llm.chunk_table import ChunkTable
-from jobpulse.llm.hashing import utf8_slices
+from jobpulse.llm.hashing import in_parts, utf8_slices
 
 WORD_END = "\0"
 
@@ -98,7 +98,7 @@ def token_counts(docs: DataFrame, tokenizer_file: str, id_column: str = "doc_id"
     """
     def counted(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         table = _counter(tokenizer_file)
-        for batch in batches:
+        for batch in in_parts(batches):
             words = np.zeros(batch.num_rows, np.int64)
             tokens = np.zeros(batch.num_rows, np.int64)
             for first, data, offsets in utf8_slices(batch.column(1)):

@@ -18,7 +18,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from jobpulse.llm.hashing import LETTERS, HashSet, lower_latin, utf8_slices, words
+from jobpulse.llm.hashing import LETTERS, HashSet, in_parts, lower_latin, utf8_slices, words
 from jobpulse.llm.labelled import labelled_sample
 
 MAX_LABELLED = 40_000
@@ -55,7 +55,7 @@ def fit_toxicity(docs: DataFrame, labels: DataFrame, max_labelled: int = MAX_LAB
     bounded by the words of the sampled documents.
     """
     def counted(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
+        for batch in in_parts(batches):
             toxic = batch.column(1).to_numpy(zero_copy_only=False) == 1
             for first, data, offsets in utf8_slices(batch.column(0)):
                 hashes, row, _, _ = words(lower_latin(data), offsets, word_bytes=LETTERS)
@@ -121,7 +121,7 @@ def score_toxicity(docs: DataFrame, model: ToxicityModel, id_column: str = "doc_
     """
     def scored(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         known = HashSet(model.words)
-        for batch in batches:
+        for batch in in_parts(batches):
             passages: list[list[dict]] = [[] for _ in range(batch.num_rows)]
             score = np.zeros(batch.num_rows)
             for base, data, offsets in utf8_slices(batch.column(1)):
