@@ -25,7 +25,7 @@ def ragged(starts: np.ndarray, lengths: np.ndarray) -> np.ndarray:
 class ChunkTable:
     """``encode`` turns a list of chunks into a list of integer sequences."""
 
-    def __init__(self, encode: Callable[[list[str]], list], max_chunks: int = 2_000_000) -> None:
+    def __init__(self, encode: Callable[[list[str]], list], max_chunks: int = 600_000) -> None:
         self.encode, self.max_chunks = encode, max_chunks
         self._clear()
 

@@ -14,8 +14,8 @@ import numpy as np
 import pyarrow as pa
 
 BASE = 0x9E3779B97F4A7C15
-SLICE_BYTES = 1 << 20
-PART_BYTES = 12 << 20
+SLICE_BYTES = 1 << 19
+PART_BYTES = 8 << 20
 
 
 def mixed(h: np.ndarray) -> np.ndarray:
