@@ -81,7 +81,18 @@ def _take(group: list[list[int]], most: int) -> tuple[int, int, int]:
 
 
 def packing_plan(counts: dict[int, int], capacity: int) -> list[Run]:
-    """Runs that place ``counts[length]`` documents of each length, none over ``capacity``."""
+    """Runs that place ``counts[length]`` documents of each length, none over ``capacity``.
+
+    Of plans that group the large lengths, and one that places all by best fit, the one with the
+    fewest sequences is returned.
+    """
+    starts = (capacity // (LARGE_PER_SEQUENCE + 1) + 1, capacity // 3 + 1, capacity + 1)
+    plans = [_plan(counts, capacity, least) for least in starts]
+    return min(plans, key=lambda plan: max((r.sequence + -(-r.count // r.each) for r in plan), default=0))
+
+
+def _plan(counts: dict[int, int], capacity: int, least: int) -> list[Run]:
+    """A plan that groups lengths of at least ``least``."""
     plan: list[Run] = []
     open_runs: dict[int, list[tuple[int, int]]] = defaultdict(list)
     rooms: list[int] = []
@@ -93,7 +104,6 @@ def packing_plan(counts: dict[int, int], capacity: int) -> list[Run]:
                 insort(rooms, room)
             open_runs[room].append((first, n))
 
-    least = capacity // (LARGE_PER_SEQUENCE + 1) + 1
     groups = _groups(counts, least)
     size = [g[0][0] for g in groups]
     left = [sum(n for _, _, n in g) for g in groups]

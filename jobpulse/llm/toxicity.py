@@ -22,7 +22,8 @@ from jobpulse.llm.hashing import LETTERS, HashSet, in_parts, lower_latin, utf8_s
 from jobpulse.llm.labelled import labelled_sample
 
 MAX_LABELLED = 40_000
-PRIOR_WORDS = 50_000
+#: Weight of the prior, as a share of the counted words.
+PRIOR_SHARE = 1 / 15
 SIGNIFICANT_Z = 3.0
 FADE = 0.1
 
@@ -73,8 +74,9 @@ def fit_toxicity(docs: DataFrame, labels: DataFrame, max_labelled: int = MAX_LAB
     n_toxic, n_clean = total["toxic"] or 0, total["clean"] or 0
     if not n_toxic or not n_clean:
         return ToxicityModel(np.zeros(0, np.uint64), np.zeros(0), 1.0)
-    prior = F.lit(PRIOR_WORDS / (n_toxic + n_clean)) * (F.col("toxic") + F.col("clean"))
-    log_odds = lambda n, of: F.log((F.col(n) + prior) / (F.lit(of + PRIOR_WORDS) - F.col(n) - prior))
+    prior_words = PRIOR_SHARE * (n_toxic + n_clean)
+    prior = F.lit(PRIOR_SHARE) * (F.col("toxic") + F.col("clean"))
+    log_odds = lambda n, of: F.log((F.col(n) + prior) / (F.lit(of + prior_words) - F.col(n) - prior))
     spread = F.sqrt(1 / (F.col("toxic") + prior) + 1 / (F.col("clean") + prior))
     found = (counts.select("word", "clean", prior.alias("prior"), spread.alias("spread"),
                            (log_odds("toxic", n_toxic) - log_odds("clean", n_clean)).alias("score"))
@@ -82,7 +84,7 @@ def fit_toxicity(docs: DataFrame, labels: DataFrame, max_labelled: int = MAX_LAB
     hashes = found["word"].to_numpy(np.int64).view(np.uint64)
     order = np.argsort(hashes)
     score = found["score"].to_numpy(float)[order]
-    share = ((found["clean"] + found["prior"]) / (n_clean + PRIOR_WORDS)).to_numpy(float)[order]
+    share = ((found["clean"] + found["prior"]) / (n_clean + prior_words)).to_numpy(float)[order]
     return ToxicityModel(hashes[order], score, _decay(share, score))
 
 
