@@ -3,7 +3,7 @@
     python -m jobpulse JOB DATA_DIR OUTPUT [--format parquet|json|csv] [--master URL]
     python -m jobpulse --list
 
-The result is written through Spark (overwriting OUTPUT when the job has committed).  Stateful
+The result is written through Spark, in place of what OUTPUT held before.  Stateful
 and iterative jobs keep their state under the session's checkpoint folder
 (``spark.checkpoint.dir``), which must be set to shared storage.
 """

@@ -18,7 +18,7 @@ from pyspark.sql import functions as F
 
 # Whole words the algorithm maps directly (Snowball English "exceptional forms").
 EXCEPTIONAL_FORMS = {
-    "skies": "sky", "dying": "die", "lying": "lie", "tying": "tie", "idly": "idl",
+    "skis": "ski", "skies": "sky", "dying": "die", "lying": "lie", "tying": "tie", "idly": "idl",
     "gently": "gentl", "ugly": "ugli", "early": "earli", "only": "onli", "singly": "singl",
     "sky": "sky", "news": "news", "howe": "howe", "atlas": "atlas", "cosmos": "cosmos",
     "bias": "bias", "andes": "andes",

@@ -5,6 +5,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from jobpulse.functions.stem import stem
 from jobpulse.functions.timefmt import bucket_index, bucket_time
 from jobpulse.operators.joins import broadcast_if_small
 
@@ -44,18 +45,17 @@ def state_cluster_found(posts: DataFrame, vocab: DataFrame,
     """(state, found): for every state seen among posts with ``state`` and ``tags``, the list of
     (cluster, n) matched occurrence counts, at most one entry per cluster plus one null entry.
 
-    Occurrences are counted per (state, tag) first, with partial aggregation, and only the
-    distinct tags of that aggregate are stemmed.  Joins stay left joins and the counts are
-    folded into a per-state list, so no filter on the stem can be pushed below the distinct
-    tags, and every post keeps its state in the result (through a null cluster when it matched
-    nothing).
+    Occurrences are counted per (state, tag), and a tag's counts (one per state at most) are
+    gathered in one row, which is stemmed once and opened again.  So the posts are read once.
+    Joins stay left joins, and every post keeps its state in the result (through a null cluster
+    when it matched nothing).
     """
-    from jobpulse.operators.terms import tag_stems
     per_tag = (posts.select("state", F.explode_outer("tags").alias("tag"))
-               .groupBy("state", "tag").agg(F.count(F.lit(1)).alias("c")))
-    stems = tag_stems(per_tag.where(F.col("tag").isNotNull()))
-    keyed = per_tag.join(stems, "tag", "left").select(
-        "state", "c", F.when(~F.col("term").isin(list(stop_terms)), F.col("term")).alias("term"))
+               .groupBy("state", "tag").agg(F.count(F.lit(1)).alias("c"))
+               .groupBy("tag").agg(F.collect_list(F.struct("state", "c")).alias("states")))
+    keyed = (per_tag.select(F.coalesce(stem(F.col("tag")), F.lit("")).alias("term"), "states")
+             .select("term", F.inline("states"))
+             .select("state", "c", F.when(~F.col("term").isin(list(stop_terms)), F.col("term")).alias("term")))
     lookup = broadcast_if_small(vocab.select("term", "cluster").dropDuplicates(["term", "cluster"]))
     per_cluster = (keyed.join(lookup, "term", "left")
                    .groupBy("state", "cluster").agg(F.sum("c").cast("bigint").alias("n")))
@@ -71,11 +71,7 @@ def found_counts(found: DataFrame) -> DataFrame:
 
 def found_grid(found: DataFrame, vocab: DataFrame) -> DataFrame:
     """(state, cluster, n) for every seen state and every cluster, zero-filled."""
-    per_cluster = found.select("state", "found",
-                               F.explode(cluster_names(vocab)).alias("cluster"))
-    n = F.aggregate(F.filter("found", lambda x: x["cluster"] == F.col("cluster")),
-                    F.lit(0).cast("bigint"), lambda acc, x: acc + x["n"])
-    return per_cluster.select("state", "cluster", n.alias("n"))
+    return cluster_grid(found, vocab, found_counts(found))
 
 
 def summary_counts(summary: DataFrame) -> DataFrame:

@@ -44,7 +44,10 @@ def _post_id_number(obj: Column) -> Column:
     value = _field(obj, "$.id")
     kind = _kind(value)
     as_text = F.try_variant_get(value, "$", "string")
+    number = F.try_variant_get(value, "$", "decimal(38,10)")  # 1.0 and 1e3 are whole numbers too
     return (F.when(kind.isin(*_INTEGRAL), F.try_variant_get(value, "$", "bigint"))
+            .when(kind.rlike("^(DECIMAL|DOUBLE|FLOAT)") & (number == F.floor(number)),
+                  number.try_cast("bigint"))
             .when((kind == "STRING") & as_text.rlike("^[0-9]+\\z"), as_text.try_cast("bigint")))
 
 
@@ -54,13 +57,21 @@ def _coordinates(obj: Column) -> Column:
                   F.try_variant_get(value, "$", "array<double>"))
 
 
+def _accept_repeated_keys(messages: DataFrame) -> None:
+    """An object that repeats a key is valid JSON; Spark's parser accepts it by this setting."""
+    messages.sparkSession.conf.set("spark.sql.variant.allowDuplicateKeys", "true")
+
+
 def message_is_object(value: Column) -> tuple[Column, Column]:
     """(is_object, parsed object as variant) for a raw message value."""
-    wrapped = F.try_parse_json(F.concat(F.lit("["), value, F.lit(",0]")))
+    # The parser stops after the first value.  In an array with the value's own digest, anything
+    # after the object, even text that closes the array itself, breaks the array or the digest.
+    digest = F.sha2(value.cast("binary"), 256)
+    wrapped = F.try_parse_json(F.concat(F.lit("["), value, F.lit(',"'), digest, F.lit('"]')))
     ok = (value.isNotNull()
           & F.coalesce(value.rlike("^[ \\t\\r\\n]*\\{"), F.lit(False))
           & wrapped.isNotNull()
-          & F.coalesce(F.try_variant_get(wrapped, "$[1]", "int") == 0, F.lit(False))
+          & F.coalesce(F.try_variant_get(wrapped, "$[1]", "string") == digest, F.lit(False))
           & F.try_variant_get(wrapped, "$[2]", "variant").isNull())
     return ok, F.try_variant_get(wrapped, "$[0]", "variant")
 
@@ -72,6 +83,7 @@ def parse_messages(messages: DataFrame, extra: Iterable[str] = ()) -> DataFrame:
     ``arrival_time``) carried unchanged.  Notices parse as objects with null post fields.
     ``event_time`` is ``timestamp_ms`` as epoch milliseconds when usable, else the arrival time.
     """
+    _accept_repeated_keys(messages)
     ok, obj = message_is_object(F.col("value"))
     # The parse sits in a one-row generator: filters on parsed fields (admission) can then not
     # be pushed below it, which would copy the whole parse into the filter once per field.
@@ -103,6 +115,7 @@ def parse_messages(messages: DataFrame, extra: Iterable[str] = ()) -> DataFrame:
 
 def corrupt_messages(messages: DataFrame) -> DataFrame:
     """Messages whose value is null or not exactly one JSON object, unchanged."""
+    _accept_repeated_keys(messages)
     ok, _ = message_is_object(F.col("value"))
     return messages.where(~ok).select("msg_offset", "arrival_time", "value")
 

@@ -11,9 +11,6 @@ FEED_MESSAGES = "feed_messages"
 VOCAB_SEED = "vocab_seed"
 US_STATES = "us_states"
 
-# Upper bound on the state dimension; it is brought to the driver to build patterns.
-MAX_STATE_CODES = 1000
-
 
 def table_path(data_dir: str, name: str) -> str:
     return f"{data_dir.rstrip('/')}/{name}.parquet"
@@ -31,10 +28,6 @@ def state_rows(states: DataFrame) -> DataFrame:
 def state_codes(states: DataFrame) -> list[str]:
     """State codes as a Python list, for regex and set literals.
 
-    The state dimension is a fixed, small table; the bound is checked so that a wrong input
-    cannot pull a large table to the driver.
+    Codes have two letters, so there are few distinct ones.
     """
-    rows = state_rows(states).limit(MAX_STATE_CODES + 1).collect()
-    if len(rows) > MAX_STATE_CODES:
-        raise ValueError(f"state dimension holds more than {MAX_STATE_CODES} codes")
-    return sorted(r.state for r in rows if r.state)
+    return sorted(r.state for r in state_rows(states).distinct().collect() if r.state)

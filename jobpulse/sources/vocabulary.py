@@ -36,10 +36,13 @@ def export_vocabulary(vocab: DataFrame) -> DataFrame:
         .alias("vocab_json"))
 
 
-def write_vocabulary_file(vocab: DataFrame, path: str) -> None:
-    """Write the exported JSON object as a single text file under ``path``.
+def write_vocabulary_file(vocab: DataFrame, path: str) -> str:
+    """Write the exported JSON object as a text file in a new folder below ``path`` and return it.
 
-    The new version is written completely before ``path`` is replaced, through Spark's
-    commit protocol (the folder only appears once the job has committed).
+    Every export has a folder of its own, named by time, so an earlier version stays readable
+    whatever happens to a later write.  The newest folder with a ``_SUCCESS`` file is current.
     """
-    export_vocabulary(vocab).coalesce(1).write.mode("overwrite").text(path)
+    now = dt.datetime.now(dt.timezone.utc).strftime("%Y%m%dT%H%M%S%f")
+    folder = f"{path.rstrip('/')}/version={now}"
+    export_vocabulary(vocab).coalesce(1).write.text(folder)
+    return folder

@@ -29,8 +29,13 @@ VALUES = {
     15: '  {"id": 8, "text": "a job", "lang": "en", "place": {"country_code": "us"}}  ',
     16: '{"text": "job!", "lang": "en", "place": {"country_code": "US"}, '
         '"geo": {"coordinates": [1.0]}, "timestamp_ms": "0"}',
+    17: '{"id": 9},0]',
+    18: '{"id": 9},0] junk',
+    19: '{"id": 10, "id": 10, "text": "x"}',
+    20: '{"id": 1.0}',
+    21: '{"id": 1.5}',
 }
-CORRUPT = {1, 2, 3, 4, 5, 6, 7, 8, 9, 14}
+CORRUPT = {1, 2, 3, 4, 5, 6, 7, 8, 9, 14, 17, 18}
 
 
 def _messages(spark):
@@ -44,6 +49,7 @@ def test_parse_flags_and_fields(spark):
     for k in CORRUPT:
         r = parsed[k]
         assert (r.id, r.text, r.event_time, r.lang) == (None, None, None, None)
+    assert (parsed[19].id, parsed[20].id, parsed[21].id) == (10, 1, None)
     first = parsed[0]
     assert (first.id, first.post_id, first.author, first.country_code) == (1, "1", "a", "US")
     assert list(first.coordinates) == [30.5, -97.25]

@@ -19,9 +19,10 @@ from jobpulse.streaming.sources import message_file_stream, post_feed_stream
 def test_vocabulary_file_round_trip(spark, scratch):
     d = FeedData(spark, data_dir("sf0.001"))
     path = os.path.join(scratch, "vocab")
-    write_vocabulary_file(d.vocab, path)
-    write_vocabulary_file(d.vocab, path)
-    files = glob.glob(os.path.join(path, "part-*"))
+    first = write_vocabulary_file(d.vocab, path)
+    second = write_vocabulary_file(d.vocab, path)
+    assert first < second and glob.glob(os.path.join(first, "part-*"))
+    files = glob.glob(os.path.join(second, "part-*"))
     assert len(files) == 1
     with open(files[0]) as fh:
         obj = json.loads(fh.read())
