@@ -3,7 +3,7 @@
 Each function takes (spark, data_dir), starts the streaming job with an ``availableNow``
 trigger, waits for it, and returns the job's result table.  Checkpoints and state live under
 the session's work folder, in a folder named by the job and the data folder, so running a job
-again resumes from its checkpoint instead of starting over.
+again resumes from its checkpoint and reads only files that have landed since.
 """
 
 from __future__ import annotations
@@ -19,49 +19,67 @@ from jobpulse.session import files_fingerprint
 from jobpulse.sources import tables
 from jobpulse.sources.feed import flatten_posts
 from jobpulse.streaming import jobs
+from jobpulse.streaming.sinks import VersionedTable, read_outbox
 from jobpulse.streaming.sources import landed_files, message_file_stream, post_feed_stream
 
 AVAILABLE_NOW = {"availableNow": True}
 
 
-def _folder(spark: SparkSession, job: str, data_dir: str) -> str:
-    """State and checkpoint folder of a job over ``data_dir``: keyed by the landed files
-    (paths, sizes, modification times) and the vocabulary tables, so that rerunning on the
-    same files resumes and changed input starts afresh."""
-    files = tuple(files_fingerprint(spark, landed_files(data_dir, t))
-                  for t in (tables.POST_FEED, tables.FEED_MESSAGES, tables.VOCAB_SEED,
-                            tables.US_STATES))
-    return learner.run_folder(spark, job, data_dir, files)
+FILES_PER_BATCH = 1000
+FILES_SCHEMA = "path string, length bigint, modificationTime timestamp, run int"
+
+
+def _folder(spark: SparkSession, job: str, data_dir: str, table: str) -> str:
+    """State and checkpoint folder of a job over the landed files of ``table``.
+
+    The job goes on in its folder when new files land.  It starts afresh in a new one if a file
+    that it knew has changed or is gone, or if the vocabulary or the states have changed.
+    """
+    dimensions = tuple(files_fingerprint(spark, landed_files(data_dir, t))
+                       for t in (tables.VOCAB_SEED, tables.US_STATES))
+    root = learner.run_folder(spark, job, data_dir, dimensions)
+    key = ["path", "length", "modificationTime"]
+    files = spark.read.format("binaryFile").load(landed_files(data_dir, table)).select(*key)
+    listings = VersionedTable(spark, f"{root}/files")
+    last = listings.latest()
+    known = listings.read(last, FILES_SCHEMA)
+    row = known.agg(F.coalesce(F.max("run"), F.lit(0)).alias("run")).first()
+    run = row.run if known.join(files, key, "left_anti").isEmpty() else row.run + 1
+    if run != row.run or not files.join(known, key, "left_anti").isEmpty():
+        listings.write(files.withColumn("run", F.lit(run)), 0 if last is None else last + 1)
+    return f"{root}/run={run}"
 
 
 def _post_stream(spark: SparkSession, data_dir: str) -> DataFrame:
-    return post_feed_stream(spark, landed_files(data_dir, tables.POST_FEED))
+    return post_feed_stream(spark, landed_files(data_dir, tables.POST_FEED), FILES_PER_BATCH)
 
 
 def _message_stream(spark: SparkSession, data_dir: str) -> DataFrame:
-    return message_file_stream(spark, landed_files(data_dir, tables.FEED_MESSAGES))
+    return message_file_stream(spark, landed_files(data_dir, tables.FEED_MESSAGES), FILES_PER_BATCH)
 
 
 def _admissible_messages(batch: DataFrame) -> DataFrame:
     return msg.admissible(msg.parse_messages(batch, extra=("value",)))
 
 
-def stream_relay(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Admissible messages of the topic relayed unchanged, as the live map channel gets them."""
-    folder = _folder(spark, "stream_relay", data_dir)
+def _run_relay(spark: SparkSession, data_dir: str, job: str, points=None) -> str:
+    folder = _folder(spark, job, data_dir, tables.FEED_MESSAGES)
     q = jobs.start_relay(_message_stream(spark, data_dir), _admissible_messages,
-                         f"{folder}/relayed", f"{folder}/checkpoint", trigger=AVAILABLE_NOW)
+                         f"{folder}/relayed", f"{folder}/checkpoint", trigger=AVAILABLE_NOW,
+                         points=points, points_folder=f"{folder}/points")
     q.awaitTermination()
+    return folder
+
+
+def stream_relay(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Admissible messages of the topic relayed unchanged, as the live map channel gets them."""
+    folder = _run_relay(spark, data_dir, "stream_relay")
     return spark.read.parquet(f"{folder}/relayed").select("msg_offset", "value")
 
 
 def job_map_points_stream(spark: SparkSession, data_dir: str) -> DataFrame:
     """The whole map job on the topic stream: relay admitted posts and emit their points."""
-    folder = _folder(spark, "job_map_points", data_dir)
-    q = jobs.start_relay(_message_stream(spark, data_dir), _admissible_messages,
-                         f"{folder}/relayed", f"{folder}/checkpoint", trigger=AVAILABLE_NOW,
-                         points=message_points, points_folder=f"{folder}/points")
-    q.awaitTermination()
+    folder = _run_relay(spark, data_dir, "job_map_points", message_points)
     return spark.read.parquet(f"{folder}/points").select("msg_offset", "post_id", "lat", "lng")
 
 
@@ -79,7 +97,7 @@ def _tagged_messages(d: FeedData):
 
 def _run_state_ranking(spark: SparkSession, data_dir: str, job: str, from_messages: bool) -> str:
     d = FeedData(spark, data_dir)
-    folder = _folder(spark, job, data_dir)
+    folder = _folder(spark, job, data_dir, tables.FEED_MESSAGES if from_messages else tables.POST_FEED)
     stream = _message_stream(spark, data_dir) if from_messages else _post_stream(spark, data_dir)
     prepare = _tagged_messages(d) if from_messages else _tagged_posts(d)
     q = jobs.start_state_ranking(stream, prepare, d.vocab, folder, f"{folder}/checkpoint",
@@ -110,33 +128,40 @@ def _admitted_posts(batch: DataFrame) -> DataFrame:
     return admission.admitted_posts(flatten_posts(batch))
 
 
-def stream_trend(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Trend score of every non-empty bucket, kept over the post stream."""
-    folder = _folder(spark, "stream_trend", data_dir)
+def _dated_messages(batch: DataFrame) -> DataFrame:
+    return msg.admissible(msg.parse_messages(batch, extra=("arrival_time",)))
+
+
+def _run_trend(spark: SparkSession, data_dir: str) -> str:
+    folder = _folder(spark, "stream_trend", data_dir, tables.POST_FEED)
     q = jobs.start_trend(_post_stream(spark, data_dir), _admitted_posts, folder,
-                         f"{folder}/checkpoint", log_folder=f"{folder}/log",
-                         trigger=AVAILABLE_NOW)
+                         f"{folder}/checkpoint", trigger=AVAILABLE_NOW)
     q.awaitTermination()
-    return jobs.trend_result(spark, folder)
+    return folder
+
+
+def stream_trend(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Trend score of every non-empty bucket, kept over the post stream."""
+    return jobs.trend_result(spark, _run_trend(spark, data_dir))
 
 
 def result_log(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The trend job's published lines as logged, one folder per micro-batch."""
-    stream_trend(spark, data_dir)
-    folder = _folder(spark, "stream_trend", data_dir)
-    logged = spark.read.schema("bucket_start timestamp, message string, batch_id bigint")
-    return logged.json(f"{folder}/log").select("batch_id", "bucket_start", "message")
+    """(channel, batch_id, message): the lines that the trend, author and ranking jobs publish over
+    the post stream, as logged in one folder per channel and micro-batch."""
+    authors = _folder(spark, "author_lines", data_dir, tables.POST_FEED)
+    jobs.start_author_leaderboard(_post_stream(spark, data_dir), _admitted_posts, authors,
+                                  f"{authors}/checkpoint", trigger=AVAILABLE_NOW).awaitTermination()
+    folders = [_run_trend(spark, data_dir), authors,
+               _run_state_ranking(spark, data_dir, "stream_state_ranking", False)]
+    return read_outbox(spark, *[f"{folder}/outbox" for folder in folders])
 
 
 def posting_trend_board(spark: SparkSession, data_dir: str) -> DataFrame:
     """The whole trend job on the topic stream: per-bucket score with its channel message."""
     d = FeedData(spark, data_dir)
-    folder = _folder(spark, "posting_trend_board", data_dir)
-
-    def prepare(batch: DataFrame) -> DataFrame:
-        return msg.admissible(msg.parse_messages(batch))
+    folder = _folder(spark, "posting_trend_board", data_dir, tables.FEED_MESSAGES)
 
-    q = jobs.start_trend(_message_stream(spark, data_dir), prepare, folder,
+    q = jobs.start_trend(_message_stream(spark, data_dir), _dated_messages, folder,
                          f"{folder}/checkpoint", states=d.states, trigger=AVAILABLE_NOW)
     q.awaitTermination()
     scores = jobs.trend_result(spark, folder)
@@ -146,12 +171,9 @@ def posting_trend_board(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def author_leaderboard(spark: SparkSession, data_dir: str) -> DataFrame:
     """The whole author job on the topic stream: top five per batch and per trailing minute."""
-    folder = _folder(spark, "author_leaderboard", data_dir)
-
-    def prepare(batch: DataFrame) -> DataFrame:
-        return msg.admissible(msg.parse_messages(batch))
+    folder = _folder(spark, "author_leaderboard", data_dir, tables.FEED_MESSAGES)
 
-    q = jobs.start_author_leaderboard(_message_stream(spark, data_dir), prepare, folder,
+    q = jobs.start_author_leaderboard(_message_stream(spark, data_dir), _dated_messages, folder,
                                       f"{folder}/checkpoint", trigger=AVAILABLE_NOW)
     q.awaitTermination()
     return jobs.author_leaderboard_result(spark, folder)
@@ -159,7 +181,7 @@ def author_leaderboard(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def windowed_counts_with_watermark(spark: SparkSession, data_dir: str) -> DataFrame:
     """Append-mode 5-second counts with a 10-second watermark over the post stream."""
-    folder = _folder(spark, "windowed_counts", data_dir)
+    folder = _folder(spark, "windowed_counts", data_dir, tables.POST_FEED)
     posts = _admitted_posts(_post_stream(spark, data_dir))
     q = jobs.start_windowed_counts(posts, f"{folder}/out", f"{folder}/checkpoint",
                                    trigger=AVAILABLE_NOW)
@@ -168,19 +190,19 @@ def windowed_counts_with_watermark(spark: SparkSession, data_dir: str) -> DataFr
 
 
 def vocabulary_learn_stream(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The vocabulary learned from the post stream: epochs close as the watermark passes them
-    (lateness of 26 hours, so no post of the feed is too late), and the remaining epochs are
-    closed once all landed files are read.  Ends with the same vocabulary as the table job."""
+    """The vocabulary learned from the post stream: epochs close as the watermark passes them, and
+    the remaining epochs once all landed files are read.  Ends with the same vocabulary as the
+    table job."""
     from jobpulse.streaming import learning as stream_learning
     d = FeedData(spark, data_dir)
-    folder = _folder(spark, "vocabulary_learn_stream", data_dir)
+    folder = _folder(spark, "vocabulary_learn_stream", data_dir, tables.POST_FEED)
 
     def prepare(batch: DataFrame) -> DataFrame:
         return d.with_state_and_tags(admission.admitted_posts(flatten_posts(batch)))
 
     q = stream_learning.start_vocabulary_learning(
         _post_stream(spark, data_dir), prepare, d.vocab, folder, f"{folder}/checkpoint",
-        lateness_seconds=26 * 3600, trigger=AVAILABLE_NOW)
+        trigger=AVAILABLE_NOW)
     q.awaitTermination()
     timeline = stream_learning.close_all_epochs(spark, folder, d.vocab)
     return learner.timeline_vocabulary(d.vocab, timeline)

@@ -8,8 +8,8 @@ are closed: the promotion timeline is solved over all closed epochs, starting fr
 previous timeline, which stays right for the epochs it covered (a decision only depends on
 earlier epochs), so few passes are needed.  Each closing writes a vocabulary version.
 
-Rows of an epoch that is already closed are not staged: an epoch's counts are final once it
-closes, and posts later than the allowed lateness do not change the vocabulary.
+Posts that arrive after their epoch has closed are staged like all others, and the timeline is
+solved again with them, so the vocabulary never depends on how the feed was split into batches.
 """
 
 from __future__ import annotations
@@ -25,6 +25,7 @@ from jobpulse.operators.learner import (DEFAULT_ORIGIN, EPOCH_SECONDS, TIMELINE_
                                         epoch_of, solve_timeline, timeline_vocabulary)
 from jobpulse.operators.learning import MIN_SUPPORT, RATIO
 from jobpulse.operators.terms import STOP_TERMS, tag_stems, tags_of
+from jobpulse.streaming.jobs import RANKING_CHANNEL, STATE_COUNTS_SCHEMA, credible_time
 from jobpulse.streaming.sinks import VersionedTable
 
 STATE_TAG_SCHEMA = "state string, tag string, e bigint, c bigint"
@@ -59,7 +60,7 @@ def staged_rows(posts: DataFrame, seed: DataFrame, origin: dt.datetime, seconds:
 
 
 def _solve_closed(spark: SparkSession, folder: str, seed: DataFrame, closed: int, batch_id: int,
-                  initial: DataFrame, support: int, ratio: float) -> DataFrame:
+                  initial: DataFrame, support: int, ratio: float, solution: str) -> DataFrame:
     dn_all = (spark.read.schema(DN_SCHEMA + ", batch_id bigint").parquet(f"{folder}/staged/dn")
               .where((F.col("batch_id") <= batch_id) & (F.col("e") <= closed))
               .groupBy("t", "e").agg(F.sum("dn").cast("bigint").alias("dn")))
@@ -73,7 +74,7 @@ def _solve_closed(spark: SparkSession, folder: str, seed: DataFrame, closed: int
         .distinct())
     dn = dn_all.join(promotable, "t")
     w = w_all.join(promotable, "t").join(knowable, "u")
-    return solve_timeline(spark, dn, w, seed, f"{folder}/solve/batch={batch_id}",
+    return solve_timeline(spark, dn, w, seed, f"{folder}/solve/{solution}",
                           initial=initial, support=support, ratio=ratio)
 
 
@@ -86,9 +87,9 @@ def start_vocabulary_learning(stream: DataFrame, prepare, seed: DataFrame, folde
     """Learn the vocabulary from a stream of posts; ``prepare`` gives ``event_time`` and
     ``tags`` (and ``state`` with ``count_states``); ``seed`` is (cluster, term[, valid_from]).
     Vocabulary versions are written to ``folder/vocabulary/v=<batch id>`` whenever epochs
-    close.  With ``count_states``, the posts of newly closed epochs are also counted per state
-    and category with the vocabulary valid when they were written, added to the stored
-    cumulative counts, and every seen state's ranking is published."""
+    close or gain late posts.  With ``count_states``, the posts of closed epochs are then also
+    counted per state and category with the vocabulary valid when they were written, and every
+    seen state's ranking is published."""
     spark = stream.sparkSession
     progress = VersionedTable(spark, f"{folder}/progress")
     seed_pairs = seed.select("cluster", "term").distinct().persist()
@@ -100,18 +101,15 @@ def start_vocabulary_learning(stream: DataFrame, prepare, seed: DataFrame, folde
         closed_before = before.closed if before and before.closed is not None else None
         posts = prepare(batch).persist()
         dn, w = staged_rows(posts, seed_pairs, origin, seconds)
-        if closed_before is not None:
-            dn, w = dn.where(F.col("e") > closed_before), w.where(F.col("e") > closed_before)
         dn.write.mode("overwrite").parquet(f"{folder}/staged/dn/batch_id={batch_id}")
         w.write.mode("overwrite").parquet(f"{folder}/staged/w/batch_id={batch_id}")
         if count_states:
             per_tag = (posts.select("state", epoch_of(F.col("event_time"), origin, seconds)
                                     .alias("e"), F.explode_outer("tags").alias("tag"))
                        .groupBy("state", "tag", "e").agg(F.count(F.lit(1)).alias("c")))
-            if closed_before is not None:
-                per_tag = per_tag.where(F.col("e") > closed_before)
             per_tag.write.mode("overwrite").parquet(f"{folder}/staged/state/batch_id={batch_id}")
-        seen = posts.agg(F.max(F.unix_micros("event_time")).alias("m")).first().m
+        epoch = epoch_of(F.col("event_time"), origin, seconds)
+        seen, first = posts.agg(F.max(F.unix_micros(credible_time(posts))), F.min(epoch)).first()
         posts.unpersist()
         latest = max([x for x in (seen, before.max_micros if before else None) if x is not None],
                      default=None)
@@ -121,39 +119,39 @@ def start_vocabulary_learning(stream: DataFrame, prepare, seed: DataFrame, folde
             candidate = (latest - lateness_seconds * 1_000_000 - start) // size - 1
             if closed_before is None or candidate > closed_before:
                 closed = candidate
-        if closed is not None and closed != closed_before:
+        late = closed_before is not None and first is not None and first <= closed_before
+        if closed is not None and (closed != closed_before or late):
             _close(spark, folder, seed, seed_pairs, closed, batch_id, origin, seconds, support,
-                   ratio)
+                   ratio, f"batch={batch_id}")
             if count_states:
-                _count_closed(spark, folder, seed, closed_before, closed, batch_id, publisher)
+                _count_closed(spark, folder, seed, closed, batch_id, publisher)
         progress.write(spark.createDataFrame([(latest, closed)], PROGRESS_SCHEMA), batch_id)
 
     return (stream.writeStream.foreachBatch(handle).option("checkpointLocation", checkpoint)
             .trigger(**(trigger or {"processingTime": "20 seconds"})).start())
 
 
-def _close(spark, folder, seed, seed_pairs, closed, batch_id, origin, seconds, support, ratio):
+def _close(spark, folder, seed, seed_pairs, closed, batch_id, origin, seconds, support, ratio,
+           solution):
     timelines = VersionedTable(spark, f"{folder}/timeline")
     vocabularies = VersionedTable(spark, f"{folder}/vocabulary")
     initial = timelines.read(timelines.latest(below=batch_id), TIMELINE_SCHEMA)
     timeline = _solve_closed(spark, folder, seed_pairs, closed, batch_id, initial, support,
-                             ratio)
+                             ratio, solution)
     timelines.write(timeline, batch_id)
     vocabularies.write(timeline_vocabulary(_with_valid_from(seed), timeline, origin, seconds),
                        batch_id)
 
 
-def _count_closed(spark, folder, seed, closed_before, closed, batch_id, publisher=None):
-    """Add the per-state category counts of epochs (closed_before, closed] to the stored
-    cumulative counts, each occurrence with the vocabulary valid in its epoch."""
+def _count_closed(spark, folder, seed, closed, batch_id, publisher=None):
+    """Store the per-state category counts of all closed epochs, each occurrence counted with the
+    vocabulary valid in its epoch.  Late posts can change when a term was promoted, so the counts
+    are made from the staged counts per state, tag and epoch."""
     from jobpulse.operators import clusters
-    from jobpulse.streaming.jobs import RANKING_CHANNEL, STATE_COUNTS_SCHEMA
-    from jobpulse.streaming.sinks import add_counts, publish
+    from jobpulse.streaming.sinks import publish
     staged = (spark.read.schema(STATE_TAG_SCHEMA + ", batch_id bigint")
               .parquet(f"{folder}/staged/state")
               .where((F.col("batch_id") <= batch_id) & (F.col("e") <= closed)))
-    if closed_before is not None:
-        staged = staged.where(F.col("e") > closed_before)
     per_tag = staged.groupBy("state", "tag", "e").agg(F.sum("c").cast("bigint").alias("c"))
     stems = F.broadcast(tag_stems(per_tag.where(F.col("tag").isNotNull())))
     keyed = per_tag.join(stems, "tag", "left").select(
@@ -168,18 +166,16 @@ def _count_closed(spark, folder, seed, closed_before, closed, batch_id, publishe
     per_cluster = matched.groupBy("state", "cluster").agg(F.sum("c").cast("bigint").alias("n"))
     found = per_cluster.groupBy("state").agg(F.collect_list(F.struct("cluster", "n")).alias("found"))
     vocab = timeline_vocabulary(_with_valid_from(seed), timeline)
-    increments = clusters.found_grid(found, vocab)
-    table = VersionedTable(spark, f"{folder}/state_counts")
-    merged = add_counts(table, batch_id, increments, ["state", "cluster"], STATE_COUNTS_SCHEMA)
-    publish(clusters.ranking_messages(clusters.rank_clusters(merged)), "message",
-            RANKING_CHANNEL, publisher, batch_id)
+    counts = VersionedTable(spark, f"{folder}/state_counts").write(
+        clusters.found_grid(found, vocab).select("state", "cluster", "n"), batch_id)
+    publish(clusters.ranking_messages(clusters.rank_clusters(counts)), "message",
+            RANKING_CHANNEL, publisher, batch_id, f"{folder}/outbox")
 
 
 def learned_state_ranking(spark: SparkSession, folder: str, seed: DataFrame) -> DataFrame:
     """The per-state ranking over the stored cumulative counts of closed epochs, with every
     category of the newest vocabulary."""
     from jobpulse.operators import clusters
-    from jobpulse.streaming.jobs import STATE_COUNTS_SCHEMA
     counts = VersionedTable(spark, f"{folder}/state_counts").read_latest(STATE_COUNTS_SCHEMA)
     vocab = timeline_vocabulary(_with_valid_from(seed), learned_timeline(spark, folder))
     found = counts.groupBy("state").agg(F.collect_list(F.struct("cluster", "n")).alias("found"))
@@ -204,9 +200,10 @@ def close_all_epochs(spark: SparkSession, folder: str, seed: DataFrame,
     if top is None or (state.closed is not None and top <= state.closed):
         return learned_timeline(spark, folder)
     seed_pairs = seed.select("cluster", "term").distinct()
-    _close(spark, folder, seed, seed_pairs, top, last + 1, origin, seconds, support, ratio)
+    _close(spark, folder, seed, seed_pairs, top, last + 1, origin, seconds, support, ratio,
+           f"closing={last}")
     if count_states:
-        _count_closed(spark, folder, seed, state.closed, top, last + 1)
+        _count_closed(spark, folder, seed, top, last + 1)
     progress.write(spark.createDataFrame([(state.max_micros, top)], PROGRESS_SCHEMA), last + 1)
     return learned_timeline(spark, folder)
 

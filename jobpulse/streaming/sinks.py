@@ -9,6 +9,7 @@ the batch id travels with every message so that a consumer can drop repeats.
 from __future__ import annotations
 
 from collections.abc import Callable, Iterable
+from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -19,9 +20,12 @@ Publisher = Callable[[str, Iterable[str]], None]
 
 
 def publish(df: DataFrame, column: str, channel: str,
-            publisher_factory: Callable[[], Publisher] | None, batch_id: int) -> None:
-    """Publish ``column`` of every row on ``channel``, one client per partition."""
+            publisher_factory: Callable[[], Publisher] | None, batch_id: int,
+            outbox: str) -> None:
+    """Publish ``column`` of every row on ``channel``, one client per partition; without a
+    publisher the messages go to ``outbox/channel=<channel>/batch_id=N``."""
     if publisher_factory is None:
+        log_batch(df.select(F.col(column).alias("message")), f"{outbox}/channel={channel}", batch_id)
         return
 
     def send(rows):
@@ -36,6 +40,13 @@ def log_batch(df: DataFrame, folder: str, batch_id: int) -> None:
     df.write.mode("overwrite").json(f"{folder.rstrip('/')}/batch_id={batch_id}")
 
 
+def read_outbox(spark: SparkSession, *outboxes: str) -> DataFrame:
+    """(channel, batch_id, message) of all messages that jobs left in their outboxes."""
+    boxes = [spark.read.schema("message string, channel string, batch_id bigint").json(box)
+             for box in outboxes]
+    return reduce(DataFrame.unionByName, boxes).select("channel", "batch_id", "message")
+
+
 def preview(df: DataFrame, rows: int = 10) -> None:
     """Print the first rows of a result, as an operator would watch a running job."""
     df.show(rows, truncate=False)
@@ -136,13 +147,14 @@ class DailyCounts:
                        self.schema)
         increments.unpersist()
 
-    def read(self, since=None) -> DataFrame:
-        """The current counts, optionally only of days on or after ``since`` (a date string)."""
+    def read(self, since=None, below: int | None = None) -> DataFrame:
+        """The current counts, optionally only of days on or after ``since`` (a date string), or
+        as they were before batch ``below``."""
         paths = []
         for d in self.days():
             if since is not None and d < since:
                 continue
-            version = self._day_table(d).latest()
+            version = self._day_table(d).latest(below)
             if version is not None:
                 paths.append(self._day_table(d).path(version))
         if not paths:
