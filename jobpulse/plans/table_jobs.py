@@ -11,7 +11,8 @@ import datetime as dt
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from jobpulse.operators import admission, authors, clusters, learner, learning, terms, trend
+from jobpulse.operators import (admission, authors, clusters, insights, learner, learning, terms,
+                                trend)
 from jobpulse.plans.context import FeedData
 from jobpulse.session import input_fingerprint, materialize
 from jobpulse.sources import messages as msg
@@ -406,3 +407,40 @@ def state_ranking_with_learning(spark: SparkSession, data_dir: str) -> DataFrame
     vocab = learner.timeline_vocabulary(d.vocab, timeline)
     return clusters.rank_clusters(clusters.found_grid(found, vocab)).select(
         "state", "cluster", "n", "rank")
+
+
+# --- reports -------------------------------------------------------------------------------
+
+def _tag_clusters(d: FeedData, dictionary: DataFrame) -> DataFrame:
+    return insights.tag_clusters(dictionary, d.vocab.select("term", "cluster"))
+
+
+def category_share_by_state(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each state's category counts as shares of its matched occurrences."""
+    return insights.category_shares(state_cluster_grid(spark, data_dir))
+
+
+def category_growth_by_state(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Daily category counts per state and their change from the day before."""
+    d = FeedData(spark, data_dir)
+    daily = materialize(spark, insights.daily_tag_counts(d.admitted_tagged))
+    stems = terms.tag_stems(daily.where(F.col("tag").isNotNull()))
+    return insights.category_growth(daily, _tag_clusters(d, stems), d.vocab)
+
+
+def learned_category_usage(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How often each learned category term was used after its promotion."""
+    d = FeedData(spark, data_dir)
+    learned = vocabulary_learn(spark, data_dir).join(d.vocab, ["cluster", "term"], "left_anti")
+    return insights.learned_usage(d.admitted_tagged, learned, d.admitted_dictionary)
+
+
+def recruiter_directory(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The five authors with the most job posts in each state and category."""
+    d = FeedData(spark, data_dir)
+    return insights.recruiters(d.admitted_tagged, _tag_clusters(d, d.admitted_dictionary))
+
+
+def topic_health(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Hourly counts of posts, notices, corrupt, redelivered, late and admitted messages."""
+    return msg.topic_health(FeedData(spark, data_dir).messages)

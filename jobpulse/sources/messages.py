@@ -11,11 +11,11 @@ from __future__ import annotations
 
 from collections.abc import Iterable
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from jobpulse.functions.text import mentions_keyword
-from jobpulse.functions.timefmt import epoch_millis_or
+from jobpulse.functions.timefmt import bucket_index, bucket_time, epoch_millis_or
 
 _INTEGRAL = ("BIGINT", "INT", "SMALLINT", "TINYINT")
 _NUMBER_ARRAY = "^ARRAY<(BIGINT|INT|SMALLINT|TINYINT|DOUBLE|FLOAT|DECIMAL\\([0-9]+,[0-9]+\\)|VOID)>$"
@@ -109,6 +109,8 @@ def parse_messages(messages: DataFrame, extra: Iterable[str] = ()) -> DataFrame:
         keep(_coordinates(o)).alias("coordinates"),
         keep(_field(o, "$.id").isNotNull() & ~F.coalesce(_kind(_field(o, "$.id")) == "VOID",
                                                          F.lit(False))).alias("has_id"),
+        keep(_field(o, "$.delete").isNotNull()).alias("is_delete"),
+        keep(_field(o, "$.limit").isNotNull()).alias("is_limit"),
         *[F.col(c) for c in extra],
     )
 
@@ -124,7 +126,35 @@ def admissible(parsed: DataFrame, keywords: Iterable[str] = ("job",), country: s
                language: str = "en") -> DataFrame:
     """Parsed messages that the fetcher forwards: a job post placed in the country and written
     in the language (all comparisons exact; missing fields fail)."""
-    return parsed.where(~F.col("is_corrupt")
-                        & (F.col("country_code") == country)
-                        & (F.col("lang") == language)
-                        & mentions_keyword(F.col("text"), keywords))
+    return parsed.where(is_admissible(keywords, country, language))
+
+
+def is_admissible(keywords: Iterable[str] = ("job",), country: str = "US",
+                  language: str = "en") -> Column:
+    """The test of :func:`admissible` as a column over parsed messages."""
+    return (~F.col("is_corrupt") & (F.col("country_code") == country) & (F.col("lang") == language)
+            & mentions_keyword(F.col("text"), keywords))
+
+
+def topic_health(messages: DataFrame, lateness_seconds: int = 10) -> DataFrame:
+    """Counts per hour of arrival: messages, and those that are corrupt, notices, posts, admitted,
+    redelivered (the post's id came before) or late (their post was written more than
+    ``lateness_seconds`` before they arrived)."""
+    # Messages without an id are no repeats of each other: each is a partition of its own.
+    same_post = Window.partitionBy("id", F.when(F.col("id").isNull(), F.col("msg_offset")))
+    delay = F.unix_micros("arrival_time") - F.unix_micros("event_time")
+    is_post = F.col("id").isNotNull()
+    parsed = parse_messages(messages, extra=("arrival_time",)).select(
+        bucket_index(F.col("arrival_time"), 3600).alias("hour"), "id", "msg_offset", "is_corrupt",
+        "is_delete", "is_limit", is_post.alias("is_post"), is_admissible().alias("admitted"),
+        (is_post & (delay > lateness_seconds * 1_000_000)).alias("late"))
+    marked = parsed.withColumn("again", F.col("is_post")
+                               & (F.col("msg_offset") > F.min("msg_offset").over(same_post)))
+    return (marked.groupBy("hour")
+            .agg(F.count(F.lit(1)).alias("messages"), F.count_if("is_corrupt").alias("corrupt"),
+                 F.count_if("is_delete").alias("deletes"), F.count_if("is_limit").alias("limits"),
+                 F.count_if("is_post").alias("posts"), F.count_if("admitted").alias("admitted"),
+                 F.count_if("again").alias("redelivered"), F.count_if("late").alias("late"))
+            .withColumn("hour_start", bucket_time(F.col("hour"), 3600))
+            .select("hour_start", "messages", "corrupt", "deletes", "limits", "posts", "admitted",
+                    "redelivered", "late"))
