@@ -1,10 +1,11 @@
 """Finding benchmark items inside training documents.
 
-For every item size, windows of that many words slide over the documents.  A window's SimHash is
-the sign, bit by bit, of the sum over its word shingles; prefix sums give it for every window
-without rereading words.  Fingerprints within ``RADIUS`` bits of an item's agree with it in at
-least one of ``RADIUS + 1`` blocks of bits, so an index over the blocks finds them all.  The
-weighted Jaccard similarity of the shingles (weighted by how often they occur) then decides.
+For every item size, windows of that many words slide over the documents; a document with fewer
+words is one window, as it may be an item cut short.  A window's SimHash is the sign, bit by bit,
+of the sum over its word shingles; prefix sums give it for every window without rereading words.
+Fingerprints within ``RADIUS`` bits of an item's agree with it in at least one of ``RADIUS + 1``
+blocks of bits, so an index over the blocks finds them all.  The weighted Jaccard similarity of the
+shingles (weighted by how often they occur) then decides.
 
 A window that shares no shingle with any item has similarity 0, so only windows around the shingles
 of items are fingerprinted.
@@ -109,8 +110,8 @@ class BenchmarkIndex:
         shared = shingle[self.shingles.places(shingle)[0]]
         sums = None
         for size, own in self.of_size.items():
-            span = size - width + 1
-            if min(size, WORDS) != width or span > len(shingle) or not np.isin(shared, own).any():
+            span = min(size - width + 1, len(shingle))
+            if min(size, WORDS) != width or not np.isin(shared, own).any():
                 continue
             if sums is None:
                 sums = np.zeros((len(shingle) + 1, 64), np.int32)
@@ -124,7 +125,7 @@ class BenchmarkIndex:
                     continue
                 similar = weighted_similarity(shingle[start: start + span], of_item)
                 if similar >= SIMILARITY and similar > found.get(item_id, (0.0,))[0]:
-                    found[item_id] = similar, start, size
+                    found[item_id] = similar, start, span + width - 1
         return found
 
 
