@@ -3,7 +3,8 @@
 The vocabulary is a trie whose nodes carry a failure link and the number of pieces that taking
 the link finishes.  One pass over a word's characters then gives the number of pieces that greedy
 longest-match-first tokenization cuts it into; no piece is ever built and no character is read
-twice.
+twice.  Only pieces marked as word ends may finish a word, so every node also carries the number of
+pieces that a word ending there still takes.
 """
 
 from __future__ import annotations
@@ -37,38 +38,42 @@ class PieceAutomaton:
                     step.append({})
                     whole.append(False)
             whole[node] = node != 0
-        fail, popped = [-1] * len(step), [0] * len(step)
+        fail, popped, last = [-1] * len(step), [0] * len(step), [0] * len(step)
         queue = deque([0])
         while queue:
             parent = queue.popleft()
             for c, node in step[parent].items():
                 queue.append(node)
-                if whole[node]:
-                    fail[node], popped[node] = 0, 1
-                    continue
+                # The longest piece shorter than the node's text, and what is left after it.
                 back, count = fail[parent], popped[parent]
                 while back >= 0 and c not in step[back]:
                     count += popped[back]
                     back = fail[back]
-                if back >= 0:
-                    fail[node], popped[node] = step[back][c], count
-        self.step, self.fail, self.popped = step, fail, popped
+                rest = step[back][c] if back >= 0 else 0
+                if WORD_END in step[node]:
+                    last[node] = 1
+                elif whole[node] and WORD_END in step[0]:
+                    last[node] = 2
+                elif last[rest]:
+                    last[node] = count + last[rest]
+                if whole[node]:
+                    fail[node], popped[node] = 0, 1
+                elif rest:
+                    fail[node], popped[node] = rest, count
+        self.step, self.fail, self.popped, self.last = step, fail, popped, last
 
     def count(self, word: str) -> int:
         """Pieces of ``word``; a word that the pieces cannot spell counts as one unknown piece."""
         step, fail, popped = self.step, self.fail, self.popped
         node = total = 0
-        for c in word + WORD_END:
+        for c in word:
             while c not in step[node]:
                 total += popped[node]
                 node = fail[node]
                 if node < 0:
                     return 1
             node = step[node][c]
-        while node > 0:
-            total += popped[node]
-            node = fail[node]
-        return total if node == 0 else 1
+        return total + self.last[node] if self.last[node] else 1
 
 
 @lru_cache(maxsize=2)
