@@ -5,7 +5,8 @@ path of a page the extractor adds up text length and punctuation over the nodes
 ratios (per node) are smoothed over the neighbouring nodes in page order, fused by multiplication,
 and compared with a threshold that follows the page's own spread.  The paths above it mark the
 content; everything in their common container that is not furniture is the article, so that short
-headings and paragraphs stay.
+headings and paragraphs stay.  Where a page marks its article or main part itself, that element is
+the container.
 """
 
 from __future__ import annotations
@@ -167,9 +168,18 @@ def main_text(html: str | None) -> str:
     blocks = [b for b in text_blocks(html or "") if not b[3]]
     if not blocks:
         return ""
-    articles = [b for b in blocks if "article" in b[0]] or [b for b in blocks if "main" in b[0]]
-    blocks = articles or blocks
-    chosen = content_paths(blocks)
+    articles = [b for b in blocks if "article" in b[0]]
+    if articles:
+        # Article elements that are mostly links are teasers of other pages.
+        unlinked = Counter()
+        for path, text, linked, _ in articles:
+            unlinked[path[:path.index("article")]] += len(text) - 2 * linked
+        return "\n".join(text for path, text, linked, _ in articles
+                         if unlinked[path[:path.index("article")]] > 0 or 2 * linked < len(text))
+    main = [b for b in blocks if "main" in b[0]]
+    chosen = content_paths(main or blocks)
+    if main:
+        return "\n".join(text for path, text, linked, _ in main if path in chosen or 2 * linked < len(text))
     if not chosen:
         return ""
     containers = [path[:-1] for path in chosen]
