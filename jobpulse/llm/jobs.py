@@ -15,7 +15,9 @@ from pyspark.sql import functions as F
 
 from jobpulse.llm.decontaminate import find_contamination
 from jobpulse.llm.html_text import extract_main_text
+from jobpulse.llm.importance import draw_documents, importance_weights
 from jobpulse.llm.jaccard_join import similar_groups
+from jobpulse.llm.language import fit_languages, identify_languages
 from jobpulse.llm.packing import pack_documents
 from jobpulse.llm.quality import CUT, fit_quality, score_quality
 from jobpulse.llm.repeated_spans import remove_repeats
@@ -115,3 +117,18 @@ def document_quality(spark: SparkSession, data_dir: str) -> DataFrame:
 def document_token_counts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Words and greedy longest-match tokens of every document."""
     return token_counts(_table(spark, data_dir, "documents"), _tokenizer_file())
+
+
+def document_languages(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The language of every document, learned from four fifths of those whose language is known."""
+    docs, fold = _table(spark, data_dir, "documents").select("doc_id", "text", "lang"), _fold(5)
+    found = identify_languages(docs, fit_languages(docs.filter(fold != 0)))
+    return found.select("doc_id", F.coalesce(fold == 0, F.lit(False)).alias("held_out"), "lang_pred", "score")
+
+
+def benchmark_like_sample(spark: SparkSession, data_dir: str) -> DataFrame:
+    """A quarter of the documents with at least 20 words, drawn by how much they read like the benchmark."""
+    weighted = importance_weights(spark, _table(spark, data_dir, "documents"),
+                                  _table(spark, data_dir, "benchmark"))
+    return draw_documents(spark, weighted, percent=25, least_words=20, seed=7).select(
+        "doc_id", "n_features", "weight", "score", "rank", "n_words")
