@@ -7,39 +7,24 @@ from pyspark.sql import functions as F
 
 from jobpulse.functions.stem import stem
 from jobpulse.functions.timefmt import bucket_index, bucket_time
-from jobpulse.operators.joins import broadcast_if_small
 
 
 def term_clusters(occurrences: DataFrame, vocab: DataFrame) -> DataFrame:
     """Each term occurrence paired with every cluster that holds the term; unknown terms drop.
 
-    The vocabulary side is small and checked, so this is a broadcast hash join that keeps the
-    occurrences where they are.  With a ``valid_from`` column the pair must already be valid at
+    Spark broadcasts the vocabulary as long as it is small, which keeps the occurrences where they
+    are.  With a ``valid_from`` column the pair must already be valid at
     the occurrence's ``event_time``.
     """
     cols = ["term", "cluster"] + (["valid_from"] if "valid_from" in vocab.columns
                                   and "event_time" in occurrences.columns else [])
-    lookup = broadcast_if_small(vocab.select(*cols).dropDuplicates(["term", "cluster"]))
+    lookup = vocab.select(*cols).dropDuplicates(["term", "cluster"])
     joined = occurrences.join(lookup, "term")
     if "valid_from" in cols:
         joined = joined.where(F.col("valid_from") <= F.col("event_time")).drop("valid_from")
     return joined
 
 
-def state_cluster_summary(posts: DataFrame, vocab: DataFrame) -> DataFrame:
-    """(state, cluster, n) from posts with ``state`` and ``terms``, in one aggregation.
-
-    Rows with a cluster are the matched counts; every post also lands in its state's group
-    (through a null cluster when it matched nothing), so the seen states come from the same
-    aggregate.  Counts and seen states then share one shuffle instead of reading and stemming
-    the posts twice.
-    """
-    lookup = broadcast_if_small(vocab.select("term", "cluster").dropDuplicates(["term", "cluster"]))
-    occurrences = posts.select("state", F.explode_outer("terms").alias("term"))
-    matched = occurrences.join(lookup, "term", "left")
-    return matched.groupBy("state", "cluster").agg(F.count(F.lit(1)).alias("n"))
-
-
 def state_cluster_found(posts: DataFrame, vocab: DataFrame,
                         stop_terms=("job", "hire")) -> DataFrame:
     """(state, found): for every state seen among posts with ``state`` and ``tags``, the list of
@@ -56,7 +41,7 @@ def state_cluster_found(posts: DataFrame, vocab: DataFrame,
     keyed = (per_tag.select(F.coalesce(stem(F.col("tag")), F.lit("")).alias("term"), "states")
              .select("term", F.inline("states"))
              .select("state", "c", F.when(~F.col("term").isin(list(stop_terms)), F.col("term")).alias("term")))
-    lookup = broadcast_if_small(vocab.select("term", "cluster").dropDuplicates(["term", "cluster"]))
+    lookup = vocab.select("term", "cluster").dropDuplicates(["term", "cluster"])
     per_cluster = (keyed.join(lookup, "term", "left")
                    .groupBy("state", "cluster").agg(F.sum("c").cast("bigint").alias("n")))
     return per_cluster.groupBy("state").agg(F.collect_list(F.struct("cluster", "n")).alias("found"))
@@ -74,24 +59,6 @@ def found_grid(found: DataFrame, vocab: DataFrame) -> DataFrame:
     return cluster_grid(found, vocab, found_counts(found))
 
 
-def summary_counts(summary: DataFrame) -> DataFrame:
-    return summary.where(F.col("cluster").isNotNull())
-
-
-def summary_states(summary: DataFrame) -> DataFrame:
-    return summary.select("state").distinct()
-
-
-def state_cluster_counts(matched: DataFrame) -> DataFrame:
-    """(state, cluster, n): matched occurrences per state and cluster; the null state is a group."""
-    return matched.groupBy("state", "cluster").agg(F.count(F.lit(1)).alias("n"))
-
-
-def seen_states(posts: DataFrame) -> DataFrame:
-    """Distinct states of posts, the null state included."""
-    return posts.select("state").distinct()
-
-
 def cluster_names(vocab: DataFrame) -> Column:
     """Scalar column: the sorted distinct cluster names of a (small) vocabulary."""
     return vocab.agg(F.array_sort(F.collect_set("cluster"))).scalar()
@@ -115,6 +82,14 @@ def rank_clusters(grid: DataFrame, *by: str) -> DataFrame:
     return grid.withColumn("rank", F.row_number().over(order))
 
 
+def ranked_counts(counts: DataFrame, vocab: DataFrame) -> DataFrame:
+    """(state, cluster, n, rank) from partial counts (state, cluster, n), in which a null cluster only says
+    that its state was seen."""
+    per_cluster = counts.groupBy("state", "cluster").agg(F.sum("n").cast("bigint").alias("n"))
+    found = per_cluster.groupBy("state").agg(F.collect_list(F.struct("cluster", "n")).alias("found"))
+    return rank_clusters(found_grid(found, vocab)).select("state", "cluster", "n", "rank")
+
+
 def state_cluster_names(ranking: DataFrame) -> DataFrame:
     """(state, clusters): each known state's cluster names in rank order, comma-separated."""
     ordered = F.array_sort(F.collect_list(F.struct("rank", "cluster")))
@@ -171,7 +146,7 @@ def state_ranking_snapshots(posts: DataFrame, vocab: DataFrame, seconds: int = 5
     over windows fill in the counts.  The output has one row per (active window, seen state,
     category), which is what the replay must show.
     """
-    lookup = broadcast_if_small(vocab.select("term", "cluster").dropDuplicates(["term", "cluster"]))
+    lookup = vocab.select("term", "cluster").dropDuplicates(["term", "cluster"])
     occurrences = posts.select(bucket_index(F.col("event_time"), seconds).alias("b"), "state",
                                F.explode_outer("terms").alias("term"))
     increments = (occurrences.join(lookup, "term", "left")

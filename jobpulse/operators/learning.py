@@ -14,112 +14,53 @@ from fractions import Fraction
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from jobpulse.operators.joins import broadcast_if_small
-from jobpulse.operators.terms import explode_values
+from jobpulse.operators.terms import STOP_TERMS
 
 MIN_SUPPORT = 100
 RATIO = 0.2
 
 
-def known_terms(vocab: DataFrame) -> DataFrame:
-    return broadcast_if_small(vocab.select("term").distinct())
-
-
 def novel_terms(occurrences: DataFrame, vocab: DataFrame) -> DataFrame:
-    """Term occurrences whose term is in no cluster (anti-join with the broadcast vocabulary)."""
-    return occurrences.join(known_terms(vocab), "term", "left_anti")
-
-
-def candidate_counts(novel: DataFrame) -> DataFrame:
-    """(term, n): occurrences of each unknown term."""
-    return novel.groupBy("term").agg(F.count(F.lit(1)).alias("n"))
-
-
-def novel_with_context(posts: DataFrame, vocab: DataFrame, *keep: str) -> DataFrame:
-    """One row per distinct unknown term of a post: ``t``, its occurrences ``nt`` in the post and
-    the post's whole ``terms`` list."""
-    term, present = explode_values(F.array_distinct("terms"), "term")
-    distinct_terms = posts.select(*keep, term, "terms").where(present)
-    novel = distinct_terms.join(known_terms(vocab), "term", "left_anti")
-    return novel.select(*keep, F.col("term").alias("t"),
-                        F.size(F.filter("terms", lambda x: x == F.col("term"))).alias("nt"),
-                        "terms")
-
-
-def candidate_cooccurrence(posts: DataFrame, vocab: DataFrame) -> DataFrame:
-    """(term, cluster, co) with co > 0, for unknown terms and clusters, over posts with ``terms``.
-
-    Each post contributes (occurrences of t) x (occurrences of c's terms).  Work stays within
-    the post row: its distinct unknown terms are paired with its own known occurrences (looked up
-    in the broadcast vocabulary), then summed by (term, cluster) with partial aggregation.
-    """
-    lookup = broadcast_if_small(vocab.select("term", "cluster").distinct())
-    novel = novel_with_context(posts, vocab)
-    known = novel.select("t", "nt", F.explode("terms").alias("term")).join(lookup, "term")
-    return (known.groupBy(F.col("t").alias("term"), "cluster")
-            .agg(F.sum("nt").cast("bigint").alias("co")))
-
-
-def known_tag_list(dictionary: DataFrame, vocab: DataFrame, stop_terms) -> list[str]:
-    """Tags whose stem is a vocabulary term or a stop term (a small, size-checked list)."""
-    from jobpulse.operators.terms import MAX_TAG_SET, dictionary_facts
-    rows = vocab.select("term").distinct().limit(MAX_TAG_SET + 1).collect()
-    if len(rows) > MAX_TAG_SET:
-        raise ValueError("vocabulary too large to filter tag arrays with")
-    _, tags = dictionary_facts(dictionary, [r.term for r in rows] + list(stop_terms))
-    return tags
-
-
-def candidate_summary_by_tag(posts: DataFrame, vocab: DataFrame, dictionary: DataFrame,
-                             stop_terms=("job", "hire")) -> DataFrame:
-    """The same (t, cluster, n, co) summary from posts with ``tags``, stemming only distinct tags.
-
-    Per post, each distinct tag that is not known (by the few tags stemming to a vocabulary or
-    stop term) is paired with a marker and with every tag occurrence of the post.  Pairs are
-    summed per (tag, tag) first, and only then mapped to stems and clusters: support and
-    co-occurrence are sums of products, so summing per tag pair and then per stem gives the
-    same totals.  Filters only touch aggregated values, so none reaches the stem dictionary.
-    """
-    known = known_tag_list(dictionary, vocab, stop_terms)
-    known_arr = F.array(*[F.lit(t) for t in known]).cast("array<string>")
-    per_post = (posts.select("tags", F.explode_outer(F.array_except(F.col("tags"), known_arr))
-                             .alias("a"))
-                .where(F.col("a").isNotNull())
-                .withColumn("na", F.size("tags") - F.size(F.array_remove("tags", F.col("a")))))
-    # Each distinct unknown tag meets the post's distinct known tags, weighted by both counts;
-    # a null partner carries the tag's own count.
-    partners = F.concat(F.array(F.lit(None).cast("string")),
-                        F.array_intersect(F.col("tags"), known_arr))
-    paired = per_post.select("a", "na", "tags", F.explode(partners).alias("b"))
-    weight = F.when(F.col("b").isNull(), F.col("na")).otherwise(
-        F.col("na") * (F.size("tags") - F.size(F.array_remove("tags", F.col("b")))))
-    pairs = paired.groupBy("a", "b").agg(F.sum(weight).cast("bigint").alias("w"))
-    stems = F.broadcast(dictionary) if dictionary_size_ok(dictionary) else dictionary
-    named = (pairs.join(stems.select(F.col("tag").alias("a"), F.col("term").alias("t")), "a")
-             .join(stems.select(F.col("tag").alias("b"), F.col("term").alias("u")), "b", "left"))
-    lookup = broadcast_if_small(vocab.select(F.col("term").alias("u"), "cluster").distinct())
-    matched = named.join(lookup, "u", "left")
-    stops = list(stop_terms)
-    return (matched.groupBy("t", "cluster").agg(
-                F.sum(F.when(F.col("b").isNull(), F.col("w"))).cast("bigint").alias("n"),
-                F.sum(F.when(F.col("cluster").isNotNull(), F.col("w"))).cast("bigint").alias("co"),
-                F.max(~F.col("t").isin(stops)).alias("_keep"))
-            .where(F.col("_keep")).drop("_keep"))
-
-
-def dictionary_size_ok(dictionary: DataFrame) -> bool:
-    from jobpulse.operators.joins import MAX_BROADCAST_ROWS
-    return dictionary.limit(MAX_BROADCAST_ROWS + 1).count() <= MAX_BROADCAST_ROWS
-
-
-def summary_counts(summary: DataFrame) -> DataFrame:
-    return (summary.where(F.col("cluster").isNull() & F.col("n").isNotNull())
-            .select(F.col("t").alias("term"), "n"))
-
-
-def summary_cooccurrence(summary: DataFrame) -> DataFrame:
-    return (summary.where(F.col("cluster").isNotNull())
-            .select(F.col("t").alias("term"), "cluster", "co"))
+    """Term occurrences whose term is in no cluster."""
+    return occurrences.join(vocab.select("term").distinct(), "term", "left_anti")
+
+
+def unknown_tags(names: DataFrame, vocab: DataFrame, stop_terms=STOP_TERMS) -> DataFrame:
+    """The rows of the (tag, term) dictionary ``names`` whose term is neither known nor a stop term."""
+    return (names.where(~F.col("term").isin(list(stop_terms)))
+            .join(vocab.select("term").distinct(), "term", "left_anti"))
+
+
+def epoch_counts(posts: DataFrame, unknown: DataFrame) -> DataFrame:
+    """(term, e, n): occurrences of every unknown term per epoch, from posts (e, tags).  They are summed
+    by tag first, so the dictionary meets few rows."""
+    return (posts.select("e", F.explode("tags").alias("tag")).groupBy("tag", "e").agg(F.count(F.lit(1)).alias("n"))
+            .join(unknown, "tag").groupBy("term", "e").agg(F.sum("n").cast("bigint").alias("n")))
+
+
+def epoch_pairs(posts: DataFrame, unknown: DataFrame, partners: DataFrame) -> DataFrame:
+    """(term, u, e, w): for every unknown term and every term u of ``partners`` (tag, term), the sum over an
+    epoch's posts (e, tags) of the product of their occurrences.  A post's distinct tags, counted once,
+    only meet its own distinct partner tags."""
+    tags = F.col("tags")
+    counted = F.transform(F.array_distinct(tags), lambda tag: F.struct(
+        tag.alias("tag"), (F.size(tags) - F.size(F.array_remove(tags, tag))).alias("n")))
+    named = partners.select(F.col("tag").alias("b"), F.col("term").alias("u"))
+    # Outer generators keep the optimizer from counting once more to leave out posts without tags.
+    met = (posts.select("e", counted.alias("bag")).select("e", "bag", F.explode_outer("bag").alias("x"))
+           .select("e", "bag", F.col("x.tag").alias("b"), F.col("x.n").alias("nb")).join(named, "b"))
+    return (met.select("e", "u", "b", "nb", F.inline_outer("bag")).where(F.col("tag") != F.col("b"))
+            .groupBy("tag", "u", "e").agg(F.sum(F.col("nb") * F.col("n")).alias("w"))
+            .join(unknown, "tag").where(F.col("term") != F.col("u"))
+            .groupBy("term", "u", "e").agg(F.sum("w").cast("bigint").alias("w")))
+
+
+def cooccurrence(posts: DataFrame, names: DataFrame, vocab: DataFrame) -> DataFrame:
+    """(term, cluster, co) with co > 0 for unknown terms and clusters, all posts taken as one epoch.  A
+    term held by two clusters counts for each."""
+    pairs = epoch_pairs(posts, unknown_tags(names, vocab), names.join(vocab.select("term").distinct(), "term"))
+    members = vocab.select(F.col("term").alias("u"), "cluster").distinct()
+    return pairs.join(members, "u").groupBy("term", "cluster").agg(F.sum("w").cast("bigint").alias("co"))
 
 
 def decide(n, total, best_co, support: int = MIN_SUPPORT, ratio: float = RATIO):

@@ -15,7 +15,6 @@ from pyspark.sql import functions as F
 
 from jobpulse.functions.stem import stem
 from jobpulse.functions.text import clean_text, hashtags, state_of, strip_locations, strip_urls
-from jobpulse.operators.joins import MAX_BROADCAST_ROWS
 
 STOP_TERMS = ("job", "hire")
 
@@ -71,12 +70,6 @@ def explode_values(values, name: str):
     return F.explode_outer(values).alias(name), F.col(name).isNotNull()
 
 
-# Upper bound on the tags that stem to a stop term or to a vocabulary term.  Such tag sets
-# (a few variants per stem) are brought to the driver and become literals that filter tag
-# arrays, so their size is checked.
-MAX_TAG_SET = 100_000
-
-
 def tag_stems(tags: DataFrame) -> DataFrame:
     """(tag, term) for the distinct values of column ``tag``: each distinct tag stemmed once.
 
@@ -96,41 +89,20 @@ def tags_of(posts_with_tags: DataFrame) -> DataFrame:
     return posts_with_tags.select(tag).where(present)
 
 
-def dictionary_facts(dictionary: DataFrame, terms) -> tuple[int, list[str]]:
-    """(number of distinct tags, the tags whose stem is one of ``terms``) in one small job.
-
-    Written as an aggregate rather than a filter, so the stem test runs once per distinct tag.
-    """
-    wanted = F.when(F.col("term").isin(list(terms)), F.col("tag"))
-    row = dictionary.agg(F.count(F.lit(1)).alias("n"),
-                         F.slice(F.collect_set(wanted), 1, MAX_TAG_SET + 1).alias("tags")).first()
-    if len(row.tags) > MAX_TAG_SET:
-        raise ValueError("too many tags stem to the given terms to filter arrays with them")
-    return row.n, sorted(row.tags)
-
-
-def without_tags(tags, excluded: list[str]):
-    """``tags`` without the ``excluded`` values (a hash-set test per element)."""
-    if not excluded:
-        return tags
-    return F.filter(tags, lambda t: ~t.isin(excluded))
-
-
 def stemmed_occurrences(posts_with_tags: DataFrame, dictionary: DataFrame,
                         stop_terms: Iterable[str] = STOP_TERMS, *keep: str) -> DataFrame:
     """One row per term occurrence: ``keep`` columns, ``pos`` among the post's remaining terms,
     ``tag`` and its stem ``term``.
 
-    Stop terms are dropped at the array level through the few tags that stem to them, so
-    positions are right without regrouping; stems come from a join with the distinct-tag
-    dictionary, broadcast when its size allows.
+    The tags of the stop terms are the few English forms of these words, so they are looked up once
+    and dropped from the tag arrays; positions are then right without regrouping.  Stems come from a
+    join with the distinct-tag dictionary.
     """
-    size, stops = dictionary_facts(dictionary, stop_terms)
-    kept = posts_with_tags.withColumn("_kept", without_tags(F.col("tags"), stops))
+    stops = dictionary.agg(F.collect_set(F.when(F.col("term").isin(list(stop_terms)), F.col("tag")))).first()[0]
+    kept = posts_with_tags.withColumn("_kept", F.filter("tags", lambda t: ~t.isin(stops)) if stops else F.col("tags"))
     occurrences = (kept.select(*keep, F.posexplode_outer("_kept").alias("pos", "tag"))
                    .where(F.col("tag").isNotNull()))
-    lookup = F.broadcast(dictionary) if size <= MAX_BROADCAST_ROWS else dictionary
-    return occurrences.join(lookup, "tag")
+    return occurrences.join(dictionary, "tag")
 
 
 def term_dictionary(posts_with_tags: DataFrame) -> DataFrame:
@@ -163,10 +135,3 @@ def stemmed_contexts(posts_with_tags: DataFrame, dictionary: DataFrame, *keep: s
     term, present = explode_values(F.col("context"), "term")
     return (contexts.select(*keep, term, "context")
             .where(present & (F.col("term") != skip)))
-
-
-def term_contexts(posts_with_terms: DataFrame, *keep: str, skip: str = "job") -> DataFrame:
-    """One row per term occurrence other than ``skip``, beside the post's whole term list."""
-    term, present = explode_values(F.col("terms"), "term")
-    return (posts_with_terms.select(*keep, term, F.col("terms").alias("context"))
-            .where(present & (F.col("term") != skip)))

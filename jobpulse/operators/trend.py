@@ -114,6 +114,21 @@ def trend(counts: DataFrame, history: int = HISTORY, seconds: int = 5) -> DataFr
     return trend_posterior(trend_prior(trend_baseline(counts, history, seconds), history))
 
 
+def backtest(counts: DataFrame, seconds: int = 5) -> DataFrame:
+    """(band, buckets, rose, mean_probability, rose_share): for each tenth of predicted probability, how
+    many buckets were followed by one with more posts.  The newest bucket has no next one yet."""
+    next_bucket = F.make_dt_interval(secs=F.lit(seconds))
+    after = counts.select((F.col("bucket_start") - next_bucket).alias("bucket_start"), F.col("n").alias("after"))
+    newest = counts.agg(F.max("bucket_start")).scalar()
+    rose = F.coalesce("after", F.lit(0)) > F.col("n")
+    return (trend(counts, seconds=seconds).where(F.col("bucket_start") < newest)
+            .join(after, "bucket_start", "left")
+            .groupBy(F.floor(F.col("probability") * 10).cast("int").alias("band"))
+            .agg(F.count(F.lit(1)).alias("buckets"), F.count_if(rose).alias("rose"),
+                 F.avg("probability").alias("mean_probability"))
+            .withColumn("rose_share", F.col("rose") / F.col("buckets")))
+
+
 def trend_message(probability: Column, n: Column) -> Column:
     return F.concat(F.lit("probability: "), significant_12(probability),
                     F.lit("current count:"), n.cast("string"))

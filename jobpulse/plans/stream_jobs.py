@@ -11,15 +11,18 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from jobpulse.operators import admission, learner
+from jobpulse.operators import admission
+from jobpulse.operators.learner import VocabularyHistory, run_folder
 from jobpulse.plans.context import FeedData
 from jobpulse.plans.table_jobs import message_points
 from jobpulse.sources import messages as msg
 from jobpulse.session import files_fingerprint
 from jobpulse.sources import tables
 from jobpulse.sources.feed import flatten_posts
+from jobpulse.sources.versions import VersionedTable
 from jobpulse.streaming import jobs
-from jobpulse.streaming.sinks import VersionedTable, read_outbox
+from jobpulse.streaming import learning as stream_learning
+from jobpulse.streaming.sinks import read_outbox
 from jobpulse.streaming.sources import landed_files, message_file_stream, post_feed_stream
 
 AVAILABLE_NOW = {"availableNow": True}
@@ -37,7 +40,7 @@ def _folder(spark: SparkSession, job: str, data_dir: str, table: str) -> str:
     """
     dimensions = tuple(files_fingerprint(spark, landed_files(data_dir, t))
                        for t in (tables.VOCAB_SEED, tables.US_STATES))
-    root = learner.run_folder(spark, job, data_dir, dimensions)
+    root = run_folder(spark, job, data_dir, dimensions)
     key = ["path", "length", "modificationTime"]
     files = spark.read.format("binaryFile").load(landed_files(data_dir, table)).select(*key)
     listings = VersionedTable(spark, f"{root}/files")
@@ -189,20 +192,27 @@ def windowed_counts_with_watermark(spark: SparkSession, data_dir: str) -> DataFr
     return spark.read.parquet(f"{folder}/out")
 
 
+def _learn(spark: SparkSession, data_dir: str, job: str, from_messages: bool) -> stream_learning.LearningStream:
+    """Runs the learning stream over all landed files and then closes the epochs still open."""
+    d = FeedData(spark, data_dir)
+    folder = _folder(spark, job, data_dir, tables.FEED_MESSAGES if from_messages else tables.POST_FEED)
+    learning = stream_learning.LearningStream(VocabularyHistory(spark, f"{folder}/learned", d.vocab), from_messages)
+    stream = _message_stream(spark, data_dir) if from_messages else _post_stream(spark, data_dir)
+    prepare = _tagged_messages(d) if from_messages else _tagged_posts(d)
+    stream_learning.start_vocabulary_learning(stream, prepare, learning, f"{folder}/checkpoint",
+                                              trigger=AVAILABLE_NOW).awaitTermination()
+    learning.close_all()
+    return learning
+
+
 def vocabulary_learn_stream(spark: SparkSession, data_dir: str) -> DataFrame:
     """The vocabulary learned from the post stream: epochs close as the watermark passes them, and
     the remaining epochs once all landed files are read.  Ends with the same vocabulary as the
     table job."""
-    from jobpulse.streaming import learning as stream_learning
-    d = FeedData(spark, data_dir)
-    folder = _folder(spark, "vocabulary_learn_stream", data_dir, tables.POST_FEED)
+    return _learn(spark, data_dir, "vocabulary_learn_stream", False).history.vocabulary()
 
-    def prepare(batch: DataFrame) -> DataFrame:
-        return d.with_state_and_tags(admission.admitted_posts(flatten_posts(batch)))
 
-    q = stream_learning.start_vocabulary_learning(
-        _post_stream(spark, data_dir), prepare, d.vocab, folder, f"{folder}/checkpoint",
-        trigger=AVAILABLE_NOW)
-    q.awaitTermination()
-    timeline = stream_learning.close_all_epochs(spark, folder, d.vocab)
-    return learner.timeline_vocabulary(d.vocab, timeline)
+def state_ranking_with_learning(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per-state category ranking of the topic's posts, counted with the vocabulary as it was when each post
+    was written.  Each closing counts only the epochs it closes and publishes every state's ranking."""
+    return _learn(spark, data_dir, "state_ranking_learning", True).ranking()

@@ -14,18 +14,27 @@ from pyspark.sql import functions as F
 from jobpulse.operators import (admission, authors, clusters, insights, learner, learning, terms,
                                 trend)
 from jobpulse.plans.context import FeedData
-from jobpulse.session import input_fingerprint, materialize
+from jobpulse.session import files_fingerprint, materialize
 from jobpulse.sources import messages as msg
-from jobpulse.sources.vocabulary import export_vocabulary, vocabulary_terms as seed_terms
+from jobpulse.sources import tables
+from jobpulse.sources.versions import VersionedTable
+from jobpulse.sources.vocabulary import vocabulary_terms as seed_terms
+from jobpulse.sources.vocabulary import write_vocabulary_file
 
 DEFAULT_EPOCH_END = dt.datetime(2025, 3, 13, tzinfo=dt.timezone.utc)
 
 
+def _stored(spark: SparkSession, data_dir: str, name: str, rows: DataFrame) -> DataFrame:
+    """``rows`` written as the new version of the table ``name`` in the work folder.  If the write fails, the
+    version before it stays current."""
+    return VersionedTable(spark, learner.run_folder(spark, "tables", name, data_dir)).replace(rows)
+
+
 # --- posts and admission -------------------------------------------------------------------
 
 def post_flatten(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The typed post table all table jobs read, with resolved event time."""
-    return FeedData(spark, data_dir).posts
+    """The typed post table, with resolved event time, written for other readers."""
+    return _stored(spark, data_dir, "posts", FeedData(spark, data_dir).posts)
 
 
 def keyword_filter(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -214,6 +223,11 @@ def trend_posterior(spark: SparkSession, data_dir: str) -> DataFrame:
     return _posterior(FeedData(spark, data_dir))
 
 
+def trend_backtest(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How often the next bucket really held more posts, for each tenth of predicted probability."""
+    return trend.backtest(materialize(spark, _bucket_counts(FeedData(spark, data_dir))))
+
+
 def trend_messages(spark: SparkSession, data_dir: str) -> DataFrame:
     """The trend channel's text line of each score."""
     return trend.trend_messages(_posterior(FeedData(spark, data_dir)))
@@ -261,8 +275,10 @@ def heavy_hitter_authors(spark: SparkSession, data_dir: str) -> DataFrame:
 # --- vocabulary ----------------------------------------------------------------------------
 
 def vocabulary_load(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The seed vocabulary, one row per (cluster, term), valid since 1970."""
-    return FeedData(spark, data_dir).vocab
+    """The seed vocabulary, one row per (cluster, term), valid since 1970: version 0 of the vocabulary that
+    the learner goes on from."""
+    d = FeedData(spark, data_dir)
+    return VersionedTable(spark, learner.run_folder(spark, "vocabulary", data_dir, _dimensions(d))).write(d.vocab, 0)
 
 
 def vocabulary_terms(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -271,8 +287,10 @@ def vocabulary_terms(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def vocabulary_export(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The seed vocabulary in its JSON file form."""
-    return export_vocabulary(FeedData(spark, data_dir).vocab)
+    """The seed vocabulary in its JSON file form, written as a new file and read back."""
+    folder = learner.run_folder(spark, "vocabulary_files", data_dir)
+    return spark.read.text(write_vocabulary_file(FeedData(spark, data_dir).vocab, folder)).select(
+        F.col("value").alias("vocab_json"))
 
 
 def novel_terms(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -282,52 +300,43 @@ def novel_terms(spark: SparkSession, data_dir: str) -> DataFrame:
             .select("id", "received_at", "pos", "term"))
 
 
-def _candidate_summary(d: FeedData) -> DataFrame:
-    return learning.candidate_summary_by_tag(d.admitted_tagged, d.vocab, d.admitted_dictionary)
+def _one_epoch(d: FeedData) -> tuple[DataFrame, DataFrame]:
+    """The tags of all admitted posts, as one epoch, and their (tag, term) dictionary."""
+    posts = materialize(d.spark, d.admitted_tagged.select(F.lit(0).cast("bigint").alias("e"), "tags"))
+    return posts, materialize(d.spark, terms.tag_stems(terms.tags_of(posts)))
 
 
-def _candidate_counts(d: FeedData) -> DataFrame:
-    return learning.summary_counts(_candidate_summary(d))
-
-
-def _cooccurrence(d: FeedData) -> DataFrame:
-    return learning.summary_cooccurrence(_candidate_summary(d))
+def _counts_and_cooccurrence(d: FeedData) -> tuple[DataFrame, DataFrame]:
+    posts, names = _one_epoch(d)
+    counts = learning.epoch_counts(posts, learning.unknown_tags(names, d.vocab)).select("term", "n")
+    return counts, learning.cooccurrence(posts, names, d.vocab)
 
 
 def candidate_counts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Support of every unknown term, the whole input as one epoch."""
-    return _candidate_counts(FeedData(spark, data_dir))
+    return _counts_and_cooccurrence(FeedData(spark, data_dir))[0]
 
 
 def candidate_cooccurrence(spark: SparkSession, data_dir: str) -> DataFrame:
     """Co-occurrence of unknown terms with seed categories, the whole input as one epoch."""
-    return _cooccurrence(FeedData(spark, data_dir))
-
-
-def _decisions(d: FeedData) -> DataFrame:
-    summary = _candidate_summary(d)
-    return learning.candidate_decisions(learning.summary_counts(summary),
-                                        learning.summary_cooccurrence(summary))
+    return _counts_and_cooccurrence(FeedData(spark, data_dir))[1]
 
 
 def candidate_decisions(spark: SparkSession, data_dir: str) -> DataFrame:
     """New, merge or hold for every unknown term, the whole input as one epoch."""
-    return _decisions(FeedData(spark, data_dir))
+    return learning.candidate_decisions(*_counts_and_cooccurrence(FeedData(spark, data_dir)))
 
 
 def vocabulary_apply(spark: SparkSession, data_dir: str) -> DataFrame:
     """The seed vocabulary grown by one epoch's promotions over the whole input."""
-    d = FeedData(spark, data_dir)
-    return learning.vocabulary_apply(d.vocab, _decisions(d), DEFAULT_EPOCH_END)
+    return learning.vocabulary_apply(FeedData(spark, data_dir).vocab, candidate_decisions(spark, data_dir),
+                                     DEFAULT_EPOCH_END)
 
 
 def candidate_prune(spark: SparkSession, data_dir: str) -> DataFrame:
     """The candidate pool carried forward after one epoch over the whole input."""
-    d = FeedData(spark, data_dir)
-    summary = _candidate_summary(d)
-    decisions = learning.candidate_decisions(learning.summary_counts(summary),
-                                             learning.summary_cooccurrence(summary))
-    return learning.candidate_prune(decisions, learning.summary_cooccurrence(summary))
+    counts, met = _counts_and_cooccurrence(FeedData(spark, data_dir))
+    return learning.candidate_prune(learning.candidate_decisions(counts, met), met)
 
 
 # --- raw message topic ---------------------------------------------------------------------
@@ -338,8 +347,8 @@ def parse_posts(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def corrupt_message_quarantine(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Messages that are not exactly one JSON object, set aside unchanged."""
-    return msg.corrupt_messages(FeedData(spark, data_dir).messages)
+    """Messages that are not exactly one JSON object, set aside unchanged in a table of their own."""
+    return _stored(spark, data_dir, "corrupt_messages", msg.corrupt_messages(FeedData(spark, data_dir).messages))
 
 
 def feed_fetch_admit(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -366,47 +375,33 @@ def message_points(parsed: DataFrame) -> DataFrame:
 
 # --- the learner over epochs ---------------------------------------------------------------
 
-def _timeline(d: FeedData, posts: DataFrame, job: str,
-              dictionary: DataFrame | None = None) -> DataFrame:
-    sources = (input_fingerprint(d.spark, d.feed), input_fingerprint(d.spark, d.messages),
-               input_fingerprint(d.spark, d.seed), input_fingerprint(d.spark, d.table("us_states")))
-    folder = learner.run_folder(d.spark, job, sources, learner.DEFAULT_ORIGIN,
-                                learner.EPOCH_SECONDS, learning.MIN_SUPPORT, learning.RATIO)
-    return learner.learn_timeline(d.spark, posts, d.vocab, folder, dictionary=dictionary)
+def _dimensions(d: FeedData) -> tuple:
+    return tuple(files_fingerprint(d.spark, tables.table_path(d.data_dir, t))
+                 for t in (tables.VOCAB_SEED, tables.US_STATES))
+
+
+def _learned(d: FeedData) -> learner.VocabularyHistory:
+    """The stored history of the vocabulary over the admitted stored posts, brought up to date."""
+    folder = learner.run_folder(d.spark, "vocabulary_learn", d.data_dir, _dimensions(d))
+    history = learner.VocabularyHistory(d.spark, folder, d.vocab)
+    history.follow(learner.epoch_posts(d.admitted_tagged),
+                   str(files_fingerprint(d.spark, tables.table_path(d.data_dir, tables.POST_FEED))))
+    return history
 
 
 def vocabulary_learn(spark: SparkSession, data_dir: str) -> DataFrame:
     """The vocabulary grown epoch by epoch (20-second epochs) from admitted stored posts."""
-    d = FeedData(spark, data_dir)
-    timeline = _timeline(d, d.admitted_tagged, "vocabulary_learn", d.admitted_dictionary)
-    return learner.timeline_vocabulary(d.vocab, timeline)
+    return _learned(FeedData(spark, data_dir)).vocabulary()
 
 
 def vocabulary_changes(spark: SparkSession, data_dir: str) -> DataFrame:
     """The learner's log of promotions with the counters behind each decision."""
-    d = FeedData(spark, data_dir)
-    return learner.timeline_changes(_timeline(d, d.admitted_tagged, "vocabulary_learn",
-                                              d.admitted_dictionary))
-
+    return _learned(FeedData(spark, data_dir)).changes()
 
-def message_posts(d: FeedData) -> DataFrame:
-    """Admissible posts of the raw topic with state and tags."""
-    return d.with_state_and_tags(msg.admissible(msg.parse_messages(d.messages)))
 
-
-def state_ranking_with_learning(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Per-state category ranking of the raw topic's posts, counted with the vocabulary as it
-    was when each post was written."""
-    d = FeedData(spark, data_dir)
-    posts = message_posts(d)
-    dictionary = materialize(spark, terms.tag_stems(terms.tags_of(posts)))
-    timeline = _timeline(d, posts, "state_ranking_learning", dictionary)
-    per_cluster = learner.state_counts_with_learning(posts, dictionary, timeline, d.vocab)
-    found = per_cluster.groupBy("state").agg(
-        F.collect_list(F.struct("cluster", "n")).alias("found"))
-    vocab = learner.timeline_vocabulary(d.vocab, timeline)
-    return clusters.rank_clusters(clusters.found_grid(found, vocab)).select(
-        "state", "cluster", "n", "rank")
+def learner_pool(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The terms that the learner still holds after its last epoch, with their counters."""
+    return _learned(FeedData(spark, data_dir)).pool()
 
 
 # --- reports -------------------------------------------------------------------------------

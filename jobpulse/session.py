@@ -51,35 +51,16 @@ def committed(spark: SparkSession, path: str) -> bool:
     return marker.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).exists(marker)
 
 
-def input_fingerprint(spark: SparkSession, df) -> tuple:
-    """(path, size, modification time) of every file a file-based DataFrame reads, so that a
-    stored result keyed by it is not reused after the input changed."""
-    hadoop = spark.sparkContext._jvm.org.apache.hadoop.fs
-    conf = spark.sparkContext._jsc.hadoopConfiguration()
-    out = []
-    for name in sorted(df.inputFiles()):
-        path = hadoop.Path(name)
-        status = path.getFileSystem(conf).getFileStatus(path)
-        out.append((name, status.getLen(), status.getModificationTime()))
-    return tuple(out)
-
-
 def materialize(spark: SparkSession, df):
-    """``df`` written once as Parquet under the session's work folder and read back, when a
-    work folder is set.
+    """``df`` written once as Parquet under the session's work folder and read back.
 
     Used for small intermediate tables (such as the distinct-tag stem dictionary) that several
     branches of a job read: they are computed in one pass, and the optimizer cannot push filters
-    from those branches into them.  Without a work folder the plan is returned unchanged and is
-    recomputed where it is used.  Each call writes a new folder under ``<work>/materialized``.
+    from those branches into them.  Each call writes a new folder under ``<work>/materialized``.
     """
-    try:
-        root = work_dir(spark)
-    except RuntimeError:
-        return df
-    path = f"{root}/materialized/{uuid.uuid4().hex}"
+    path = f"{work_dir(spark)}/materialized/{uuid.uuid4().hex}"
     df.write.parquet(path)
-    return spark.read.parquet(path)
+    return spark.read.schema(df.schema).parquet(path)
 
 
 def files_fingerprint(spark: SparkSession, pattern: str) -> tuple:

@@ -1,220 +1,111 @@
-"""The vocabulary learner on a stream: stage each batch's epoch counts, learn over closed epochs.
-
-Every micro-batch reduces its posts to term-level counts per epoch (``dn``: occurrences of a
-candidate term; ``w``: products of occurrences of a candidate and another term in one post),
-staged under its batch id so that a replay rewrites the same folder.  When the watermark
-(greatest event time seen, less the allowed lateness) passes the end of epochs, those epochs
-are closed: the promotion timeline is solved over all closed epochs, starting from the
-previous timeline, which stays right for the epochs it covered (a decision only depends on
-earlier epochs), so few passes are needed.  Each closing writes a vocabulary version.
-
-Posts that arrive after their epoch has closed are staged like all others, and the timeline is
-solved again with them, so the vocabulary never depends on how the feed was split into batches.
+"""The vocabulary learner on a stream: stage each batch's tags, learn epochs as they close.
+
+Every micro-batch stages its posts' epochs, tags and states under its batch id, so that a replay
+rewrites the same folder.  When the watermark (greatest event time seen, less the allowed lateness)
+passes the end of epochs, these are closed: the stored
+:class:`~jobpulse.operators.learner.VocabularyHistory` goes on from the last closed epoch, reading only
+the posts after it.  A post that comes after its epoch has closed takes the history back to that epoch,
+so the vocabulary never depends on how the feed was split into batches.
 """
 
 from __future__ import annotations
 
-import datetime as dt
-
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from jobpulse.operators.joins import broadcast_if_small
-from jobpulse.operators.learner import (DEFAULT_ORIGIN, EPOCH_SECONDS, TIMELINE_SCHEMA,
-                                        epoch_of, solve_timeline, timeline_vocabulary)
-from jobpulse.operators.learning import MIN_SUPPORT, RATIO
-from jobpulse.operators.terms import STOP_TERMS, tag_stems, tags_of
-from jobpulse.streaming.jobs import RANKING_CHANNEL, STATE_COUNTS_SCHEMA, credible_time
-from jobpulse.streaming.sinks import VersionedTable
-
-STATE_TAG_SCHEMA = "state string, tag string, e bigint, c bigint"
-DN_SCHEMA = "t string, e bigint, dn bigint"
-W_SCHEMA = "t string, u string, e bigint, w bigint"
+from jobpulse.operators import clusters
+from jobpulse.operators.learner import VocabularyHistory, epoch_posts, state_counts_with_learning
+from jobpulse.operators.terms import tag_stems, tags_of
+from jobpulse.session import materialize
+from jobpulse.sources.versions import VersionedTable
+from jobpulse.streaming.jobs import RANKING_CHANNEL, credible_time
+from jobpulse.streaming.sinks import publish
+
+STAGED_SCHEMA = "e bigint, tags array<string>, state string, batch_id bigint, day bigint"
+EPOCH_COUNTS_SCHEMA = "state string, cluster string, e bigint, n bigint, step int"
 PROGRESS_SCHEMA = "max_micros bigint, closed bigint"
 
 
-def staged_rows(posts: DataFrame, seed: DataFrame, origin: dt.datetime, seconds: int,
-                stop_terms=STOP_TERMS) -> tuple[DataFrame, DataFrame]:
-    """(dn, w) of one batch of posts with ``event_time`` and ``tags``, for every candidate term
-    (a stem outside the seed and the stop terms); only the batch's distinct tags are stemmed."""
-    stems = F.broadcast(tag_stems(tags_of(posts)))
-    per_post = (posts.select(epoch_of(F.col("event_time"), origin, seconds).alias("e"), "tags",
-                             F.explode_outer(F.array_distinct("tags")).alias("a"))
-                .where(F.col("a").isNotNull())
-                .withColumn("na", F.size("tags") - F.size(F.array_remove("tags", F.col("a")))))
-    seed_terms = broadcast_if_small(seed.select(F.col("term").alias("t")).distinct())
-    named = (per_post.join(stems.select(F.col("tag").alias("a"), F.col("term").alias("t")), "a")
-             .where(~F.col("t").isin(list(stop_terms)))
-             .join(seed_terms, "t", "left_anti"))
-    dn = named.groupBy("t", "e").agg(F.sum("na").cast("bigint").alias("dn"))
-    pairs = (named.select("t", "e", "a", "na", "tags",
-                          F.explode(F.array_distinct("tags")).alias("b"))
-             .where(F.col("b") != F.col("a"))
-             .withColumn("w", F.col("na") * (F.size("tags")
-                                             - F.size(F.array_remove("tags", F.col("b")))))
-             .join(stems.select(F.col("tag").alias("b"), F.col("term").alias("u")), "b")
-             .where((F.col("u") != F.col("t")) & ~F.col("u").isin(list(stop_terms)))
-             .groupBy("t", "u", "e").agg(F.sum("w").cast("bigint").alias("w")))
-    return dn, pairs
-
-
-def _solve_closed(spark: SparkSession, folder: str, seed: DataFrame, closed: int, batch_id: int,
-                  initial: DataFrame, support: int, ratio: float, solution: str) -> DataFrame:
-    dn_all = (spark.read.schema(DN_SCHEMA + ", batch_id bigint").parquet(f"{folder}/staged/dn")
-              .where((F.col("batch_id") <= batch_id) & (F.col("e") <= closed))
-              .groupBy("t", "e").agg(F.sum("dn").cast("bigint").alias("dn")))
-    w_all = (spark.read.schema(W_SCHEMA + ", batch_id bigint").parquet(f"{folder}/staged/w")
-             .where((F.col("batch_id") <= batch_id) & (F.col("e") <= closed))
-             .groupBy("t", "u", "e").agg(F.sum("w").cast("bigint").alias("w")))
-    promotable = broadcast_if_small(dn_all.groupBy("t").agg(F.sum("dn").alias("s"))
-                                    .where(F.col("s") > support).select("t"))
-    knowable = broadcast_if_small(
-        seed.select(F.col("term").alias("u")).unionByName(promotable.select(F.col("t").alias("u")))
-        .distinct())
-    dn = dn_all.join(promotable, "t")
-    w = w_all.join(promotable, "t").join(knowable, "u")
-    return solve_timeline(spark, dn, w, seed, f"{folder}/solve/{solution}",
-                          initial=initial, support=support, ratio=ratio)
-
-
-def start_vocabulary_learning(stream: DataFrame, prepare, seed: DataFrame, folder: str,
-                              checkpoint: str, origin: dt.datetime = DEFAULT_ORIGIN,
-                              seconds: int = EPOCH_SECONDS, lateness_seconds: int = 3600,
-                              support: int = MIN_SUPPORT, ratio: float = RATIO,
-                              trigger: dict | None = None, count_states: bool = False,
-                              publisher=None) -> StreamingQuery:
-    """Learn the vocabulary from a stream of posts; ``prepare`` gives ``event_time`` and
-    ``tags`` (and ``state`` with ``count_states``); ``seed`` is (cluster, term[, valid_from]).
-    Vocabulary versions are written to ``folder/vocabulary/v=<batch id>`` whenever epochs
-    close or gain late posts.  With ``count_states``, the posts of closed epochs are then also
-    counted per state and category with the vocabulary valid when they were written, and every
-    seen state's ranking is published."""
-    spark = stream.sparkSession
-    progress = VersionedTable(spark, f"{folder}/progress")
-    seed_pairs = seed.select("cluster", "term").distinct().persist()
-    size = seconds * 1_000_000
-    start = int(origin.timestamp() * 1_000_000)
+class LearningStream:
+    """What a learning stream keeps below ``history.folder``.  With ``count_states``, the posts of closed
+    epochs are also counted per state and category, with the vocabulary valid when they were written,
+    and every seen state's ranking is published."""
+
+    def __init__(self, history: VocabularyHistory, count_states: bool = False, publisher=None):
+        self.history, self.count_states, self.publisher = history, count_states, publisher
+        self.spark, self.folder = history.spark, history.folder
+        self.progress = VersionedTable(self.spark, f"{self.folder}/progress")
+        self.epochs_a_day = max(1, 86_400 // history.seconds)
+
+    def stage(self, posts: DataFrame, batch_id: int) -> None:
+        state = "state" if self.count_states else F.lit(None).cast("string").alias("state")
+        rows = epoch_posts(posts, state, origin=self.history.origin, seconds=self.history.seconds)
+        (rows.withColumn("day", F.floor(F.col("e") / self.epochs_a_day)).write.mode("overwrite")
+         .partitionBy("day").parquet(f"{self.folder}/staged/batch_id={batch_id}"))
+
+    def close(self, first: int | None, last: int, batch_id: int) -> None:
+        """Learns the staged epochs from ``first`` (default: the first there is) to ``last``."""
+        rows = (self.spark.read.schema(STAGED_SCHEMA).parquet(f"{self.folder}/staged")
+                .where((F.col("batch_id") <= batch_id) & (F.col("e") <= last)))
+        if first is not None:
+            rows = rows.where((F.col("day") >= first // self.epochs_a_day) & (F.col("e") >= first))
+        step = self.history.learn(rows, first)
+        if step is None or not self.count_states:
+            return
+        names = materialize(self.spark, tag_stems(tags_of(rows)))
+        (state_counts_with_learning(rows, names, self.history.known(last))
+         .write.mode("overwrite").parquet(f"{self.folder}/state_counts/step={step}"))
+        publish(clusters.ranking_messages(self.ranking()), "message", RANKING_CHANNEL, self.publisher, batch_id,
+                f"{self.folder}/outbox")
+
+    def ranking(self) -> DataFrame:
+        """(state, cluster, n, rank) over all closed epochs, with every category learned so far.  Each
+        epoch's counts come from the last step that learned it."""
+        after = Window.orderBy("step").rowsBetween(1, Window.unboundedFollowing)
+        steps = self.history.steps().withColumn("redone", F.min("first").over(after))
+        counts = (self.spark.read.schema(EPOCH_COUNTS_SCHEMA).parquet(f"{self.folder}/state_counts")
+                  .join(steps, "step").where(F.col("redone").isNull() | (F.col("e") < F.col("redone"))))
+        return clusters.ranked_counts(counts, self.history.known())
+
+    def close_all(self) -> None:
+        """Closes every staged epoch, as at the end of a replay; a stream that resumes later goes on."""
+        last = self.progress.latest()
+        if last is None:
+            return
+        top = self.spark.read.schema(STAGED_SCHEMA).parquet(f"{self.folder}/staged").agg(F.max("e")).first()[0]
+        state = self.progress.read(last, PROGRESS_SCHEMA).first()
+        if top is not None and (state.closed is None or top > state.closed):
+            self.close(None if state.closed is None else state.closed + 1, top, last + 1)
+            self.progress.write(self.spark.createDataFrame([(state.max_micros, top)], PROGRESS_SCHEMA), last + 1)
+
+
+def start_vocabulary_learning(stream: DataFrame, prepare, learning: LearningStream, checkpoint: str,
+                              lateness_seconds: int = 3600, trigger: dict | None = None) -> StreamingQuery:
+    """Learn the vocabulary from a stream of posts; ``prepare`` gives ``event_time`` and ``tags``, and
+    ``state`` if states are counted."""
+    history, progress = learning.history, learning.progress
+    size, start = history.seconds * 1_000_000, int(history.origin.timestamp() * 1_000_000)
 
     def handle(batch: DataFrame, batch_id: int) -> None:
         before = progress.read(progress.latest(below=batch_id), PROGRESS_SCHEMA).first()
-        closed_before = before.closed if before and before.closed is not None else None
+        closed_before = before.closed if before else None
         posts = prepare(batch).persist()
-        dn, w = staged_rows(posts, seed_pairs, origin, seconds)
-        dn.write.mode("overwrite").parquet(f"{folder}/staged/dn/batch_id={batch_id}")
-        w.write.mode("overwrite").parquet(f"{folder}/staged/w/batch_id={batch_id}")
-        if count_states:
-            per_tag = (posts.select("state", epoch_of(F.col("event_time"), origin, seconds)
-                                    .alias("e"), F.explode_outer("tags").alias("tag"))
-                       .groupBy("state", "tag", "e").agg(F.count(F.lit(1)).alias("c")))
-            per_tag.write.mode("overwrite").parquet(f"{folder}/staged/state/batch_id={batch_id}")
-        epoch = epoch_of(F.col("event_time"), origin, seconds)
-        seen, first = posts.agg(F.max(F.unix_micros(credible_time(posts))), F.min(epoch)).first()
+        learning.stage(posts, batch_id)
+        epochs = epoch_posts(posts, credible_time(posts).alias("t"), origin=history.origin, seconds=history.seconds)
+        seen, first = epochs.agg(F.max(F.unix_micros("t")), F.min("e")).first()
         posts.unpersist()
-        latest = max([x for x in (seen, before.max_micros if before else None) if x is not None],
-                     default=None)
+        latest = max((t for t in (seen, before.max_micros if before else None) if t is not None), default=None)
         closed = closed_before
         if latest is not None:
             # Last epoch whose end is at or before the watermark.
-            candidate = (latest - lateness_seconds * 1_000_000 - start) // size - 1
-            if closed_before is None or candidate > closed_before:
-                closed = candidate
+            passed = (latest - lateness_seconds * 1_000_000 - start) // size - 1
+            closed = passed if closed_before is None else max(passed, closed_before)
         late = closed_before is not None and first is not None and first <= closed_before
-        if closed is not None and (closed != closed_before or late):
-            _close(spark, folder, seed, seed_pairs, closed, batch_id, origin, seconds, support,
-                   ratio, f"batch={batch_id}")
-            if count_states:
-                _count_closed(spark, folder, seed, closed, batch_id, publisher)
-        progress.write(spark.createDataFrame([(latest, closed)], PROGRESS_SCHEMA), batch_id)
+        if closed != closed_before or late:
+            since = None if closed_before is None else min(first, closed_before + 1) if late else closed_before + 1
+            learning.close(since, closed, batch_id)
+        progress.write(learning.spark.createDataFrame([(latest, closed)], PROGRESS_SCHEMA), batch_id)
 
     return (stream.writeStream.foreachBatch(handle).option("checkpointLocation", checkpoint)
             .trigger(**(trigger or {"processingTime": "20 seconds"})).start())
-
-
-def _close(spark, folder, seed, seed_pairs, closed, batch_id, origin, seconds, support, ratio,
-           solution):
-    timelines = VersionedTable(spark, f"{folder}/timeline")
-    vocabularies = VersionedTable(spark, f"{folder}/vocabulary")
-    initial = timelines.read(timelines.latest(below=batch_id), TIMELINE_SCHEMA)
-    timeline = _solve_closed(spark, folder, seed_pairs, closed, batch_id, initial, support,
-                             ratio, solution)
-    timelines.write(timeline, batch_id)
-    vocabularies.write(timeline_vocabulary(_with_valid_from(seed), timeline, origin, seconds),
-                       batch_id)
-
-
-def _count_closed(spark, folder, seed, closed, batch_id, publisher=None):
-    """Store the per-state category counts of all closed epochs, each occurrence counted with the
-    vocabulary valid in its epoch.  Late posts can change when a term was promoted, so the counts
-    are made from the staged counts per state, tag and epoch."""
-    from jobpulse.operators import clusters
-    from jobpulse.streaming.sinks import publish
-    staged = (spark.read.schema(STATE_TAG_SCHEMA + ", batch_id bigint")
-              .parquet(f"{folder}/staged/state")
-              .where((F.col("batch_id") <= batch_id) & (F.col("e") <= closed)))
-    per_tag = staged.groupBy("state", "tag", "e").agg(F.sum("c").cast("bigint").alias("c"))
-    stems = F.broadcast(tag_stems(per_tag.where(F.col("tag").isNotNull())))
-    keyed = per_tag.join(stems, "tag", "left").select(
-        "state", "e", "c", F.when(~F.col("term").isin(list(STOP_TERMS)), F.col("term"))
-        .alias("term"))
-    timeline = learned_timeline(spark, folder)
-    members = broadcast_if_small(
-        seed.select("term", "cluster", F.lit(-(2 ** 62)).cast("bigint").alias("since"))
-        .unionByName(timeline.select("term", "cluster", F.col("epoch").alias("since"))))
-    matched = keyed.join(members, (keyed.term == members.term) & (members.since < keyed.e),
-                         "left").select("state", "cluster", "c")
-    per_cluster = matched.groupBy("state", "cluster").agg(F.sum("c").cast("bigint").alias("n"))
-    found = per_cluster.groupBy("state").agg(F.collect_list(F.struct("cluster", "n")).alias("found"))
-    vocab = timeline_vocabulary(_with_valid_from(seed), timeline)
-    counts = VersionedTable(spark, f"{folder}/state_counts").write(
-        clusters.found_grid(found, vocab).select("state", "cluster", "n"), batch_id)
-    publish(clusters.ranking_messages(clusters.rank_clusters(counts)), "message",
-            RANKING_CHANNEL, publisher, batch_id, f"{folder}/outbox")
-
-
-def learned_state_ranking(spark: SparkSession, folder: str, seed: DataFrame) -> DataFrame:
-    """The per-state ranking over the stored cumulative counts of closed epochs, with every
-    category of the newest vocabulary."""
-    from jobpulse.operators import clusters
-    counts = VersionedTable(spark, f"{folder}/state_counts").read_latest(STATE_COUNTS_SCHEMA)
-    vocab = timeline_vocabulary(_with_valid_from(seed), learned_timeline(spark, folder))
-    found = counts.groupBy("state").agg(F.collect_list(F.struct("cluster", "n")).alias("found"))
-    return clusters.rank_clusters(clusters.found_grid(found, vocab)).select(
-        "state", "cluster", "n", "rank")
-
-
-def close_all_epochs(spark: SparkSession, folder: str, seed: DataFrame,
-                     origin: dt.datetime = DEFAULT_ORIGIN, seconds: int = EPOCH_SECONDS,
-                     support: int = MIN_SUPPORT, ratio: float = RATIO,
-                     count_states: bool = False) -> DataFrame:
-    """Close every staged epoch, as at the end of a replay or backfill, and return the final
-    timeline.  It is stored as the version after the newest one, so the stream's state stays
-    consistent if it resumes later."""
-    progress = VersionedTable(spark, f"{folder}/progress")
-    last = progress.latest()
-    if last is None:
-        return spark.createDataFrame([], TIMELINE_SCHEMA)
-    staged = spark.read.schema(DN_SCHEMA).parquet(f"{folder}/staged/dn")
-    top = staged.agg(F.max("e").alias("e")).first().e
-    state = progress.read(last, PROGRESS_SCHEMA).first()
-    if top is None or (state.closed is not None and top <= state.closed):
-        return learned_timeline(spark, folder)
-    seed_pairs = seed.select("cluster", "term").distinct()
-    _close(spark, folder, seed, seed_pairs, top, last + 1, origin, seconds, support, ratio,
-           f"closing={last}")
-    if count_states:
-        _count_closed(spark, folder, seed, top, last + 1)
-    progress.write(spark.createDataFrame([(state.max_micros, top)], PROGRESS_SCHEMA), last + 1)
-    return learned_timeline(spark, folder)
-
-
-def _with_valid_from(seed: DataFrame) -> DataFrame:
-    if "valid_from" in seed.columns:
-        return seed
-    return seed.withColumn("valid_from", F.timestamp_seconds(F.lit(0)))
-
-
-def learned_timeline(spark: SparkSession, folder: str) -> DataFrame:
-    """The newest stored promotion timeline of a learning stream."""
-    timelines = VersionedTable(spark, f"{folder}/timeline")
-    return timelines.read(timelines.latest(), TIMELINE_SCHEMA)

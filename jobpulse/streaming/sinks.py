@@ -14,7 +14,7 @@ from functools import reduce
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from jobpulse.session import committed
+from jobpulse.sources.versions import VersionedTable
 
 Publisher = Callable[[str, Iterable[str]], None]
 
@@ -52,51 +52,6 @@ def preview(df: DataFrame, rows: int = 10) -> None:
     df.show(rows, truncate=False)
 
 
-class VersionedTable:
-    """A table kept as whole versions ``folder/v=<batch id>``.
-
-    Batch ``b`` reads the newest committed version below ``b`` and writes version ``b``, so a
-    replayed batch id rewrites the same version from the same input and is never applied
-    twice.  Versions are small aggregates (counts per key), not raw rows.
-    """
-
-    def __init__(self, spark: SparkSession, folder: str):
-        self.spark = spark
-        self.folder = folder.rstrip("/")
-
-    def versions(self) -> list[int]:
-        jvm = self.spark.sparkContext._jvm
-        path = jvm.org.apache.hadoop.fs.Path(self.folder)
-        fs = path.getFileSystem(self.spark.sparkContext._jsc.hadoopConfiguration())
-        if not fs.exists(path):
-            return []
-        found = []
-        for status in fs.listStatus(path):
-            name = status.getPath().getName()
-            if name.startswith("v=") and committed(self.spark, f"{self.folder}/{name}"):
-                found.append(int(name[2:]))
-        return sorted(found)
-
-    def path(self, version: int) -> str:
-        return f"{self.folder}/v={version}"
-
-    def latest(self, below: int | None = None) -> int | None:
-        vs = [v for v in self.versions() if below is None or v < below]
-        return vs[-1] if vs else None
-
-    def read(self, version: int | None, schema: str) -> DataFrame:
-        if version is None:
-            return self.spark.createDataFrame([], schema)
-        return self.spark.read.schema(schema).parquet(self.path(version))
-
-    def read_latest(self, schema: str) -> DataFrame:
-        return self.read(self.latest(), schema)
-
-    def write(self, df: DataFrame, version: int) -> DataFrame:
-        df.write.mode("overwrite").parquet(self.path(version))
-        return self.spark.read.parquet(self.path(version))
-
-
 def add_counts(table: VersionedTable, batch_id: int, increments: DataFrame, keys: list[str],
                schema: str) -> DataFrame:
     """Merge count increments into ``table`` as version ``batch_id``; null keys merge as keys.

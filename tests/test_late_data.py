@@ -33,15 +33,15 @@ def test_a_clock_that_runs_ahead_loses_no_posts(spark, scratch):
     def tagged(batch):
         return d.with_state_and_tags(admission.admitted_posts(flatten_posts(batch)))
 
-    folder = os.path.join(scratch, "learn")
+    stream = learning.LearningStream(learner.VocabularyHistory(spark, os.path.join(scratch, "learn"), d.vocab))
     learning.start_vocabulary_learning(
-        post_feed_stream(spark, glob, max_files=1), tagged, d.vocab, folder,
-        os.path.join(scratch, "ck1"), lateness_seconds=10, trigger=ONCE).awaitTermination()
-    final = learning.close_all_epochs(spark, folder, d.vocab)
-    want = learner.learn_timeline(spark, d.with_state_and_tags(posts), d.vocab,
-                                  os.path.join(scratch, "table"), dictionary=d.admitted_dictionary)
-    assert want.count() > 0
-    assert multiset(spark_rows(final)) == multiset(spark_rows(want))
+        post_feed_stream(spark, glob, max_files=1), tagged, stream, os.path.join(scratch, "ck1"),
+        lateness_seconds=10, trigger=ONCE).awaitTermination()
+    stream.close_all()
+    whole = learner.VocabularyHistory(spark, os.path.join(scratch, "table"), d.vocab)
+    whole.follow(learner.epoch_posts(d.with_state_and_tags(posts)), "whole")
+    assert whole.changes().count() > 0
+    assert multiset(spark_rows(stream.history.changes())) == multiset(spark_rows(whole.changes()))
 
     folder = os.path.join(scratch, "trend")
     jobs.start_trend(post_feed_stream(spark, glob, max_files=1),

@@ -28,14 +28,18 @@ def _vocab(spark, pairs=VOCAB):
     return spark.createDataFrame(pairs, "cluster string, term string")
 
 
+def _names(spark, posts):
+    """A dictionary for made-up tags that are their own stems."""
+    return posts.select(F.explode("tags").alias("tag")).distinct().withColumn("term", F.col("tag"))
+
+
 @pytest.mark.parametrize("posts,n,total,action,cluster", CASES)
 def test_one_epoch(spark, posts, n, total, action, cluster):
-    rows = [(terms,) for copies, terms in posts for _ in range(copies)]
-    df = spark.createDataFrame(rows, "terms array<string>")
-    vocab = _vocab(spark)
-    occ = df.select(F.posexplode("terms").alias("pos", "term"))
-    counts = learning.candidate_counts(learning.novel_terms(occ, vocab))
-    co = learning.candidate_cooccurrence(df, vocab)
+    rows = [(0, terms) for copies, terms in posts for _ in range(copies)]
+    df = spark.createDataFrame(rows, "e bigint, tags array<string>")
+    vocab, names = _vocab(spark), _names(spark, df)
+    counts = learning.epoch_counts(df, learning.unknown_tags(names, vocab)).select("term", "n")
+    co = learning.cooccurrence(df, names, vocab)
     got = {r.term: r for r in learning.candidate_decisions(counts, co).collect()}["x"]
     assert (got.n, got.total, got.action, got.cluster) == (n, total, action, cluster)
     pruned = learning.candidate_prune(learning.candidate_decisions(counts, co), co).collect()
@@ -43,7 +47,8 @@ def test_one_epoch(spark, posts, n, total, action, cluster):
 
 
 def simulate(posts, vocab, origin, seconds, support=100, ratio=0.2):
-    """Epoch by epoch, as the learner is defined: returns {term: (epoch, action, cluster)}."""
+    """Epoch by epoch, as the learner is defined: {term: (epoch, action, cluster)} and, after every epoch,
+    the pool as {(term, cluster): (n, co)}."""
     members = {}
     for c, t in vocab:
         members.setdefault(t, set()).add(c)
@@ -51,7 +56,7 @@ def simulate(posts, vocab, origin, seconds, support=100, ratio=0.2):
     for ts, terms in posts:
         e = int((ts - origin).total_seconds() // seconds)
         by_epoch.setdefault(e, []).append(terms)
-    n, co, result = {}, {}, {}
+    n, co, result, pools = {}, {}, {}, {}
     for e in sorted(by_epoch):
         for terms in by_epoch[e]:
             for t in terms:
@@ -78,63 +83,81 @@ def simulate(posts, vocab, origin, seconds, support=100, ratio=0.2):
             del n[t]
             for key in [k for k in co if k[0] == t]:
                 del co[key]
-    return result
+        pools[e] = {(t, c): (n[t], v) for (t, c), v in co.items()}
+        pools[e] |= {(t, None): (n[t], 0) for t in n if not any(key[0] == t for key in co)}
+    return result, pools
 
 
-def test_many_epochs_match_simulation(spark, scratch):
-    rng = random.Random(5)
-    origin = dt.datetime(2025, 3, 10)
-    vocab = [("a", "a"), ("b", "b"), ("b", "bb")]
-    pool = ["a", "b", "bb", "x", "y", "z", "w", "v"]
-    posts = []
-    for i in range(3000):
-        ts = origin + dt.timedelta(seconds=rng.randint(0, 600))
-        k = rng.randint(1, 4)
-        bias = ["x", "a"] if i % 3 == 0 else (["y", "z"] if i % 5 == 0 else [])
-        posts.append((ts, bias + [rng.choice(pool) for _ in range(k)]))
-    df = spark.createDataFrame(posts, "event_time timestamp, terms array<string>")
-    timeline = learner.learn_timeline(spark, df, _vocab(spark, vocab), scratch,
-                                      origin=origin.replace(tzinfo=dt.timezone.utc), seconds=20,
-                                      support=100)
-    got = {r.term: (r.epoch, r.action, r.cluster) for r in timeline.collect()}
-    assert got == simulate(posts, vocab, origin, 20)
-    assert got
+ORIGIN = dt.datetime(2025, 3, 10)
+SEEDS = [("a", "a"), ("b", "b"), ("b", "bb")]
 
 
-def test_tag_inputs_equal_term_inputs(spark):
-    from conftest import data_dir
-    from jobpulse.plans.context import FeedData
-    from jobpulse.operators import terms
-
-    d = FeedData(spark, data_dir("sf0.01"))
-    origin = learner.DEFAULT_ORIGIN
-    # A low support makes many candidates, so the check covers more than the busiest terms.
-    dn_t, w_t = learner.learning_inputs(d.admitted_terms, d.vocab, origin, 3600, support=5)
-    dictionary = terms.tag_stems(terms.tags_of(d.admitted_tagged))
-    dn_g, w_g = learner.learning_inputs_by_tag(d.admitted_tagged, dictionary, d.vocab, origin,
-                                               3600, support=5)
-    assert sorted(dn_t.collect()) == sorted(dn_g.collect())
-    assert sorted(w_t.collect()) == sorted(w_g.collect())
-    assert dn_t.count() > 0 and w_t.count() > 0
-
-
-def test_learning_ranking_by_tag_equals_by_term(spark, scratch):
+def made_up_posts(seed, n, first=0, last=600):
+    rng = random.Random(seed)
+    posts = []
+    for i in range(n):
+        bias = ["x", "a"] if i % 3 == 0 else (["y", "z"] if i % 5 == 0 else [])
+        drawn = [rng.choice(["a", "b", "bb", "x", "y", "z", "w", "v", "rare" + str(i % 90)])
+                 for _ in range(rng.randint(1, 4))]
+        posts.append((ORIGIN + dt.timedelta(seconds=rng.randint(first, last)), bias + drawn))
+    return posts
+
+
+def check(history, posts, epochs):
+    result, pools = simulate(posts, SEEDS, ORIGIN, 20)
+    assert {r.term: ((r.epoch_end - ORIGIN).total_seconds() // 20 - 1, r.action, r.cluster)
+            for r in history.changes().collect()} == result
+    assert result and {r.term for r in history.pool().collect()}.isdisjoint(
+        {r.term for r in history.vocabulary().collect()})
+    for epoch in epochs:
+        known = {(c, t) for c, t in SEEDS} | {(c, t) for t, (e, _, c) in result.items() if e <= epoch}
+        assert {(r.cluster, r.term) for r in history.vocabulary(epoch).collect()} == known
+        assert {(r.term, r.cluster): (r.n, r.co) for r in history.pool(epoch).collect()} == pools[epoch]
+        assert {r.term for r in history.changes(epoch).collect()} == {t for t, v in result.items() if v[0] <= epoch}
+
+
+def epoch_table(spark, posts):
+    df = spark.createDataFrame(posts, "event_time timestamp, tags array<string>")
+    return learner.epoch_posts(df, origin=ORIGIN.replace(tzinfo=dt.timezone.utc))
+
+
+def test_history_matches_simulation_at_every_epoch(spark, scratch):
+    early, late = made_up_posts(5, 1500, 0, 299), made_up_posts(6, 1500, 300, 600)
+    history = learner.VocabularyHistory(spark, scratch, _vocab(spark, SEEDS),
+                                        origin=ORIGIN.replace(tzinfo=dt.timezone.utc))
+    history.follow(epoch_table(spark, early), "half")
+    check(history, early, [0, 7, 14])
+    # Learning goes on after the last epoch, from the stored counters.
+    history.follow(epoch_table(spark, early + late), "all")
+    assert [tuple(r) for r in history.steps().orderBy("step").collect()] == [(0, 0), (1, 15)]
+    check(history, early + late, [3, 14, 15, 22, 30])
+    # A post that comes late takes the history back to its epoch.
+    belated = (ORIGIN + dt.timedelta(seconds=105), ["x", "b", "b", "new"])
+    history.follow(epoch_table(spark, early + late + [belated]), "more")
+    assert history.steps().agg(F.max("first")).first()[0] == 15 and history.steps().count() == 3
+    check(history, early + late + [belated], [4, 5, 14, 30])
+    history.follow(None, "more")
+
+
+def test_learning_ranking_equals_counting_each_term(spark):
     from conftest import data_dir
     from jobpulse.operators import clusters, terms
-    from jobpulse.plans import table_jobs as tj
+    from jobpulse.plans import stream_jobs
     from jobpulse.plans.context import FeedData
     from jobpulse.sources import messages as msg
 
     folder = data_dir("sf0.01")
     got = {(r.state, r.cluster): (r.n, r.rank)
-           for r in tj.state_ranking_with_learning(spark, folder).collect()}
+           for r in stream_jobs.state_ranking_with_learning(spark, folder).collect()}
     d = FeedData(spark, folder)
     posts = d.analysed(msg.admissible(msg.parse_messages(d.messages)))
-    timeline = learner.learn_timeline(spark, posts, d.vocab, scratch)
-    vocab = learner.timeline_vocabulary(d.vocab, timeline)
-    occ = terms.explode_terms(posts, "event_time", "state")
-    counts = clusters.state_cluster_counts(clusters.term_clusters(occ, vocab))
-    grid = clusters.cluster_grid(clusters.seen_states(posts), vocab, counts)
-    want = {(r.state, r.cluster): (r.n, r.rank) for r in clusters.rank_clusters(grid).collect()}
-    assert timeline.count() > 0
-    assert got == want
+    history = learner.VocabularyHistory(
+        spark, learner.run_folder(spark, "whole_table", folder), d.vocab)
+    history.follow(learner.epoch_posts(d.with_state_and_tags(posts)), folder)
+    vocab = history.vocabulary()
+    occurrences = terms.explode_terms(posts, "event_time", "state")
+    counts = (clusters.term_clusters(occurrences, vocab).groupBy("state", "cluster")
+              .agg(F.count(F.lit(1)).alias("n")))
+    grid = clusters.cluster_grid(posts.select("state").distinct(), vocab, counts)
+    assert history.changes().count() > 0
+    assert got == {(r.state, r.cluster): (r.n, r.rank) for r in clusters.rank_clusters(grid).collect()}

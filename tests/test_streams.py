@@ -220,66 +220,25 @@ def test_author_leaderboard_matches_plain_ranking(spark, scratch):
     assert got == want
 
 
-def test_daily_counts_replay_and_days(spark, scratch):
-    from jobpulse.streaming.sinks import DailyCounts
-    table = DailyCounts(spark, os.path.join(scratch, "daily"), "bucket_start", ["bucket_start"],
-                        jobs.BUCKET_COUNTS_SCHEMA)
-    day1 = dt.datetime(2025, 3, 10, 23, 59, 55)
-    day2 = dt.datetime(2025, 3, 11, 0, 0, 5)
-    inc = spark.createDataFrame([(day1, 2), (day2, 3)], jobs.BUCKET_COUNTS_SCHEMA)
-    late = spark.createDataFrame([(day1, 1)], jobs.BUCKET_COUNTS_SCHEMA)
-    table.add(0, inc)
-    table.add(1, late)
-    table.add(1, late)
-    assert table.days() == ["2025-03-10", "2025-03-11"]
-    assert sorted((r.bucket_start, r.n) for r in table.read().collect()) == [(day1, 3), (day2, 3)]
-    assert [(r.bucket_start, r.n) for r in table.read("2025-03-11").collect()] == [(day2, 3)]
-
-
 def test_learning_stream_equals_table(spark, scratch):
-    from jobpulse.operators import learner
-    from jobpulse.streaming import learning as stream_learning
+    from jobpulse.operators.learner import VocabularyHistory
+    from jobpulse.streaming.learning import LearningStream, start_vocabulary_learning
     d = FeedData(spark, data_dir("sf0.01"))
     land = os.path.join(scratch, "landing")
     land_in_slices(spark, f"{d.data_dir}/post_feed.parquet", land, "received_at", 3)
-    glob = f"{land}/part-*/*.parquet"
 
     def tagged(batch):
         return d.with_state_and_tags(admission.admitted_posts(flatten_posts(batch)))
 
-    folder = os.path.join(scratch, "learn")
-    q = stream_learning.start_vocabulary_learning(
-        post_feed_stream(spark, glob, max_files=1), tagged, d.vocab, folder,
-        os.path.join(scratch, "ck"), lateness_seconds=26 * 3600, trigger=ONCE)
-    q.awaitTermination()
-    mid = stream_learning.learned_timeline(spark, folder).count()
-    final = stream_learning.close_all_epochs(spark, folder, d.vocab)
-    want = learner.learn_timeline(spark, d.admitted_tagged, d.vocab,
-                                  os.path.join(scratch, "table"),
-                                  dictionary=d.admitted_dictionary)
-    assert multiset(spark_rows(final)) == multiset(spark_rows(want))
-    assert 0 < mid <= final.count()
-
-
-def test_learning_state_counts_stream_equals_table(spark, scratch):
-    from jobpulse.streaming import learning as stream_learning
-    d = FeedData(spark, data_dir("sf0.01"))
-    land = os.path.join(scratch, "landing")
-    land_in_slices(spark, f"{d.data_dir}/feed_messages.parquet", land, "msg_offset", 3)
-    glob = f"{land}/part-*/*.parquet"
-
-    def tagged(batch):
-        return d.with_state_and_tags(msg.admissible(msg.parse_messages(batch)))
-
-    folder = os.path.join(scratch, "learn")
-    stream_learning.start_vocabulary_learning(
-        message_file_stream(spark, glob, max_files=1), tagged, d.vocab, folder,
-        os.path.join(scratch, "ck"), lateness_seconds=26 * 3600, trigger=ONCE,
-        count_states=True).awaitTermination()
-    stream_learning.close_all_epochs(spark, folder, d.vocab, count_states=True)
-    got = stream_learning.learned_state_ranking(spark, folder, d.vocab)
-    want = tj.state_ranking_with_learning(spark, d.data_dir)
-    assert multiset(spark_rows(got)) == multiset(spark_rows(want))
+    learning = LearningStream(VocabularyHistory(spark, os.path.join(scratch, "learn"), d.vocab))
+    start_vocabulary_learning(post_feed_stream(spark, f"{land}/part-*/*.parquet", max_files=1), tagged, learning,
+                              os.path.join(scratch, "ck"), trigger=ONCE).awaitTermination()
+    mid = learning.history.changes().count()
+    learning.close_all()
+    assert 0 < mid <= learning.history.changes().count()
+    for table in ("changes", "pool"):
+        want = {"changes": tj.vocabulary_changes, "pool": tj.learner_pool}[table](spark, d.data_dir)
+        assert multiset(spark_rows(getattr(learning.history, table)())) == multiset(spark_rows(want))
 
 
 def test_registered_stream_learner_equals_table(spark):
