@@ -122,35 +122,41 @@ def ranking_messages(ranking: DataFrame) -> DataFrame:
         .alias("message"))
 
 
-def state_window_terms(posts: DataFrame, seconds: int = 5) -> DataFrame:
-    """(window_start, state, term, n): term occurrences per state and tumbling window.
+def window_tag_counts(posts: DataFrame, seconds: int = 5) -> DataFrame:
+    """(b, state, tag, n): occurrences per tumbling window, state and tag of posts with ``tags``; a post
+    without tags keeps its window and state through a null tag."""
+    return (posts.select(bucket_index(F.col("event_time"), seconds).alias("b"), "state",
+                         F.explode_outer("tags").alias("tag"))
+            .groupBy("b", "state", "tag").agg(F.count(F.lit(1)).alias("n")))
+
+
+def state_window_terms(counts: DataFrame, names: DataFrame, seconds: int = 5) -> DataFrame:
+    """(window_start, state, term, n) from :func:`window_tag_counts` and the (tag, term) dictionary
+    ``names`` without stop terms.
 
     A (window, state) whose posts all lack terms keeps one row with a null term and n = 0.
     """
-    per_term = (posts.select(bucket_index(F.col("event_time"), seconds).alias("b"), "state",
-                             F.explode_outer("terms").alias("term"))
-                .groupBy("b", "state", "term").agg(F.count("term").alias("n")))
+    per_term = (counts.join(names, "tag", "left").groupBy("b", "state", "term")
+                .agg(F.sum(F.when(F.col("term").isNull(), 0).otherwise(F.col("n"))).alias("n")))
     total = F.sum("n").over(Window.partitionBy("b", "state"))
     return (per_term.withColumn("_total", total)
             .where(F.col("term").isNotNull() | (F.col("_total") == 0))
             .select(bucket_time(F.col("b"), seconds).alias("window_start"), "state", "term", "n"))
 
 
-def state_ranking_snapshots(posts: DataFrame, vocab: DataFrame, seconds: int = 5) -> DataFrame:
+def state_ranking_snapshots(counts: DataFrame, names: DataFrame, vocab: DataFrame, seconds: int = 5) -> DataFrame:
     """(snapshot_end, state, cluster, n, rank): the cumulative ranking as a dashboard showed it
-    at the end of every active window, over the posts with event time before that end.
+    at the end of every active window, over the posts with event time before that end, from
+    :func:`window_tag_counts` and the (tag, term) dictionary ``names`` without stop terms.
 
-    Per-window increments are aggregated first.  Window ends are paired with the states already
+    Window ends are paired with the states already
     seen through a range join against each state's first window (one row per state, a bounded
     dimension, broadcast), every category is added, and running sums per (state, category)
     over windows fill in the counts.  The output has one row per (active window, seen state,
     category), which is what the replay must show.
     """
-    lookup = vocab.select("term", "cluster").dropDuplicates(["term", "cluster"])
-    occurrences = posts.select(bucket_index(F.col("event_time"), seconds).alias("b"), "state",
-                               F.explode_outer("terms").alias("term"))
-    increments = (occurrences.join(lookup, "term", "left")
-                  .groupBy("b", "state", "cluster").agg(F.count(F.lit(1)).alias("n")))
+    lookup = names.join(vocab.select("term", "cluster").distinct(), "term").select("tag", "cluster")
+    increments = counts.join(lookup, "tag", "left").groupBy("b", "state", "cluster").agg(F.sum("n").alias("n"))
     active = increments.select("b").distinct()
     first_seen = increments.groupBy("state").agg(F.min("b").alias("first_b"))
     ticks = (active.join(F.broadcast(first_seen), F.col("b") >= F.col("first_b"))

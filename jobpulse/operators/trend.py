@@ -52,7 +52,11 @@ def _running(c: Column, upto: int) -> Column:
 
 def trailing_counts(counts: DataFrame, horizons: int = HORIZONS, seconds: int = 5) -> DataFrame:
     """(bucket_start, horizon, n): posts in [b - size * h, b + size) for h in 0..horizons-1."""
-    lagged = lag_counts(counts, horizons, seconds)
+    return trailing_of(lag_counts(counts, horizons, seconds), horizons)
+
+
+def trailing_of(lagged: DataFrame, horizons: int = HORIZONS) -> DataFrame:
+    """The same from :func:`lag_counts`."""
     running = F.array(*[_running(F.col("c"), h) for h in range(horizons)])
     return lagged.select("bucket_start", F.posexplode(running).alias("horizon", "n"))
 
@@ -72,8 +76,12 @@ def horizon_deltas(counts: DataFrame, horizons: int = HORIZONS, seconds: int = 5
 
 def trend_baseline(counts: DataFrame, history: int = HISTORY, seconds: int = 5) -> DataFrame:
     """(bucket_start, n, mean, k, cur): history mean of the previous buckets, how many of them
-    and whether the current one exceed it.  Comparisons are ``history * c > sum`` in integers."""
-    lagged = lag_counts(counts, history + 1, seconds)
+    and whether the current one exceed it."""
+    return baseline_of(lag_counts(counts, history + 1, seconds), history)
+
+
+def baseline_of(lagged: DataFrame, history: int = HISTORY) -> DataFrame:
+    """The same from :func:`lag_counts`.  Comparisons are ``history * c > sum`` in integers."""
     c = F.col("c")
     s = F.lit(0).cast("bigint")
     for i in range(1, history + 1):
@@ -114,6 +122,11 @@ def trend(counts: DataFrame, history: int = HISTORY, seconds: int = 5) -> DataFr
     return trend_posterior(trend_prior(trend_baseline(counts, history, seconds), history))
 
 
+def trend_of(lagged: DataFrame) -> DataFrame:
+    """The trend score of every active bucket, from :func:`lag_counts`."""
+    return trend_posterior(trend_prior(baseline_of(lagged)))
+
+
 def backtest(counts: DataFrame, seconds: int = 5) -> DataFrame:
     """(band, buckets, rose, mean_probability, rose_share): for each tenth of predicted probability, how
     many buckets were followed by one with more posts.  The newest bucket has no next one yet."""

@@ -152,6 +152,15 @@ SELECT bucket_start, 'probability: ' || printf('%.12g', probability) || 'current
 FROM posterior
 """
 
+TREND_BACKTEST_SQL = POSTS_CTE + """
+SELECT CAST(floor(10 * p.probability) AS INTEGER) AS band, count(*) AS buckets,
+       count(*) FILTER (coalesce(a.n, 0) > p.n) AS rose, avg(p.probability) AS mean_probability,
+       count(*) FILTER (coalesce(a.n, 0) > p.n) / count(*) AS rose_share
+FROM posterior p LEFT JOIN posterior a ON a.bucket_start = p.bucket_start + INTERVAL 5 SECONDS
+WHERE p.bucket_start < (SELECT max(bucket_start) FROM posterior)
+GROUP BY band
+"""
+
 STATE_TREND_BOARD_SQL = POSTS_CTE + """
 , latest AS (SELECT arg_max(probability, bucket_start) AS p FROM posterior)
 SELECT code AS state, CAST(floor(100 * p) AS INTEGER) AS pct,

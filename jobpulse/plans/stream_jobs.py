@@ -20,7 +20,7 @@ from jobpulse.session import files_fingerprint
 from jobpulse.sources import tables
 from jobpulse.sources.feed import flatten_posts
 from jobpulse.sources.versions import VersionedTable
-from jobpulse.streaming import jobs
+from jobpulse.streaming import archive, jobs
 from jobpulse.streaming import learning as stream_learning
 from jobpulse.streaming.sinks import read_outbox
 from jobpulse.streaming.sources import landed_files, message_file_stream, post_feed_stream
@@ -86,6 +86,24 @@ def job_map_points_stream(spark: SparkSession, data_dir: str) -> DataFrame:
     return spark.read.parquet(f"{folder}/points").select("msg_offset", "post_id", "lat", "lng")
 
 
+def feed_fetch_admit(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The fetcher: admissible messages of the topic, written byte for byte to an output folder.  A restarted
+    fetcher goes on after the last offsets it committed; no message is skipped or written twice."""
+    folder = _folder(spark, "feed_fetch_admit", data_dir, tables.FEED_MESSAGES)
+    admitted = _admissible_messages(_message_stream(spark, data_dir)).select("msg_offset", "value")
+    (admitted.writeStream.format("parquet").option("path", f"{folder}/admitted")
+     .option("checkpointLocation", f"{folder}/checkpoint").trigger(**AVAILABLE_NOW).start().awaitTermination())
+    return spark.read.schema(admitted.schema).parquet(f"{folder}/admitted")
+
+
+def post_archive(spark: SparkSession, data_dir: str) -> DataFrame:
+    """One typed row per post of the topic, without redeliveries and without withdrawn posts."""
+    folder = _folder(spark, "post_archive", data_dir, tables.FEED_MESSAGES)
+    archive.start_archive(_message_stream(spark, data_dir), folder, f"{folder}/checkpoint",
+                          AVAILABLE_NOW).awaitTermination()
+    return archive.settle(spark, folder)
+
+
 def _tagged_posts(d: FeedData):
     def prepare(batch: DataFrame) -> DataFrame:
         return d.with_state_and_tags(admission.admitted_posts(flatten_posts(batch)))
@@ -140,6 +158,7 @@ def _run_trend(spark: SparkSession, data_dir: str) -> str:
     q = jobs.start_trend(_post_stream(spark, data_dir), _admitted_posts, folder,
                          f"{folder}/checkpoint", trigger=AVAILABLE_NOW)
     q.awaitTermination()
+    jobs.announce_rest(spark, folder)
     return folder
 
 
@@ -167,6 +186,7 @@ def posting_trend_board(spark: SparkSession, data_dir: str) -> DataFrame:
     q = jobs.start_trend(_message_stream(spark, data_dir), _dated_messages, folder,
                          f"{folder}/checkpoint", states=d.states, trigger=AVAILABLE_NOW)
     q.awaitTermination()
+    jobs.announce_rest(spark, folder)
     scores = jobs.trend_result(spark, folder)
     from jobpulse.operators.trend import trend_message
     return scores.withColumn("message", trend_message(F.col("probability"), F.col("n")))

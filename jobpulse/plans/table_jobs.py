@@ -167,15 +167,22 @@ def ranking_messages(spark: SparkSession, data_dir: str) -> DataFrame:
     return clusters.ranking_messages(_ranking(FeedData(spark, data_dir)))
 
 
+def _window_counts(d: FeedData) -> tuple[DataFrame, DataFrame]:
+    """Tag occurrences per 5-second window and state, and the terms of these tags."""
+    counts = materialize(d.spark, clusters.window_tag_counts(d.admitted_tagged))
+    names = materialize(d.spark, terms.tag_stems(counts.where(F.col("tag").isNotNull())))
+    return counts, names.where(~F.col("term").isin(list(terms.STOP_TERMS)))
+
+
 def state_ranking_snapshots(spark: SparkSession, data_dir: str) -> DataFrame:
     """The cumulative per-state ranking as of the end of every active 5-second window."""
     d = FeedData(spark, data_dir)
-    return clusters.state_ranking_snapshots(d.admitted_terms, d.vocab)
+    return clusters.state_ranking_snapshots(*_window_counts(d), d.vocab)
 
 
 def state_window_terms(spark: SparkSession, data_dir: str) -> DataFrame:
     """Hashtag terms pooled per state and 5-second window."""
-    return clusters.state_window_terms(FeedData(spark, data_dir).admitted_terms)
+    return clusters.state_window_terms(*_window_counts(FeedData(spark, data_dir)))
 
 
 # --- volume and trend ----------------------------------------------------------------------

@@ -40,8 +40,8 @@ def _string(obj: Column, path: str) -> Column:
     return F.when(_kind(value) == "STRING", F.try_variant_get(value, "$", "string"))
 
 
-def _post_id_number(obj: Column) -> Column:
-    value = _field(obj, "$.id")
+def _post_id_number(obj: Column, path: str = "$.id") -> Column:
+    value = _field(obj, path)
     kind = _kind(value)
     as_text = F.try_variant_get(value, "$", "string")
     number = F.try_variant_get(value, "$", "decimal(38,10)")  # 1.0 and 1e3 are whole numbers too
@@ -110,6 +110,7 @@ def parse_messages(messages: DataFrame, extra: Iterable[str] = ()) -> DataFrame:
         keep(_field(o, "$.id").isNotNull() & ~F.coalesce(_kind(_field(o, "$.id")) == "VOID",
                                                          F.lit(False))).alias("has_id"),
         keep(_field(o, "$.delete").isNotNull()).alias("is_delete"),
+        keep(_post_id_number(o, "$.delete.status.id")).alias("withdrawn_id"),
         keep(_field(o, "$.limit").isNotNull()).alias("is_limit"),
         *[F.col(c) for c in extra],
     )

@@ -64,6 +64,8 @@ class LearningStream:
         epoch's counts come from the last step that learned it."""
         after = Window.orderBy("step").rowsBetween(1, Window.unboundedFollowing)
         steps = self.history.steps().withColumn("redone", F.min("first").over(after))
+        if steps.isEmpty():
+            return clusters.ranked_counts(self.spark.createDataFrame([], EPOCH_COUNTS_SCHEMA), self.history.known())
         counts = (self.spark.read.schema(EPOCH_COUNTS_SCHEMA).parquet(f"{self.folder}/state_counts")
                   .join(steps, "step").where(F.col("redone").isNull() | (F.col("e") < F.col("redone"))))
         return clusters.ranked_counts(counts, self.history.known())

@@ -64,59 +64,6 @@ def add_counts(table: VersionedTable, batch_id: int, increments: DataFrame, keys
     return table.write(merged, batch_id)
 
 
-class DailyCounts:
-    """Cumulative counts keyed by a time column, kept as one :class:`VersionedTable` per day.
-
-    A batch writes new versions only for the days its rows fall on (usually one or two, more
-    with late data), so the work per batch follows the batch, not the history.  Readers take
-    each day's newest committed version; a replayed batch id rewrites the same day versions
-    from the same predecessors, so it is never counted twice.
-    """
-
-    def __init__(self, spark: SparkSession, folder: str, time_col: str, keys: list[str],
-                 schema: str):
-        self.spark = spark
-        self.folder = folder.rstrip("/")
-        self.time_col = time_col
-        self.keys = keys
-        self.schema = schema
-
-    def _day_table(self, day: str) -> VersionedTable:
-        return VersionedTable(self.spark, f"{self.folder}/day={day}")
-
-    def days(self) -> list[str]:
-        jvm = self.spark.sparkContext._jvm
-        path = jvm.org.apache.hadoop.fs.Path(self.folder)
-        fs = path.getFileSystem(self.spark.sparkContext._jsc.hadoopConfiguration())
-        if not fs.exists(path):
-            return []
-        return sorted(s.getPath().getName()[4:] for s in fs.listStatus(path)
-                      if s.getPath().getName().startswith("day="))
-
-    def add(self, batch_id: int, increments: DataFrame) -> None:
-        day = F.date_format(F.col(self.time_col), "yyyy-MM-dd")
-        increments = increments.persist()
-        touched = [r.d for r in increments.select(day.alias("d")).distinct().collect()]
-        for d in touched:
-            add_counts(self._day_table(d), batch_id, increments.where(day == d), self.keys,
-                       self.schema)
-        increments.unpersist()
-
-    def read(self, since=None, below: int | None = None) -> DataFrame:
-        """The current counts, optionally only of days on or after ``since`` (a date string), or
-        as they were before batch ``below``."""
-        paths = []
-        for d in self.days():
-            if since is not None and d < since:
-                continue
-            version = self._day_table(d).latest(below)
-            if version is not None:
-                paths.append(self._day_table(d).path(version))
-        if not paths:
-            return self.spark.createDataFrame([], self.schema)
-        return self.spark.read.schema(self.schema).parquet(*paths)
-
-
 def write_to_kafka(df: DataFrame, servers: str, topic: str, key: str = "msg_offset",
                    value: str = "value") -> None:
     """Write a batch's rows to a Kafka topic (the message value unchanged, keyed by ``key``).

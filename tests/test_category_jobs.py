@@ -157,9 +157,9 @@ def test_ranking_snapshots(spark):
     got = {(r.snapshot_end, r.state, r.cluster): (r.n, r.rank) for r in snaps.collect()}
     for end in [ends[0], ends[len(ends) // 2], ends[-1]]:
         before = posts.where(F.col("event_time") < F.lit(end))
-        summary = clusters.state_cluster_summary(before, vocab)
-        grid = clusters.cluster_grid(clusters.summary_states(summary), vocab,
-                                     clusters.summary_counts(summary))
+        matched = clusters.term_clusters(before.select("state", F.explode("terms").alias("term")), vocab)
+        grid = clusters.cluster_grid(before.select("state").distinct(), vocab,
+                                     matched.groupBy("state", "cluster").agg(F.count("term").alias("n")))
         want = {(end, r.state, r.cluster): (r.n, r.rank)
                 for r in clusters.rank_clusters(grid).collect()}
         assert {k: v for k, v in got.items() if k[0] == end} == want

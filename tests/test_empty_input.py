@@ -16,7 +16,7 @@ def _jobs():
             if (not name.startswith("_") and fn.__module__ == module.__name__
                     and list(inspect.signature(fn).parameters) == ["spark", "data_dir"]):
                 found.append((name, fn))
-    return sorted(found)
+    return sorted(found, key=lambda job: job[0])
 
 
 @pytest.fixture(scope="module")

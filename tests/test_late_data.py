@@ -48,7 +48,7 @@ def test_a_clock_that_runs_ahead_loses_no_posts(spark, scratch):
                      lambda batch: admission.admitted_posts(flatten_posts(batch)), folder,
                      os.path.join(scratch, "ck2"), trigger=ONCE).awaitTermination()
     scored = jobs.trend_result(spark, folder)
-    latest = posts.agg(F.max(F.least("event_time", "received_at"))).first()[0]
+    latest = posts.agg(F.max("received_at")).first()[0]
     due = scored.where(F.col("bucket_start") <= F.lit(latest) - F.expr("INTERVAL 15 SECONDS")).count()
     sent = read_outbox(spark, f"{folder}/outbox")
     assert sent.count() == due > 1000

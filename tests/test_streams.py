@@ -12,6 +12,7 @@ from jobpulse.plans.context import FeedData
 from jobpulse.sources import messages as msg
 from jobpulse.sources.feed import flatten_posts
 from jobpulse.streaming import jobs
+from jobpulse.streaming.sinks import read_outbox
 from jobpulse.streaming.sources import message_file_stream, post_feed_stream
 
 ONCE = {"availableNow": True}
@@ -63,14 +64,18 @@ def test_state_ranking_and_trend_stream_equal_table(spark, scratch):
                          trigger=ONCE)
     q.awaitTermination()
     got = spark_rows(jobs.trend_result(spark, tfolder))
-    want = spark_rows(tj.trend_posterior(spark, d.data_dir))
-    assert multiset(got) == multiset(want)
+    want_scores = spark_rows(tj.trend_posterior(spark, d.data_dir))
+    assert multiset(got) == multiset(want_scores)
     got = spark_rows(jobs.trailing_result(spark, tfolder))
     assert multiset(got) == multiset(spark_rows(tj.trailing_counts(spark, d.data_dir)))
     logged = spark.read.json(os.path.join(scratch, "log"))
     assert logged.select("batch_id").distinct().count() == 4
-    # No bucket is announced twice.
+    # Every bucket is announced once, the last ones at the end.
     assert logged.groupBy("bucket_start").count().where("count > 1").count() == 0
+    assert 0 < logged.count() <= len(want_scores)
+    jobs.announce_rest(spark, tfolder)
+    jobs.announce_rest(spark, tfolder)
+    assert read_outbox(spark, f"{tfolder}/outbox").count() == len(want_scores)
 
 
 def test_restart_resumes(spark, scratch):
@@ -98,7 +103,8 @@ def test_restart_resumes(spark, scratch):
 
 
 def test_replayed_batch_is_not_applied_twice(spark, scratch):
-    from jobpulse.streaming.sinks import VersionedTable, add_counts
+    from jobpulse.sources.versions import VersionedTable
+    from jobpulse.streaming.sinks import add_counts
     table = VersionedTable(spark, os.path.join(scratch, "counts"))
     inc = spark.createDataFrame([(None, "food", 2), ("TX", "food", 1)],
                                 "state string, cluster string, n bigint")
@@ -137,8 +143,8 @@ def test_message_relay_and_board_equal_tables(spark, scratch):
                              folder, os.path.join(scratch, "ck2"), trigger=ONCE).awaitTermination()
     posts = d.analysed(msg.admissible(msg.parse_messages(d.messages)))
     occ = posts.select("state", F.explode("terms").alias("term"))
-    counts = clusters.state_cluster_counts(clusters.term_clusters(occ, d.vocab))
-    want = clusters.rank_clusters(clusters.cluster_grid(clusters.seen_states(posts), d.vocab,
+    counts = clusters.term_clusters(occ, d.vocab).groupBy("state", "cluster").agg(F.count("term").alias("n"))
+    want = clusters.rank_clusters(clusters.cluster_grid(posts.select("state").distinct(), d.vocab,
                                                         counts)).select("state", "cluster", "n",
                                                                         "rank")
     got = jobs.state_ranking_result(spark, folder)
@@ -167,22 +173,6 @@ def test_windowed_counts_drop_late_rows(spark, scratch):
     assert got == [(0, 2), (5, 1), (30, 1)]
 
 
-def test_rolling_authors_stream_equals_table(spark, scratch):
-    d = FeedData(spark, data_dir("sf0.001"))
-    land = os.path.join(scratch, "landing")
-    land_in_slices(spark, f"{d.data_dir}/post_feed.parquet", land, "received_at", 3)
-    folder = os.path.join(scratch, "authors")
-
-    def admitted(batch):
-        return admission.admitted_posts(flatten_posts(batch))
-
-    jobs.start_author_leaderboard(post_feed_stream(spark, f"{land}/part-*/*.parquet",
-                                                   max_files=1), admitted, folder,
-                                  os.path.join(scratch, "ck"), trigger=ONCE).awaitTermination()
-    got = spark_rows(jobs.rolling_authors_result(spark, folder))
-    assert multiset(got) == multiset(spark_rows(tj.rolling_author_counts(spark, d.data_dir)))
-
-
 def test_author_leaderboard_matches_plain_ranking(spark, scratch):
     from collections import Counter
     d = FeedData(spark, data_dir("sf0.001"))

@@ -24,6 +24,7 @@ CASES = {
     "trend_prior": (tj.trend_prior, sql.TREND_PRIOR_SQL),
     "trend_posterior": (tj.trend_posterior, sql.TREND_POSTERIOR_SQL),
     "trend_messages": (tj.trend_messages, sql.TREND_MESSAGES_SQL),
+    "trend_backtest": (tj.trend_backtest, sql.TREND_BACKTEST_SQL),
     "state_trend_board": (tj.state_trend_board, sql.STATE_TREND_BOARD_SQL),
     "count_report": (tj.count_report, sql.COUNT_REPORT_SQL),
     "author_counts": (tj.author_counts, sql.AUTHOR_COUNTS_SQL),
