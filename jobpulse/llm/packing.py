@@ -15,6 +15,7 @@ applied to all documents by their number within their length.
 
 from __future__ import annotations
 
+import os
 import zlib
 from bisect import bisect_left, insort
 from collections import defaultdict
@@ -158,6 +159,8 @@ def _plan(counts: dict[int, int], capacity: int, least: int) -> list[Run]:
 
 @lru_cache(maxsize=2)
 def _token_table(tokenizer_file: str) -> ChunkTable:
+    # Spark runs a task per core already; more threads only cost time and memory.
+    os.environ["TOKENIZERS_PARALLELISM"] = "false"
     from tokenizers import Tokenizer
 
     tokenizer = Tokenizer.from_file(tokenizer_file)
