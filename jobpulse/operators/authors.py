@@ -39,19 +39,6 @@ def top_authors(counts: DataFrame, k: int = 5) -> DataFrame:
     return top_n(counts, "bucket_start", k).select("bucket_start", "rank", "author", "n")
 
 
-def rolling_from_buckets(per_bucket: DataFrame, length: int = 60,
-                         slide: int = 5) -> DataFrame:
-    """(window_end, author, n) from per-bucket author counts (bucket_start, author, n): each
-    bucket count is fanned out to the ``length / slide`` windows containing it and summed."""
-    indexed = per_bucket.where(F.col("author").isNotNull()).select(
-        bucket_index(F.col("bucket_start"), slide).alias("b"), "author", "n")
-    fanned = indexed.select(
-        "b", "author", "n", F.explode(F.sequence(F.lit(1), F.lit(length // slide))).alias("j"))
-    return (fanned.groupBy((F.col("b") + F.col("j")).alias("e"), "author")
-            .agg(F.sum("n").cast("bigint").alias("n"))
-            .select(bucket_time(F.col("e"), slide).alias("window_end"), "author", "n"))
-
-
 def rolling_author_counts(posts: DataFrame, length: int = 60, slide: int = 5) -> DataFrame:
     """(window_end, author, n): posts per author in [w - length, w) for every multiple w of slide.
 
