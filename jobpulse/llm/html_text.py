@@ -4,9 +4,9 @@ A template puts its menus, adverts and articles on different tag paths.  For eve
 path of a page the extractor adds up text length and punctuation over the nodes on it.  Both
 ratios (per node) are smoothed over the neighbouring nodes in page order, fused by multiplication,
 and compared with a threshold that follows the page's own spread.  The paths above it mark the
-content; everything in their common container that is not furniture is the article, so that short
-headings and paragraphs stay.  Where a page marks its article or main part itself, that element is
-the container.
+content.  Of the article and main elements of a page, the one with the most marked text is the article,
+and all of it that is not furniture is kept, without articles nested in it, which are comments or
+teasers.  On other pages the common container of the marked paths is the article.
 """
 
 from __future__ import annotations
@@ -16,6 +16,7 @@ from collections import Counter, defaultdict
 from collections.abc import Iterator
 from html import unescape
 from statistics import fmean, pstdev
+from typing import NamedTuple
 
 import pandas as pd
 from pyspark.sql import DataFrame
@@ -55,45 +56,58 @@ NAME_PARTS = re.compile(r"[a-z]+")
 CAMEL = re.compile(r"(?<=[a-z])(?=[A-Z])")
 
 
-def _is_furniture(tag: str, attributes: str, path: tuple[str, ...]) -> bool:
+class Block(NamedTuple):
+    """A block of text: the number of its tag path, the characters inside links, whether it is furniture,
+    and the number of the innermost article or main element around it (0: none)."""
+
+    path: int
+    text: str
+    linked: int
+    furniture: bool
+    article: int
+
+
+def _is_furniture(tag: str, attributes: str, in_article: bool) -> bool:
     if tag in FURNITURE:
         return True
-    in_article = "article" in path or "main" in path
     if tag == "header":  # an article's own header holds its title
         return not in_article
     if not attributes or tag in ("html", "body", "main"):
         return False
     names = REPEATED_ARTICLES if tag == "article" else FURNITURE_NAMES
-    for name, *value in ATTRIBUTE.findall(attributes):
-        name = name.lower()
-        if name == "hidden":
+    for attribute, *value in ATTRIBUTE.findall(attributes):
+        attribute = attribute.lower()
+        if attribute == "hidden":
             return True
-        if name in ("class", "id", "role"):
-            words = NAME_PARTS.findall(CAMEL.sub(" ", "".join(value)).lower())
-            if not NOT_FURNITURE_NAMES.isdisjoint(words):
-                continue
-            if not names.isdisjoint(words) or "header" in words and not in_article:
-                return True
+        if attribute in ("class", "id", "role"):
+            for name in "".join(value).split():
+                words = NAME_PARTS.findall(CAMEL.sub(" ", name).lower())
+                if NOT_FURNITURE_NAMES.isdisjoint(words) and (
+                        not names.isdisjoint(words) or "header" in words and not in_article):
+                    return True
     return False
 
 
-def text_blocks(html: str) -> list[tuple[tuple[str, ...], str, int, bool]]:
-    """(tag path, text, characters inside links, furniture?) of every block of text in page order.
+def text_blocks(html: str) -> tuple[list[Block], list[int]]:
+    """The blocks of text in page order, and the parent of every tag path (path 0 is the page's).
 
     A block ends where an element other than inline markup starts or ends; ``br`` is white space.
     Unclosed elements end as browsers end them; raw text of scripts is never read as markup.
     """
-    blocks: list[tuple[tuple[str, ...], str, int, bool]] = []
-    stack: list[tuple[str, bool]] = []  # tag, furniture?
+    blocks: list[Block] = []
+    parents, numbers = [0], {}
+    stack = [("", 0, False, 0)]  # tag, path, furniture?, article
+    depth_of: Counter[str] = Counter()  # open elements by tag
     parts: list[str] = []
-    linked = links = 0
+    linked = links = articles = 0
     at, size = 0, len(html)
 
     def close_block() -> None:
         nonlocal parts, linked
         text = SPACE.sub(" ", "".join(parts)).strip()
         if text:
-            blocks.append((tuple(t for t, _ in stack), text, linked, bool(stack) and stack[-1][1]))
+            _, path, furniture, article = stack[-1]
+            blocks.append(Block(path, text, linked, furniture, article))
         parts, linked = [], 0
 
     while at < size:
@@ -114,30 +128,36 @@ def text_blocks(html: str) -> list[tuple[tuple[str, ...], str, int, bool]]:
         if tag in INLINE:
             if tag == "br":
                 parts.append(" ")
-            elif not closing and _is_furniture(tag, attributes, ()) and not attributes.endswith("/"):
+            elif not closing and _is_furniture(tag, attributes, False) and not attributes.endswith("/"):
                 end = re.compile(rf"</{re.escape(tag)}\s*>", re.IGNORECASE).search(html, at)
                 at = end.end() if end else at
             continue
         close_block()
         if closing:
-            for depth in range(len(stack) - 1, -1, -1):
-                if stack[depth][0] == tag:
-                    del stack[depth:]
-                    break
+            if depth_of[tag]:
+                while (ended := stack.pop()[0]) != tag:
+                    depth_of[ended] -= 1
+                depth_of[tag] -= 1
             continue
-        while stack and tag in CLOSED_BY.get(stack[-1][0], ()):
-            stack.pop()
+        while tag in CLOSED_BY.get(stack[-1][0], ()):
+            depth_of[stack.pop()[0]] -= 1
         if tag in VOID:
             continue
-        path = tuple(t for t, _ in stack)
-        furniture = bool(stack) and stack[-1][1] or _is_furniture(tag, attributes or "", path)
+        _, above, furniture, article = stack[-1]
+        furniture = furniture or _is_furniture(tag, attributes or "", article > 0)
         if tag in RAW:
             end = re.compile(rf"</{re.escape(tag)}\b[^>]*>", re.IGNORECASE).search(html, at)
             at = end.end() if end else size
             continue
-        stack.append((tag, furniture))
+        path = numbers.setdefault((above, tag), len(parents))
+        if path == len(parents):
+            parents.append(above)
+        if tag in ("article", "main"):
+            article = articles = articles + 1
+        stack.append((tag, path, furniture, article))
+        depth_of[tag] += 1
     close_block()
-    return blocks
+    return blocks, parents
 
 
 def _smooth(values: list[float]) -> list[float]:
@@ -146,49 +166,58 @@ def _smooth(values: list[float]) -> list[float]:
     return [(a + 2 * b + c) / 4 for a, b, c in zip(padded, padded[1:], padded[2:])]
 
 
-def content_paths(blocks: list[tuple[tuple[str, ...], str, int, bool]]) -> set[tuple[str, ...]]:
+def content_paths(blocks: list[Block]) -> set[int]:
     """The tag paths whose fused ratio of text and punctuation is above the page's threshold."""
     length, marks, nodes = Counter(), Counter(), Counter()
-    for path, text, linked, _ in blocks:
+    for path, text, linked, *_ in blocks:
         nodes[path] += 1
         length[path] += max(0, len(text) - 2 * linked)
         marks[path] += len(PUNCTUATION.findall(text))
-    by_text = _smooth([length[p] / nodes[p] for p, *_ in blocks])
-    by_marks = _smooth([(1 + marks[p]) / nodes[p] for p, *_ in blocks])
+    by_text = _smooth([length[b.path] / nodes[b.path] for b in blocks])
+    by_marks = _smooth([(1 + marks[b.path]) / nodes[b.path] for b in blocks])
     fused = defaultdict(list)
-    for (path, *_), a, b in zip(blocks, by_text, by_marks):
-        fused[path].append(a * b)
+    for block, a, b in zip(blocks, by_text, by_marks):
+        fused[block.path].append(a * b)
     score = {path: fmean(values) for path, values in fused.items()}
     threshold = min(pstdev(score.values()), max(score.values()))
     return {path for path, value in score.items() if value >= threshold and length[path]}
 
 
+def _below_common_container(chosen: set[int], parents: list[int]) -> list[bool]:
+    """For every tag path, whether it is the deepest one above all ``chosen`` paths, or below that.  A
+    path has a higher number than the one above it."""
+    holds = [0] * len(parents)
+    for path in chosen:
+        holds[parents[path]] += 1
+    for path in range(len(parents) - 1, 0, -1):
+        holds[parents[path]] += holds[path]
+    container = max(path for path, n in enumerate(holds) if n == len(chosen))
+    inside = [False] * len(parents)
+    for path, above in enumerate(parents):
+        inside[path] = path == container or inside[above]
+    return inside
+
+
 def main_text(html: str | None) -> str:
     """The article of a page, its blocks joined by line feeds; empty if there is none."""
-    blocks = [b for b in text_blocks(html or "") if not b[3]]
+    blocks, parents = text_blocks(html or "")
+    blocks = [b for b in blocks if not b.furniture]
     if not blocks:
         return ""
-    articles = [b for b in blocks if "article" in b[0]]
-    if articles:
-        # Article elements that are mostly links are teasers of other pages.
-        unlinked = Counter()
-        for path, text, linked, _ in articles:
-            unlinked[path[:path.index("article")]] += len(text) - 2 * linked
-        return "\n".join(text for path, text, linked, _ in articles
-                         if unlinked[path[:path.index("article")]] > 0 or 2 * linked < len(text))
-    main = [b for b in blocks if "main" in b[0]]
-    chosen = content_paths(main or blocks)
-    if main:
-        return "\n".join(text for path, text, linked, _ in main if path in chosen or 2 * linked < len(text))
+    chosen = content_paths(blocks)
+    marked = Counter()
+    for block in blocks:
+        if block.article:
+            marked[block.article] += (block.path in chosen) * max(0, len(block.text) - 2 * block.linked)
+    if marked:
+        article = max(marked, key=marked.get)
+        if marked[article] or not chosen:
+            return "\n".join(b.text for b in blocks if b.article == article)
     if not chosen:
         return ""
-    containers = [path[:-1] for path in chosen]
-    shared = 0
-    while all(len(c) > shared and c[shared] == containers[0][shared] for c in containers):
-        shared += 1
-    container = containers[0][:shared]
-    return "\n".join(text for path, text, linked, _ in blocks
-                     if path in chosen or path[:shared] == container and 2 * linked < len(text))
+    inside = _below_common_container(chosen, parents)
+    return "\n".join(b.text for b in blocks
+                     if b.path in chosen or inside[b.path] and 2 * b.linked < len(b.text))
 
 
 def extract_main_text(pages: DataFrame, html_column: str = "html") -> DataFrame:
