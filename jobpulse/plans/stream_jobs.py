@@ -62,7 +62,8 @@ def _message_stream(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def _admissible_messages(batch: DataFrame) -> DataFrame:
-    return msg.admissible(msg.parse_messages(batch, extra=("value",)))
+    kept = [c for c in ("value", "topic_partition") if c in batch.columns]
+    return msg.admissible(msg.parse_messages(batch, extra=kept))
 
 
 def _run_relay(spark: SparkSession, data_dir: str, job: str, points=None) -> str:

@@ -35,6 +35,29 @@ def publish(df: DataFrame, column: str, channel: str,
     df.select(column).foreachPartition(send)
 
 
+def publish_in_order(messages: DataFrame, channel: str, publisher_factory: Callable[[], Publisher] | None,
+                     batch_id: int, outbox: str) -> None:
+    """Publish ``value`` of every message in the order of the topic, as ``batch id, offset, value`` between
+    tabs, so that a consumer can tell repeats and gaps.
+
+    A topic keeps order within its partitions only, so each of them (``topic_partition``; without that
+    column the topic is one) has one client, which sends the batch's rows as the sort delivers them.
+    How long that can take is bounded by the size of a micro-batch.  Without a publisher the values go
+    to the outbox, where order means nothing.
+    """
+    if publisher_factory is None:
+        publish(messages, "value", channel, None, batch_id, outbox)
+        return
+
+    def send(rows):
+        client = publisher_factory()
+        client(channel, (f"{batch_id}\t{r.msg_offset}\t{r.value}" for r in rows))
+
+    parts = [c for c in messages.columns if c == "topic_partition"]
+    placed = messages.repartition(*parts) if parts else messages.repartition(1)
+    placed.sortWithinPartitions(*parts, "msg_offset").foreachPartition(send)
+
+
 def log_batch(df: DataFrame, folder: str, batch_id: int) -> None:
     """Write a batch's result lines to ``folder/batch_id=N`` (overwritten on replay)."""
     df.write.mode("overwrite").json(f"{folder.rstrip('/')}/batch_id={batch_id}")

@@ -33,7 +33,8 @@ def message_file_stream(spark: SparkSession, path: str,
 
 def kafka_messages(spark: SparkSession, servers: str, topic: str,
                    starting_offsets: str = "earliest") -> DataFrame:
-    """The raw topic read from Kafka, in the same columns as the landed-file replay.
+    """The raw topic read from Kafka, in the same columns as the landed-file replay and
+    ``topic_partition``, within which offsets count.
 
     Needs the Spark Kafka connector on the classpath.  Offsets are tracked by the query's
     checkpoint, so a restart resumes after the last committed batch.
@@ -46,4 +47,5 @@ def kafka_messages(spark: SparkSession, servers: str, topic: str,
     return raw.select(F.col("offset").alias("msg_offset"),
                       F.col("timestamp").alias("arrival_time"),
                       F.col("key").cast("string").alias("msg_key"),
-                      F.col("value").cast("string").alias("value"))
+                      F.col("value").cast("string").alias("value"),
+                      F.col("partition").alias("topic_partition"))

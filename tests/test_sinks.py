@@ -79,7 +79,34 @@ def test_relay_publishes_every_admitted_message(spark, scratch):
     for path in glob.glob(os.path.join(sent, f"{jobs.RELAY_CHANNEL}.*")):
         with open(path) as fh:
             lines += fh.read().splitlines()
-    values = sorted(line.split("\t", 1)[1] for line in lines)
+    values = sorted(line.split("\t", 2)[2] for line in lines)
     want = sorted(r.value.replace("\n", "\\n") for r in tj.feed_fetch_admit(spark, folder).collect())
     assert values == want
     assert all(line.split("\t", 1)[0] == "0" for line in lines)
+
+
+def test_relay_keeps_the_order_of_every_topic_partition(spark, scratch):
+    sent = os.path.join(scratch, "sent")
+    os.makedirs(sent)
+    # Made-up messages of three topic partitions, dealt over files and rows without order.
+    rows = spark.range(900).selectExpr("id div 3 AS msg_offset", "concat('m', id) AS value",
+                                       "CAST(id % 3 AS int) AS topic_partition")
+    landed = os.path.join(scratch, "landed")
+    rows.repartition(7, "value").write.parquet(landed)
+    for name, prepare in (("many", lambda batch: batch),
+                          ("one", lambda batch: batch.filter("topic_partition = 1").drop("topic_partition"))):
+        os.makedirs(os.path.join(sent, name))
+        jobs.start_relay(spark.readStream.schema(rows.schema).parquet(landed), prepare,
+                         os.path.join(scratch, name, "out"), os.path.join(scratch, name, "ck"),
+                         publisher=FilePublisher(os.path.join(sent, name)),
+                         trigger={"availableNow": True}).awaitTermination()
+        received = {}
+        for path in glob.glob(os.path.join(sent, name, "*")):
+            with open(path) as fh:
+                for line in fh:
+                    _, offset, value = line.rstrip("\n").split("\t")
+                    received.setdefault(int(value[1:]) % 3, []).append((path, int(offset)))
+        assert set(received) == ({0, 1, 2} if name == "many" else {1})
+        for messages in received.values():
+            assert len({path for path, _ in messages}) == 1
+            assert [offset for _, offset in messages] == list(range(300))
