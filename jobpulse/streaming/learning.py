@@ -92,7 +92,9 @@ def start_vocabulary_learning(stream: DataFrame, prepare, learning: LearningStre
     def handle(batch: DataFrame, batch_id: int) -> None:
         before = progress.read(progress.latest(below=batch_id), PROGRESS_SCHEMA).first()
         closed_before = before.closed if before else None
-        posts = prepare(batch).persist()
+        posts = prepare(batch)
+        used = {"event_time", "received_at", "arrival_time", "tags", *(["state"] if learning.count_states else [])}
+        posts = posts.select(*[c for c in posts.columns if c in used]).persist()
         learning.stage(posts, batch_id)
         epochs = epoch_posts(posts, credible_time(posts).alias("t"), origin=history.origin, seconds=history.seconds)
         seen, first = epochs.agg(F.max(F.unix_micros("t")), F.min("e")).first()
