@@ -8,7 +8,8 @@ from collections import defaultdict
 import numpy as np
 from tokenizers import Tokenizer
 
-from jobpulse.llm.packing import pack_documents
+from jobpulse.llm.chunk_table import ragged
+from jobpulse.llm.packing import _token_table, pack_documents
 
 TOKENIZER = os.path.join(os.environ["TOKENIZER_DIR"], "word_bpe_49k.json")
 CAPACITY = 64
@@ -39,3 +40,15 @@ def test_places_and_checksums_like_plain_tokenizing(spark):
             ends.append(offset + length)
         assert ends[-1] <= CAPACITY
     assert len(sequences) <= 1.1 * sum(r.length for r in rows) / CAPACITY + 1
+
+
+def test_remembered_ids_equal_plain_tokenizing_of_odd_texts():
+    """Texts made up for the test: contractions, marks of composed letters and the tokenizer's own markers."""
+    draw = random.Random(3)
+    parts = [*"astlvdehTSH'\".,-!<|>_09 \t\néß—日̸̱́ ", "<|endoftext|>", "<|ENDOFTEXT|>", "endoftext", "'re", "'LL"]
+    texts = ["".join(draw.choices(parts, k=draw.randint(1, 40))) for _ in range(3_000)]
+    tokenizer, table = Tokenizer.from_file(TOKENIZER), _token_table(TOKENIZER)
+    for text in texts:
+        data = np.frombuffer(text.encode(), np.uint8)
+        _, start, length = table.look_up(data, np.array([0, len(data)]))
+        assert table.values[ragged(start, length)].tolist() == tokenizer.encode(text, add_special_tokens=False).ids, text
