@@ -20,6 +20,11 @@ from jobpulse.functions.timefmt import bucket_index, bucket_time, epoch_millis_o
 _INTEGRAL = ("BIGINT", "INT", "SMALLINT", "TINYINT")
 _NUMBER_ARRAY = "^ARRAY<(BIGINT|INT|SMALLINT|TINYINT|DOUBLE|FLOAT|DECIMAL\\([0-9]+,[0-9]+\\)|VOID)>$"
 
+# What is read from a message, in one pass over it.  Variants keep each value's own JSON type.
+_FIELDS = ("struct<id: variant, id_str: variant, timestamp_ms: variant, text: variant, lang: variant, "
+           "user: struct<screen_name: variant>, place: struct<country_code: variant>, "
+           "geo: struct<coordinates: variant>, delete: variant, limit: variant>")
+
 # Raw topic layout, declared so that streams never infer it.
 MESSAGE_SCHEMA = "msg_offset bigint, arrival_time timestamp, msg_key string, value string"
 
@@ -27,21 +32,15 @@ PARSED_COLUMNS = ("msg_offset", "is_corrupt", "id", "post_id", "event_time", "au
                   "lang", "country_code", "coordinates")
 
 
-def _field(obj: Column, path: str) -> Column:
-    return F.try_variant_get(obj, path, "variant")
-
-
 def _kind(value: Column) -> Column:
     return F.schema_of_variant(value)
 
 
-def _string(obj: Column, path: str) -> Column:
-    value = _field(obj, path)
+def _string(value: Column) -> Column:
     return F.when(_kind(value) == "STRING", F.try_variant_get(value, "$", "string"))
 
 
-def _post_id_number(obj: Column, path: str = "$.id") -> Column:
-    value = _field(obj, path)
+def _post_id_number(value: Column) -> Column:
     kind = _kind(value)
     as_text = F.try_variant_get(value, "$", "string")
     number = F.try_variant_get(value, "$", "decimal(38,10)")  # 1.0 and 1e3 are whole numbers too
@@ -51,8 +50,7 @@ def _post_id_number(obj: Column, path: str = "$.id") -> Column:
             .when((kind == "STRING") & as_text.rlike("^[0-9]+\\z"), as_text.try_cast("bigint")))
 
 
-def _coordinates(obj: Column) -> Column:
-    value = _field(obj, "$.geo.coordinates")
+def _coordinates(value: Column) -> Column:
     return F.when(_kind(value).rlike(_NUMBER_ARRAY),
                   F.try_variant_get(value, "$", "array<double>"))
 
@@ -62,18 +60,29 @@ def _accept_repeated_keys(messages: DataFrame) -> None:
     messages.sparkSession.conf.set("spark.sql.variant.allowDuplicateKeys", "true")
 
 
-def message_is_object(value: Column) -> tuple[Column, Column]:
-    """(is_object, parsed object as variant) for a raw message value."""
+def _one_row(**columns: Column) -> Column:
+    """Generator of one row with ``columns``.  Expressions above a generator refer to its columns and never
+    take in what computes them, so each is computed once per row, however often it is used."""
+    return F.inline(F.array(F.struct(*[c.alias(name) for name, c in columns.items()])))
+
+
+def _with_json(messages: DataFrame) -> DataFrame:
+    """Adds ``_digest`` and ``_wrapped``, from which :func:`message_is_object` reads the value."""
     # The parser stops after the first value.  In an array with the value's own digest, anything
     # after the object, even text that closes the array itself, breaks the array or the digest.
-    digest = F.sha2(value.cast("binary"), 256)
-    wrapped = F.try_parse_json(F.concat(F.lit("["), value, F.lit(',"'), digest, F.lit('"]')))
+    wrapped = F.try_parse_json(F.concat(F.lit("["), "value", F.lit(',"'), "_digest", F.lit('"]')))
+    return (messages.withColumn("_digest", F.sha2(F.col("value").cast("binary"), 256))
+            .select("*", _one_row(_wrapped=wrapped)))
+
+
+def message_is_object(value: Column, digest: Column, wrapped: Column) -> tuple[Column, Column]:
+    """(is_object, the object's ``_FIELDS``) for a raw message value parsed by :func:`_with_json`."""
     ok = (value.isNotNull()
           & F.coalesce(value.rlike("^[ \\t\\r\\n]*\\{"), F.lit(False))
           & wrapped.isNotNull()
           & F.coalesce(F.try_variant_get(wrapped, "$[1]", "string") == digest, F.lit(False))
           & F.try_variant_get(wrapped, "$[2]", "variant").isNull())
-    return ok, F.try_variant_get(wrapped, "$[0]", "variant")
+    return ok, F.try_variant_get(wrapped, "$[0]", _FIELDS)
 
 
 def parse_messages(messages: DataFrame, extra: Iterable[str] = ()) -> DataFrame:
@@ -84,34 +93,30 @@ def parse_messages(messages: DataFrame, extra: Iterable[str] = ()) -> DataFrame:
     ``event_time`` is ``timestamp_ms`` as epoch milliseconds when usable, else the arrival time.
     """
     _accept_repeated_keys(messages)
-    ok, obj = message_is_object(F.col("value"))
-    # The parse sits in a one-row generator: filters on parsed fields (admission) can then not
-    # be pushed below it, which would copy the whole parse into the filter once per field.
-    parsed = F.inline(F.array(F.struct(ok.alias("_ok"), obj.alias("_obj"))))
-    staged = messages.select("msg_offset", "arrival_time", *[c for c in extra
-                                                             if c not in ("msg_offset", "arrival_time")],
-                             parsed)
-    o = F.col("_obj")
+    ok, fields = message_is_object(F.col("value"), F.col("_digest"), F.col("_wrapped"))
+    staged = _with_json(messages).select("msg_offset", "arrival_time",
+                                         *[c for c in extra if c not in ("msg_offset", "arrival_time")],
+                                         _one_row(_fields=F.when(ok, fields)))
+    o = F.col("_fields")  # null for a corrupt message, and so is each of its fields
 
     def keep(c: Column) -> Column:
-        return F.when(F.col("_ok"), c)
+        return F.when(o.isNotNull(), c)
 
     return staged.select(
         "msg_offset",
-        (~F.col("_ok")).alias("is_corrupt"),
-        keep(_post_id_number(o)).alias("id"),
-        keep(_string(o, "$.id_str")).alias("post_id"),
-        keep(epoch_millis_or(_string(o, "$.timestamp_ms"), F.col("arrival_time"))).alias("event_time"),
-        keep(_string(o, "$.user.screen_name")).alias("author"),
-        keep(_string(o, "$.text")).alias("text"),
-        keep(_string(o, "$.lang")).alias("lang"),
-        keep(_string(o, "$.place.country_code")).alias("country_code"),
-        keep(_coordinates(o)).alias("coordinates"),
-        keep(_field(o, "$.id").isNotNull() & ~F.coalesce(_kind(_field(o, "$.id")) == "VOID",
-                                                         F.lit(False))).alias("has_id"),
-        keep(_field(o, "$.delete").isNotNull()).alias("is_delete"),
-        keep(_post_id_number(o, "$.delete.status.id")).alias("withdrawn_id"),
-        keep(_field(o, "$.limit").isNotNull()).alias("is_limit"),
+        o.isNull().alias("is_corrupt"),
+        _post_id_number(o.id).alias("id"),
+        _string(o.id_str).alias("post_id"),
+        keep(epoch_millis_or(_string(o.timestamp_ms), F.col("arrival_time"))).alias("event_time"),
+        _string(o.user.screen_name).alias("author"),
+        _string(o.text).alias("text"),
+        _string(o.lang).alias("lang"),
+        _string(o.place.country_code).alias("country_code"),
+        _coordinates(o.geo.coordinates).alias("coordinates"),
+        keep(o.id.isNotNull() & ~F.coalesce(_kind(o.id) == "VOID", F.lit(False))).alias("has_id"),
+        keep(o.delete.isNotNull()).alias("is_delete"),
+        _post_id_number(F.try_variant_get(o.delete, "$.status.id", "variant")).alias("withdrawn_id"),
+        keep(o.limit.isNotNull()).alias("is_limit"),
         *[F.col(c) for c in extra],
     )
 
@@ -119,8 +124,8 @@ def parse_messages(messages: DataFrame, extra: Iterable[str] = ()) -> DataFrame:
 def corrupt_messages(messages: DataFrame) -> DataFrame:
     """Messages whose value is null or not exactly one JSON object, unchanged."""
     _accept_repeated_keys(messages)
-    ok, _ = message_is_object(F.col("value"))
-    return messages.where(~ok).select("msg_offset", "arrival_time", "value")
+    ok, _ = message_is_object(F.col("value"), F.col("_digest"), F.col("_wrapped"))
+    return _with_json(messages).where(~ok).select("msg_offset", "arrival_time", "value")
 
 
 def admissible(parsed: DataFrame, keywords: Iterable[str] = ("job",), country: str = "US",

@@ -77,3 +77,22 @@ def test_points_need_id_and_two_numbers(spark):
     points = {r.msg_offset: r for r in message_points(msg.admissible(parsed)).collect()}
     assert set(points) == {0}
     assert (points[0].post_id, points[0].lat, points[0].lng) == ("1", 30.5, -97.25)
+
+
+def test_each_value_is_parsed_once(spark):
+    parsed = msg.parse_messages(_messages(spark), extra=("value",))
+    for result in (parsed, msg.admissible(parsed), msg.corrupt_messages(_messages(spark))):
+        assert result._jdf.queryExecution().optimizedPlan().toString().count("parseJson") == 1
+
+
+def test_fields_of_other_shapes_are_null(spark):
+    # Made-up messages whose fields have another JSON type, letter case or place than a post's.
+    values = ['{"id": 1, "user": [1], "place": "US", "geo": {"coordinates": null}, "delete": null}',
+              '{"ID": 2, "Text": "job", "user.screen_name": "a", "geo": [30.5, -97.25], "delete": {"status": 3}}',
+              '{"id": null, "user": {"screen_name": 4}, "delete": {"status": {"id": "5"}}}']
+    rows = [(k, ARRIVAL, None, v) for k, v in enumerate(values)]
+    parsed = msg.parse_messages(spark.createDataFrame(rows, msg.MESSAGE_SCHEMA)).orderBy("msg_offset").collect()
+    assert [(r.id, r.has_id, r.is_delete, r.withdrawn_id) for r in parsed] == [
+        (1, True, True, None), (None, False, True, None), (None, False, True, 5)]
+    assert {(r.is_corrupt, r.author, r.text, r.country_code, r.coordinates) for r in parsed} == {
+        (False, None, None, None, None)}
