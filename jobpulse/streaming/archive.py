post_archive: append deliveries as they come and drop repeats once, at settling

Symptom: post_archive shuffled and sorted all posts twice.
Evidence: each batch removed repeated deliveries before it was stored, and settling did the same again over the stored batches; each time 65 MB were shuffled for 600,000 messages.
Fix: a batch stores its posts without a shuffle, and settling keeps the first delivery of each. The batch is held with the columns that it stores only.
Effect, together with 2 more commits on this code: at 1 GB of input CPU 884 -> 486 s, shuffle 1.32 -> 0.66 GB, spill 0.00 -> 0.00 GB, read 3.08 -> 2.18 GB, longest task 67 -> 24 s, peak JVM execution memory of a task 164 -> 164 MB; at 6 GB of input CPU 3775 -> 1755 s, shuffle 7.96 -> 3.98 GB, spill 0.00 -> 0.00 GB, read 18.56 -> 13.12 GB, longest task 94 -> 40 s, peak JVM execution memory of a task 436 -> 503 MB; with hot keys, at 1 GB of input CPU 879 -> 443 s, shuffle 1.32 -> 0.66 GB, spill 0.00 -> 0.00 GB, read 3.08 -> 2.18 GB, longest task 52 -> 22 s, peak JVM execution memory of a task 164 -> 164 MB.

@@ -1,8 +1,9 @@
 """The post archive: every post of the topic once, and none that its author has withdrawn.
 
-A batch only appends: its posts, and the ids that its delete notices name.  A notice acts on its post
-wherever either stands in the topic, so also on deliveries still to come.  :func:`settle` turns what has
-been appended into the archive table, a new version of which then no longer holds the withdrawn posts.
+A batch only appends: its posts as delivered, and the ids that its delete notices name.  A notice acts on
+its post wherever either stands in the topic, so also on deliveries still to come.  :func:`settle` turns what
+has been appended into the archive table, a new version of which then holds each post once and no longer
+holds the withdrawn ones.
 """
 
 from __future__ import annotations
@@ -31,9 +32,9 @@ def start_archive(messages: DataFrame, folder: str, checkpoint: str, trigger: di
     columns = [c.split()[0] for c in ARCHIVE_SCHEMA.split(", ")]
 
     def handle(batch: DataFrame, batch_id: int) -> None:
-        parsed = parse_messages(batch).persist()
-        posts = parsed.where(F.col("id").isNotNull()).select(*columns)
-        _first_deliveries(posts).write.mode("overwrite").parquet(f"{folder}/posts/batch_id={batch_id}")
+        parsed = parse_messages(batch).select(*columns, "withdrawn_id").persist()
+        (parsed.where(F.col("id").isNotNull()).select(*columns)
+         .write.mode("overwrite").parquet(f"{folder}/posts/batch_id={batch_id}"))
         (parsed.where(F.col("withdrawn_id").isNotNull()).select(F.col("withdrawn_id").alias("id")).distinct()
          .write.mode("overwrite").parquet(f"{folder}/withdrawn/batch_id={batch_id}"))
         parsed.unpersist()

@@ -70,3 +70,15 @@ def test_notices_act_before_and_after_their_posts(spark, scratch, order):
     assert {r.id: (r.msg_offset, r.text) for r in table.collect()} == plain_archive(rows) == {
         2: (1, "first"), 5: (22, "t")}
     assert settle(spark, f"{scratch}/archive").count() == 2
+
+
+def test_batches_append_deliveries_and_settling_keeps_the_first(spark, scratch):
+    # Posts made up for the test; the first is delivered three times, once without its text.
+    values = [(7, '{"id": 1, "text": "late"}'), (3, '{"id": 1}'), (5, '{"id": 1, "text": "again"}'), (4, '{"id": 2}')]
+    spark.createDataFrame(values, "msg_offset bigint, value string").write.parquet(f"{scratch}/land")
+    start_archive(message_file_stream(spark, f"{scratch}/land"), f"{scratch}/archive", f"{scratch}/ck",
+                  ONCE).awaitTermination()
+    stored = spark.read.parquet(f"{scratch}/archive/posts")
+    assert sorted(r.msg_offset for r in stored.collect()) == [3, 4, 5, 7]
+    assert {(r.id, r.msg_offset, r.text) for r in settle(spark, f"{scratch}/archive").collect()} == {
+        (1, 3, None), (2, 4, None)}
