job_map_points: hold only the columns that the relay and the map use

Symptom: job_map_points computed and held every field of each admitted message, with the text beside the raw value that contains it.
Evidence: the relay reads a held batch four times, but only for its offset, value, id and coordinates; with all fields the generated method was over the 8000 bytes that the JVM compiles, and that stage took 46 task seconds for 600,000 messages.
Fix: admitted messages are narrowed to these columns before a batch is held.
Effect, together with 1 more commit on this code: at 1 GB of input CPU 515 -> 292 s, shuffle 0.00 -> 0.00 GB, spill 0.00 -> 0.00 GB, read 4.61 -> 3.78 GB, longest task 35 -> 15 s, peak JVM execution memory of a task 0 -> 0 MB; at 6 GB of input CPU 2326 -> 1002 s, shuffle 0.00 -> 0.00 GB, spill 0.00 -> 0.00 GB, read 27.64 -> 22.69 GB, longest task 62 -> 26 s, peak JVM execution memory of a task 0 -> 0 MB; with hot keys, at 1 GB of input CPU 613 -> 298 s, shuffle 0.00 -> 0.00 GB, spill 0.00 -> 0.00 GB, read 4.61 -> 3.78 GB, longest task 45 -> 16 s, peak JVM execution memory of a task 0 -> 0 MB.

@@ -62,8 +62,10 @@ def _message_stream(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def _admissible_messages(batch: DataFrame) -> DataFrame:
+    """Admissible messages with only what is relayed or makes their points: the relay holds whole batches."""
     kept = [c for c in ("value", "topic_partition") if c in batch.columns]
-    return msg.admissible(msg.parse_messages(batch, extra=kept))
+    return msg.admissible(msg.parse_messages(batch, extra=kept)).select(
+        "msg_offset", *kept, "has_id", "post_id", "coordinates")
 
 
 def _run_relay(spark: SparkSession, data_dir: str, job: str, points=None) -> str:

@@ -2,6 +2,7 @@
 
 import datetime as dt
 
+from jobpulse.plans.stream_jobs import _admissible_messages
 from jobpulse.plans.table_jobs import message_points
 from jobpulse.sources import messages as msg
 
@@ -96,3 +97,12 @@ def test_fields_of_other_shapes_are_null(spark):
         (1, True, True, None), (None, False, True, None), (None, False, True, 5)]
     assert {(r.is_corrupt, r.author, r.text, r.country_code, r.coordinates) for r in parsed} == {
         (False, None, None, None, None)}
+
+
+def test_relay_holds_only_what_it_publishes(spark):
+    messages = _messages(spark)
+    held = _admissible_messages(messages)
+    assert held.columns == ["msg_offset", "value", "has_id", "post_id", "coordinates"]
+    whole = msg.admissible(msg.parse_messages(messages, extra=("value",)))
+    assert held.collect() == whole.select(held.columns).collect()
+    assert message_points(held).collect() == message_points(whole).collect() != []
